@@ -32,15 +32,13 @@ def starts_comment(line: Column) -> Column:
     return line.rlike(QUOTE_START) | line.rlike(HASH_START)
 
 
-def comment_flags(lines: Column) -> Column:
-    """``array<struct<in_block boolean, is_comment boolean>>`` for the lines of one cell.
+def in_block_flags(lines: Column) -> Column:
+    """``array<boolean>``: per line of one cell, whether it lies inside a triple-quoted block.
 
-    ``in_block`` is the parity of triple-quote toggles over earlier lines of the
-    cell; a line is a comment when in a block or when it starts with a triple
-    quote or '#'.
+    A line is inside a block when the triple-quote toggles over earlier lines of
+    the cell sum to an odd number.  One left-to-right fold records the parity
+    before each line.
     """
-    # One left-to-right fold records, for each line, whether an odd number of
-    # toggles precedes it in the cell.
     state = F.aggregate(
         lines,
         F.struct(F.lit(0).alias("odd"), F.array().cast("array<boolean>").alias("flags")),
@@ -49,14 +47,7 @@ def comment_flags(lines: Column) -> Column:
             F.array_append(acc["flags"], acc["odd"] == 1).alias("flags"),
         ),
     )
-    in_block = state["flags"]
-    return F.transform(
-        lines,
-        lambda line, i: F.struct(
-            F.element_at(in_block, i + 1).alias("in_block"),
-            (F.element_at(in_block, i + 1) | starts_comment(line)).alias("is_comment"),
-        ),
-    )
+    return state["flags"]
 
 
 def default_comment_count(lines: Column) -> Column:

@@ -44,11 +44,15 @@ def code_lines(files: DataFrame) -> DataFrame:
     return code_cells(files).select("nb_id", "cell_pos", F.posexplode("lines").alias("line_pos", "line"))
 
 
+def code_of(content: F.Column) -> F.Column:
+    """``array<array<string>>``: the lines of each code cell of a document, in cell order."""
+    code = F.filter(parse_cells(content), lambda c: c["cell_type"] == F.lit("code"))
+    return F.transform(code, cell_lines)
+
+
 def notebook_code(files: DataFrame) -> DataFrame:
     """``nb_id, code``: the lines of each code cell as ``array<array<string>>``; [] without cells."""
-    cells = parse_cells(F.col("content"))
-    code = F.filter(cells, lambda c: c["cell_type"] == F.lit("code"))
-    return files.select("nb_id", F.transform(code, cell_lines).alias("code"))
+    return files.select("nb_id", code_of(F.col("content")).alias("code"))
 
 
 def notebook_features(files: DataFrame, rules: str = "default", libraries: bool = True,
@@ -60,9 +64,7 @@ def notebook_features(files: DataFrame, rules: str = "default", libraries: bool
     ``extra`` passes further columns of ``files`` through.  The JSON is parsed
     once per file.
     """
-    code = F.transform(F.filter(parse_cells(F.col("content")), lambda c: c["cell_type"] == F.lit("code")),
-                       cell_lines)
-    base = files.select("nb_id", *extra, code.alias("code"))
+    base = files.select("nb_id", *extra, code_of(F.col("content")).alias("code"))
     metrics = mod.notebook_metrics(F.col("code"), rules)
     cols = ["nb_id", *extra]
     if libraries:
@@ -113,10 +115,11 @@ def cell_metrics(files: DataFrame) -> DataFrame:
 
 def comment_lines(files: DataFrame) -> DataFrame:
     """Per code-cell line: ``nb_id, cell_pos, line_pos, in_block, is_comment``."""
-    flagged = code_cells(files).select("nb_id", "cell_pos", F.posexplode(mod.comment_flags(F.col("lines")))
-                                       .alias("line_pos", "flag"))
-    return flagged.select("nb_id", "cell_pos", "line_pos",
-                          F.col("flag.in_block").alias("in_block"), F.col("flag.is_comment").alias("is_comment"))
+    flagged = code_cells(files).select("nb_id", "cell_pos", "lines",
+                                       mod.in_block_flags(F.col("lines")).alias("flags"))
+    lines = flagged.select("nb_id", "cell_pos", F.posexplode(F.arrays_zip("lines", "flags")).alias("line_pos", "z"))
+    return lines.select("nb_id", "cell_pos", "line_pos", F.col("z.flags").alias("in_block"),
+                        (F.col("z.flags") | mod.starts_comment(F.col("z.lines"))).alias("is_comment"))
 
 
 def definitions(files: DataFrame, kind: str) -> DataFrame:
