@@ -50,15 +50,40 @@ class TableStore:
     def _commits(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as the new contents of ``name`` and return the committed table."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         path = f"{self.root}/{name}/v={version}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         record = self.spark.createDataFrame([(version, path)], "version string, path string")
         record.coalesce(1).write.mode("append").parquet(self._commits(name))
         return self.spark.read.parquet(path)
 
+    def commit_log(self, name: str) -> DataFrame | None:
+        """All commit records of ``name`` (``version, path`` and any extra fields), or None."""
+        try:
+            return self.spark.read.parquet(self._commits(name))
+        except Exception as err:  # a table never written has no commit folder
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
+    def commit(self, name: str, path: str, **fields: str) -> None:
+        """Publish ``path`` as the newest version of ``name`` (one small appended record)."""
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        cols = {"version": version, "path": path, **fields}
+        schema = ", ".join(f"{k} string" for k in cols)
+        record = self.spark.createDataFrame([tuple(cols.values())], schema)
+        record.coalesce(1).write.mode("append").parquet(self._commits(name))
+
+    def new_path(self, name: str, part: str = "") -> str:
+        """A fresh folder for data that a later :meth:`commit` may publish."""
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        return f"{self.root}/{name}/v={version}" + (f"/{part}" if part else "")
+
     def latest_path(self, name: str) -> str | None:
         try:
             commits = self.spark.read.parquet(self._commits(name))

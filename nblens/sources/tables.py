@@ -43,11 +43,13 @@ class Corpus:
         return self.table("library_catalog").select(F.col("libraries").alias("library"), "category")
 
     # Files -------------------------------------------------------------------
-    def notebook_files(self, with_time: bool = False) -> DataFrame:
-        """``nb_id, content`` (and ``modified_at``) for files named ``nb_<id>.ipynb``."""
+    def notebook_files(self, with_time: bool = False, with_path: bool = False) -> DataFrame:
+        """``nb_id, content`` (and ``modified_at``, ``path``) for files named ``nb_<id>.ipynb``."""
         cols = [notebook_id(F.col("path")).alias("nb_id"), F.col("content")]
         if with_time:
             cols.append(F.col("modified_at"))
+        if with_path:
+            cols.append(F.col("path"))
         return self.table("notebook_files").select(*cols).where(F.col("nb_id").isNotNull())
 
     def notebook_file_names(self) -> DataFrame:
