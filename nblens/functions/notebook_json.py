@@ -61,7 +61,9 @@ def parse_cells(content: Column) -> Column:
     array (empty, invalid, not an object, cells only under ``worksheets``) give [].
     """
     strict = F.from_json(content, DOCUMENT_SCHEMA, JSON_OPTIONS)["cells"]
-    fast = F.transform(strict, lambda c, i: _cell_struct(c, i))
+    # A JSON null element parses to a null struct; it is not an object cell.
+    fast = F.filter(F.transform(strict, lambda c, i: F.when(c.isNotNull(), _cell_struct(c, i))),
+                    lambda c: c.isNotNull())
 
     raw = F.from_json(content, RAW_CELLS_SCHEMA, JSON_OPTIONS)["cells"]
     reparsed = F.transform(
