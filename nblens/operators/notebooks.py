@@ -17,6 +17,19 @@ from nblens.functions.notebook_json import cell_lines, parse_cells
 from nblens.functions.tokens import cell_head_tokens
 
 
+def computed_once(base: DataFrame, keep: list, computed: list) -> DataFrame:
+    """Evaluate the ``computed`` columns once per row, behind a generator.
+
+    Catalyst pushes a filter through a projection by substituting the projected
+    expression, so a later filter on a parsed column (even the ``size > 0`` test
+    it infers for ``explode``) would parse the JSON a second time, below the
+    projection and inside the scan.  A filter cannot move below a generator's
+    output, so emitting the computed columns through ``inline`` of a one-element
+    array keeps every later filter above the single parse.
+    """
+    return base.select(*keep, F.inline(F.array(F.struct(*computed))))
+
+
 def _cells(files: DataFrame) -> DataFrame:
     return files.select("nb_id", F.explode(parse_cells(F.col("content"))).alias("cell"))
 
@@ -66,19 +79,19 @@ def notebook_features(files: DataFrame, rules: str = "default", libraries: bool
     """
     base = files.select("nb_id", *extra, code_of(F.col("content")).alias("code"))
     metrics = mod.notebook_metrics(F.col("code"), rules)
-    cols = ["nb_id", *extra]
+    cols = []
     if libraries:
         cols.append(imp.notebook_libraries_from_lines(F.col("code")).alias("libraries"))
     cols += [metrics["func_count"].alias("func_count"), metrics["class_count"].alias("class_count"),
              metrics["comment_count"].alias("comment_count"),
              metrics["lines_of_code"].alias("lines_of_code")]
-    return base.select(*cols)
+    return computed_once(base, ["nb_id", *extra], cols)
 
 
 def notebook_libraries(files: DataFrame) -> DataFrame:
     """``nb_id, libraries``: sorted distinct root packages imported by each file's code cells."""
-    return notebook_code(files).select(
-        "nb_id", imp.notebook_libraries_from_lines(F.col("code")).alias("libraries"))
+    return computed_once(notebook_code(files), ["nb_id"],
+                         [imp.notebook_libraries_from_lines(F.col("code")).alias("libraries")])
 
 
 def notebook_metrics(files: DataFrame, rules: str = "default") -> DataFrame:

@@ -20,6 +20,20 @@ TABLES = (
 )
 
 
+def spread_coarse_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than there are cores.
+
+    Parsing notebook JSON costs far more than reading it, so a file stored as
+    one large row group would otherwise be parsed by a single task.  Large
+    inputs already arrive in many splits and are left as they are; only a
+    coarse input pays one round-robin shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Handle on a folder of corpus tables."""
@@ -50,7 +64,8 @@ class Corpus:
             cols.append(F.col("modified_at"))
         if with_path:
             cols.append(F.col("path"))
-        return self.table("notebook_files").select(*cols).where(F.col("nb_id").isNotNull())
+        files = self.table("notebook_files").select(*cols).where(F.col("nb_id").isNotNull())
+        return spread_coarse_scan(files)
 
     def notebook_file_names(self) -> DataFrame:
         """``path, nb_id`` of every notebook file (the content column is not read)."""
