@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from nblens.functions.paths import notebook_id, repo_id
 
 
+def _path_key(path: F.Column) -> F.Column:
+    """A path with the slashes after its scheme collapsed ('file:///a' and 'file:/a' compare equal)."""
+    return F.regexp_replace(path, "^([A-Za-z][A-Za-z0-9+.-]*):/+", "$1:/")
+
+
 def _base_name(path: F.Column) -> F.Column:
     return F.substring_index(path, "/", -1)
 
@@ -30,9 +35,10 @@ def read_whole_files(spark: SparkSession, root: str, glob: str, include_empty: b
                        F.col("modificationTime").alias("modified_at"))
     if include_empty:
         listed = raw.inputFiles()
-        read_paths = raw.select("path")
+        read_paths = raw.select(_path_key(F.col("path")).alias("key"))
         candidates = spark.createDataFrame([(p,) for p in listed], "full_path string")
-        empty_paths = candidates.join(read_paths.withColumnRenamed("path", "full_path"), "full_path", "left_anti")
+        empty_paths = (candidates.withColumn("key", _path_key(F.col("full_path")))
+                       .join(read_paths, "key", "left_anti").select("full_path"))
         empty = _with_times(spark, empty_paths)
         files = files.unionByName(empty)
     return files.select(_base_name(F.col("full_path")).alias("path"), "full_path", "content", "modified_at")
