@@ -22,7 +22,7 @@ IMPORT_FORM = "(?d)^\\s*import\\s+(.+)"
 FROM_FORM = f"^\\s*from\\s+({IDENT})[A-Za-z0-9_.]*\\s+import(?![\\p{{L}}\\p{{N}}_])"
 LEADING_IDENT = f"^\\s*({IDENT})"
 # One comma part of an 'import' list written 'name(.name)* as alias'.
-ALIASED_PART = f"^\\s*({IDENT})(?:\\.{IDENT})*\\s+as\\s+({IDENT})"
+ALIASED_PART = f"^\\s*({IDENT})(?:\\.{IDENT})*\\s+as\\s+({IDENT})\\s*$"
 # Text after the 'import' keyword of a 'from' piece.
 FROM_NAMES = f"^\\s*from\\s+{IDENT}[A-Za-z0-9_.]*\\s+import(?![\\p{{L}}\\p{{N}}_])(?d)(.*)"
 FROM_NAME_PART = f"^\\s*({IDENT}|\\*)"

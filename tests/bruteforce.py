@@ -173,3 +173,73 @@ def notebook_kind(content):
     if "worksheets" in doc:
         return "worksheets"
     return "no_cells"
+
+
+ALIASED = re.compile(rf"^{ASCII_WS}*({IDENT})(?:\.{IDENT})*{ASCII_WS}+as{ASCII_WS}+({IDENT}){ASCII_WS}*$")
+FROM_TAIL = re.compile(rf"^{ASCII_WS}*from{ASCII_WS}+{IDENT}[A-Za-z0-9_.]*{ASCII_WS}+import\b(.*)")
+FROM_PART = re.compile(rf"^{ASCII_WS}*({IDENT}|\*)")
+STYLES = [
+    ("relative", re.compile(rf"^{ASCII_WS}*from{ASCII_WS}+\.")),
+    ("future", re.compile(rf"^{ASCII_WS}*from{ASCII_WS}+__future__{ASCII_WS}+import\b")),
+    ("from_star", re.compile(rf"^{ASCII_WS}*from{ASCII_WS}+\S+{ASCII_WS}+import{ASCII_WS}+\*")),
+    ("from", re.compile(rf"^{ASCII_WS}*from{ASCII_WS}+\S+{ASCII_WS}+import\b")),
+    ("import_as", re.compile(rf"^{ASCII_WS}*import{ASCII_WS}+.*\bas\b")),
+    ("import", re.compile(rf"^{ASCII_WS}*import{ASCII_WS}")),
+]
+
+
+def pieces(line):
+    return line.split("#", 1)[0].split(";")
+
+
+def piece_aliases(piece):
+    m = IMPORT_FORM.match(piece)
+    if not m:
+        return []
+    out = []
+    for part in m.group(1).split(","):
+        a = ALIASED.match(part)
+        if a:
+            out.append((a.group(1), a.group(2)))
+    return out
+
+
+def piece_from_names(piece):
+    m = FROM_FORM.match(piece)
+    if not m:
+        return []
+    tail = FROM_TAIL.match(piece).group(1).replace("(", "").replace(")", "")
+    out = []
+    for part in tail.split(","):
+        n = FROM_PART.match(part)
+        if n:
+            out.append((m.group(1), n.group(1)))
+    return out
+
+
+def piece_style(piece):
+    for name, pattern in STYLES:
+        if pattern.match(piece):
+            return name
+    return None
+
+
+def kernel(content):
+    ok, doc = load(content)
+    if not ok or not isinstance(doc, dict):
+        return False, None
+    meta = doc.get("metadata")
+    spec = meta.get("kernelspec") if isinstance(meta, dict) else None
+    name = spec.get("name") if isinstance(spec, dict) else None
+    return True, name if isinstance(name, str) else None
+
+
+def undated_reason(content):
+    if content is None:
+        return "no_file"
+    ok, doc = load(content)
+    if not ok or not isinstance(doc, dict):
+        return "unreadable"
+    if doc.get("updated_at") is None:
+        return "no_field"
+    return None if repo_month(content) else "bad_format"
