@@ -13,14 +13,10 @@ from nblens.sources.store import TableStore, corpus_store_root
 from nblens.sources.tables import Corpus
 
 
-def scored_corpus(corpus: Corpus, rules: str = "default") -> tuple[DataFrame, DataFrame]:
-    """``(scores, libraries)`` from the raw tables, parsing each notebook file once.
-
-    ``scores`` has the notebook_scores columns; ``libraries`` is ``nb_id, libraries``.
-    """
+def scored_corpus(corpus: Corpus, rules: str = "default") -> DataFrame:
+    """Score rows with each file's library set, from the raw tables; each notebook is parsed once."""
     features = nb.notebook_features(corpus.notebook_files(), rules=rules)
-    scores = sc.notebook_scores(corpus.notebook_index(), corpus.repository_index(), features)
-    return scores, features.select("nb_id", "libraries")
+    return sc.scored_notebooks(corpus.notebook_index(), corpus.repository_index(), features)
 
 
 def notebook_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,18 +39,15 @@ def notebook_scores_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notebooks_using_library(spark: SparkSession, data_dir: str, library: str = "numpy") -> DataFrame:
-    scores, libraries = scored_corpus(Corpus(spark, data_dir))
-    return sc.notebooks_using(scores, libraries, library)
+    return sc.notebooks_using(scored_corpus(Corpus(spark, data_dir)), library)
 
 
 def owner_best_metrics(spark: SparkSession, data_dir: str, library: str = "numpy") -> DataFrame:
-    scores, libraries = scored_corpus(Corpus(spark, data_dir))
-    return own.owner_best(scores, libraries, library)
+    return own.owner_best(scored_corpus(Corpus(spark, data_dir)), library)
 
 
 def _top_owners(spark: SparkSession, data_dir: str, library: str, column: str, k: int) -> DataFrame:
-    scores, libraries = scored_corpus(Corpus(spark, data_dir))
-    return own.top_owners(scores, libraries, library, column, k)
+    return own.top_owners(scored_corpus(Corpus(spark, data_dir)), library, column, k)
 
 
 def top_owners_by_classes(spark: SparkSession, data_dir: str, library: str = "numpy", k: int = 5) -> DataFrame:
@@ -82,36 +75,36 @@ def top_owners_by_lines(spark: SparkSession, data_dir: str, library: str = "nump
 def owner_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Top owners for every catalog library and metric, stored as ``owner_recommendations``."""
     corpus = Corpus(spark, data_dir)
-    scores, libraries = scored_corpus(corpus)
     catalog = broadcast_if_small(corpus.library_catalog().select("library").distinct())
-    recs = own.recommendations(scores, libraries, catalog, k)
+    recs = own.recommendations(scored_corpus(corpus), catalog, k)
     return TableStore(spark, corpus_store_root(spark, data_dir)).replace("owner_recommendations", recs)
 
 
 def owner_library_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, libraries = scored_corpus(Corpus(spark, data_dir))
-    return own.owner_library_profile(scores, libraries)
+    return own.owner_library_profile(scored_corpus(Corpus(spark, data_dir)))
 
 
 def owner_modularity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, _ = scored_corpus(Corpus(spark, data_dir))
+    corpus = Corpus(spark, data_dir)
+    scores = sc.notebook_scores(corpus.notebook_index(), corpus.repository_index(),
+                                nb.notebook_metrics(corpus.notebook_files()))
     return sc.owner_modularity(scores)
 
 
 def repository_modularity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, _ = scored_corpus(Corpus(spark, data_dir))
+    corpus = Corpus(spark, data_dir)
+    scores = sc.notebook_scores(corpus.notebook_index(), corpus.repository_index(),
+                                nb.notebook_metrics(corpus.notebook_files()))
     return sc.repository_modularity(scores)
 
 
 def library_distinct_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, libraries = scored_corpus(Corpus(spark, data_dir))
-    return own.library_distinct_owners(scores, libraries)
+    return own.library_distinct_owners(scored_corpus(Corpus(spark, data_dir)))
 
 
 def approx_distinct_owners_per_library(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct owners per library (mergeable, fixed memory per group)."""
-    scores, libraries = scored_corpus(Corpus(spark, data_dir))
-    return own.library_distinct_owners(scores, libraries, approximate=True, rsd=rsd)
+    return own.library_distinct_owners(scored_corpus(Corpus(spark, data_dir)), approximate=True, rsd=rsd)
 
 
 def approx_lines_quantiles_per_library(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:

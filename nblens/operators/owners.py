@@ -13,18 +13,20 @@ RANKED_METRICS = {"classes": "class_count", "functions": "func_count",
                   "comments": "comment_count", "lines": "lines_of_code"}
 
 
-def owned_library_scores(scores: DataFrame, libraries: DataFrame) -> DataFrame:
+def owned_library_scores(scored: DataFrame) -> DataFrame:
     """Score rows with a non-null owner, one row per library their file imports."""
-    return (scores.where(F.col("owner_login").isNotNull())
-            .join(libraries.select("nb_id", "libraries"), "nb_id")
+    return (scored.where(F.col("owner_login").isNotNull())
             .select("owner_login", "nb_id", "func_count", "class_count", "comment_count", "lines_of_code",
                     F.explode("libraries").alias("library")))
 
 
-def owner_best(scores: DataFrame, libraries: DataFrame, library: str) -> DataFrame:
+def _owned_users(scored: DataFrame, library: str) -> DataFrame:
+    return scored.where(F.col("owner_login").isNotNull() & F.array_contains("libraries", F.lit(library)))
+
+
+def owner_best(scored: DataFrame, library: str) -> DataFrame:
     """Per owner, the best value of each metric over their notebooks using ``library``."""
-    users = libraries.where(F.array_contains("libraries", F.lit(library))).select("nb_id")
-    rows = scores.where(F.col("owner_login").isNotNull()).join(users, "nb_id", "left_semi")
+    rows = _owned_users(scored, library)
     return rows.groupBy("owner_login").agg(
         F.countDistinct("nb_id").alias("notebook_count"),
         F.max("func_count").cast("long").alias("best_functions"),
@@ -33,16 +35,14 @@ def owner_best(scores: DataFrame, libraries: DataFrame, library: str) -> DataFra
         F.max("lines_of_code").cast("long").alias("best_lines"))
 
 
-def top_owners(scores: DataFrame, libraries: DataFrame, library: str, metric_column: str,
-               k: int = 5) -> DataFrame:
+def top_owners(scored: DataFrame, library: str, metric_column: str, k: int = 5) -> DataFrame:
     """``rank, owner_login, value``: owners by the best ``metric_column`` of a notebook using ``library``."""
-    users = libraries.where(F.array_contains("libraries", F.lit(library))).select("nb_id")
-    best = (scores.where(F.col("owner_login").isNotNull()).join(users, "nb_id", "left_semi")
+    best = (_owned_users(scored, library)
             .groupBy("owner_login").agg(F.max(metric_column).cast("long").alias("value")))
     return ranked_top(best, [F.desc("value"), F.asc("owner_login")], k, ["owner_login", "value"])
 
 
-def recommendations(scores: DataFrame, libraries: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
+def recommendations(scored: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` owners for every catalog library and each of the four metrics.
 
     One aggregate gives each (library, owner) its four maxima; the four rankings
@@ -51,7 +51,7 @@ def recommendations(scores: DataFrame, libraries: DataFrame, catalog: DataFrame,
     most owners never gathers all of them in one task.
     """
     names = catalog.select("library").distinct()
-    pairs = owned_library_scores(scores, libraries).join(names, "library", "left_semi")
+    pairs = owned_library_scores(scored).join(names, "library", "left_semi")
     best = pairs.groupBy("library", "owner_login").agg(
         *[F.max(col).cast("long").alias(name) for name, col in RANKED_METRICS.items()])
     long_form = best.unpivot(["library", "owner_login"], list(RANKED_METRICS), "metric", "value")
@@ -61,14 +61,13 @@ def recommendations(scores: DataFrame, libraries: DataFrame, catalog: DataFrame,
                          owner_link(F.col("owner_login")).alias("link"))
 
 
-def owner_library_profile(scores: DataFrame, libraries: DataFrame) -> DataFrame:
-    pairs = owned_library_scores(scores, libraries)
+def owner_library_profile(scored: DataFrame) -> DataFrame:
+    pairs = owned_library_scores(scored)
     return pairs.groupBy("owner_login", "library").agg(F.countDistinct("nb_id").alias("notebook_count"))
 
 
-def library_distinct_owners(scores: DataFrame, libraries: DataFrame, approximate: bool = False,
-                            rsd: float = 0.01) -> DataFrame:
-    pairs = owned_library_scores(scores, libraries).select("library", "owner_login")
+def library_distinct_owners(scored: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+    pairs = owned_library_scores(scored).select("library", "owner_login")
     if approximate:
         return pairs.groupBy("library").agg(
             F.approx_count_distinct("owner_login", rsd).cast("long").alias("approx_owner_count"))

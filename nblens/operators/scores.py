@@ -24,10 +24,19 @@ def notebook_scores(index: DataFrame, repos: DataFrame, metrics: DataFrame) -> D
     return owned_index(index, repos).join(metrics.select("nb_id", *METRICS), "nb_id").select(*SCORE_COLUMNS)
 
 
-def notebooks_using(scores: DataFrame, libraries: DataFrame, library: str) -> DataFrame:
+def scored_notebooks(index: DataFrame, repos: DataFrame, features: DataFrame) -> DataFrame:
+    """Score rows with the file's library set: notebook_scores columns plus ``libraries``.
+
+    ``features`` holds ``nb_id``, ``libraries`` and the four metrics, so one join
+    carries both; rankings need no second join on ``nb_id``.
+    """
+    return (owned_index(index, repos).join(features.select("nb_id", "libraries", *METRICS), "nb_id")
+            .select(*SCORE_COLUMNS, "libraries"))
+
+
+def notebooks_using(scored: DataFrame, library: str) -> DataFrame:
     """Score rows whose notebook file imports ``library`` (exact, case-sensitive)."""
-    users = libraries.where(F.array_contains("libraries", F.lit(library))).select("nb_id")
-    return scores.join(users, "nb_id", "left_semi").select(*SCORE_COLUMNS)
+    return scored.where(F.array_contains("libraries", F.lit(library))).select(*SCORE_COLUMNS)
 
 
 def owner_modularity(scores: DataFrame) -> DataFrame:

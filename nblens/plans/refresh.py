@@ -32,10 +32,10 @@ def refresh(corpus: Corpus, store: TableStore, k: int = 5) -> DataFrame:
     libraries = store.replace("notebook_libraries", features.select("nb_id", "libraries"))
     counts = store.replace("library_month_counts", tr.library_month_counts(
         corpus.notebook_index(), tr.dated_repositories(corpus.repo_metadata()), libraries))
-    scores = store.replace("notebook_scores", sc.notebook_scores(
-        corpus.notebook_index(), corpus.repository_index(), features))
+    scored = sc.scored_notebooks(corpus.notebook_index(), corpus.repository_index(), features)
+    scores = store.replace("notebook_scores", scored.select(*sc.SCORE_COLUMNS))
     catalog = broadcast_if_small(corpus.library_catalog().select("library").distinct())
-    recs = store.replace("owner_recommendations", own.recommendations(scores, libraries, catalog, k))
+    recs = store.replace("owner_recommendations", own.recommendations(scored, catalog, k))
     tables = {"library_month_counts": counts, "notebook_libraries": libraries,
               "notebook_scores": scores, "owner_recommendations": recs}
     return reduce(DataFrame.unionByName, [

@@ -15,6 +15,7 @@ import bruteforce as bf
 import truth
 from nblens.jobs import ingest, serving
 from nblens.jobs import scores as scj
+from nblens.operators.scores import SCORE_COLUMNS
 from nblens.plans import incremental, upsert
 from nblens.sources import archives as ar
 from nblens.sources.pages import archive_links
@@ -142,7 +143,7 @@ def test_incremental_runs_survive_a_stop(spark, sf001, scratch):
 def test_upsert_is_idempotent(spark, sf001, scratch):
     corpus = Corpus(spark, sf001)
     store = TableStore(spark, os.path.join(scratch, f"ups-{uuid.uuid4().hex}"))
-    scores = scj.scored_corpus(corpus)[0]
+    scores = scj.scored_corpus(corpus).select(*SCORE_COLUMNS)
     early = scores.where(F.col("nb_id") < 1200)
     upsert.upsert_scores(store, early)
     upsert.upsert_scores(store, scores)
