@@ -184,3 +184,15 @@ def test_streams_match_batch_after_restart(spark, sf001, scratch):
                                                         int((g["content"].str.len() == 0).sum()))
     got = {r[0]: (r[1], r[2], r[3]) for r in hours.collect()}
     assert got == want
+
+
+def test_publish_through_jdbc(spark, sf001):
+    # An in-memory embedded database that only this process sees.
+    url = f"jdbc:derby:memory:serving{uuid.uuid4().hex[:8]};create=true"
+    c = truth.corpus(sf001)
+    counts = {(r[0], r[1]): r[2] for r in serving.publish_library_counts(spark, sf001, url=url).collect()}
+    assert counts == {k: str(v) for k, v in truth.trends(c).items()}
+    again = serving.publish_library_counts(spark, sf001, url=url)
+    assert again.count() == len(counts)
+    resum = [tuple(r) for r in serving.serving_trend_resum(spark, sf001, "numpy", 2, url=url).collect()]
+    assert resum == sorted((m, 2 * n) for (lib, m), n in truth.trends(c).items() if lib == "numpy")
