@@ -23,6 +23,18 @@ def _ensure_checkpoint_dir(df: DataFrame) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Caching first means the checkpoint job reads the cached rows instead of
+    computing the plan a second time.
+    """
+    cached = df.cache()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
+
+
 def library_pair_counts(libraries: DataFrame) -> DataFrame:
     """``lib_a, lib_b, notebook_count`` for libraries imported by the same notebook file.
 
@@ -63,25 +75,33 @@ def pagerank(libraries: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
     ``broadcast_limit`` rows, so an iteration shuffles only the per-library sums.
     """
     _ensure_checkpoint_dir(libraries)
+    libraries = materialize(libraries.select("libraries"))
     nodes = libraries.select(F.explode("libraries").alias("library")).distinct()
     pairs = library_pair_counts(libraries)
     both = pairs.select(F.col("lib_a").alias("src"), F.col("lib_b").alias("dst"), "notebook_count").unionByName(
         pairs.select(F.col("lib_b").alias("src"), F.col("lib_a").alias("dst"), "notebook_count"))
     out_weight = both.groupBy("src").agg(F.sum("notebook_count").alias("w_out"))
-    edges = (both.join(out_weight, "src")
-             .select("src", "dst", (F.col("notebook_count") / F.col("w_out")).alias("p"))).checkpoint()
-    has_edges = out_weight.select(F.col("src").alias("library"), F.lit(True).alias("linked"))
-    nodes = nodes.join(has_edges, "library", "left").select(
-        "library", F.coalesce("linked", F.lit(False)).alias("linked")).checkpoint()
-    stats = nodes.agg(F.count(F.lit(1)), F.count_if(~F.col("linked"))).first()
-    n, unlinked = int(stats[0]), int(stats[1])
+    edges = materialize(both.join(out_weight, "src")
+                        .select("src", "dst", (F.col("notebook_count") / F.col("w_out")).alias("p")))
+    has_edges = out_weight.select(F.col("src").alias("library"), F.lit(True).alias("linked"), "w_out")
+    nodes = materialize(nodes.join(has_edges, "library", "left").select(
+        "library", F.coalesce("linked", F.lit(False)).alias("linked"),
+        F.coalesce("w_out", F.lit(0)).alias("w_out")))
+    stats = nodes.agg(F.count(F.lit(1)), F.count_if(~F.col("linked")), F.sum("w_out")).first()
+    n, unlinked, total_weight = int(stats[0]), int(stats[1]), float(stats[2] or 0)
     if n == 0:
         return nodes.select("library", F.lit(0.0).alias("score"))
     # ||r_k - r*||_1 <= d/(1-d) * ||r_k - r_(k-1)||_1 and every score is at least (1-d)/n.
     tol = rel_tol * (1 - damping) ** 2 / (damping * n)
-    ranks = nodes.select("library", "linked", F.lit(1.0 / n).alias("score")).cache()
+    # Start near the answer: teleport share plus the weighted-degree distribution,
+    # which is where the walk without teleport settles on linked libraries.
+    degree_share = F.col("w_out") / F.lit(total_weight) if total_weight else F.lit(0.0)
+    start = (F.lit((1 - damping) / n) + F.lit(damping) * degree_share
+             + F.when(F.lit(total_weight == 0), F.lit(damping / n)).otherwise(F.lit(0.0)))
+    ranks = nodes.select("library", "linked", start.alias("score")).cache()
+    nodes = nodes.select("library", "linked")
     cached = ranks
-    dangling = unlinked / n
+    dangling = (1 - damping) * unlinked / n if total_weight else unlinked / n
     for step in range(1, max_iter + 1):
         vector = ranks.select(F.col("library").alias("src"), "score")
         if n <= broadcast_limit:
@@ -92,7 +112,7 @@ def pagerank(libraries: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
                .select("library", "linked",
                        (F.lit((1 - damping) / n)
                         + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("score")))
-        new = new.checkpoint() if step % CHECKPOINT_EVERY == 0 else new.cache()
+        new = materialize(new) if step % CHECKPOINT_EVERY == 0 else new.cache()
         delta, dangling = (new.join(ranks.select("library", F.col("score").alias("old")), "library")
                            .agg(F.sum(F.abs(F.col("score") - F.col("old"))),
                                 F.sum(F.when(~F.col("linked"), F.col("score")).otherwise(0.0))).first())
@@ -116,21 +136,27 @@ def connected_owner_clusters(owner_content: DataFrame, max_iter: int = 100) -> D
     ties = owner_content.select("owner_login", "content_key").distinct()
     shared = (ties.groupBy("content_key").agg(F.count(F.lit(1)).alias("owners"))
               .where(F.col("owners") >= 2).select("content_key"))
-    edges = ties.join(shared, "content_key", "left_semi").cache()
-    labels = edges.select("owner_login").distinct().withColumn("label", F.col("owner_login")).cache()
-    cached = labels
-    for step in range(1, max_iter + 1):
+    edges = materialize(ties.join(shared, "content_key", "left_semi"))
+    labels = materialize(edges.select("owner_login").distinct().withColumn("label", F.col("owner_login")))
+    for _ in range(max_iter):
         content_label = (edges.join(labels, "owner_login")
                          .groupBy("content_key").agg(F.min("label").alias("label")))
         proposed = (edges.join(content_label, "content_key")
                     .groupBy("owner_login").agg(F.min("label").alias("proposed")))
-        new = (labels.join(proposed, "owner_login", "left")
-               .select("owner_login", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                       (F.col("proposed") < F.col("label")).alias("changed")))
-        new = new.checkpoint() if step % CHECKPOINT_EVERY == 0 else new.cache()
+        spread = (labels.join(proposed, "owner_login", "left")
+                  .select("owner_login", "label",
+                          F.least("label", F.coalesce("proposed", "label")).alias("spread")))
+        # Pointer jumping: an owner also takes the label of the owner its label names,
+        # which halves long chains each step instead of moving one hop.
+        jump = spread.select(F.col("owner_login").alias("via"), F.col("spread").alias("jumped"))
+        new = (spread.join(jump, spread["spread"] == jump["via"], "left")
+               .select("owner_login", F.least("spread", F.coalesce("jumped", "spread")).alias("next"),
+                       "label"))
+        # The step reads the labels twice (and the jump joins them with themselves), so
+        # the logical plan would double every step; a checkpoint per step keeps it flat.
+        new = materialize(new.select("owner_login", F.col("next").alias("label"),
+                                     (F.col("next") < F.col("label")).alias("changed")))
         changed = new.agg(F.count_if(F.col("changed"))).first()[0]
-        cached.unpersist()
-        cached = new
         labels = new.select("owner_login", "label")
         if not changed:
             break
