@@ -98,25 +98,32 @@ def pagerank(libraries: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
     degree_share = F.col("w_out") / F.lit(total_weight) if total_weight else F.lit(0.0)
     start = (F.lit((1 - damping) / n) + F.lit(damping) * degree_share
              + F.when(F.lit(total_weight == 0), F.lit(damping / n)).otherwise(F.lit(0.0)))
-    ranks = nodes.select("library", "linked", start.alias("score")).cache()
-    nodes = nodes.select("library", "linked")
-    cached = ranks
+    # Every library also sends a zero-weight edge to itself carrying its previous
+    # score and flag, so one aggregation per step yields the new score of every
+    # library together with the old one: a single shuffle per step.
+    flow = materialize(edges.select("src", "dst", "p", F.lit(False).alias("own"), F.lit(None).cast("boolean")
+                                    .alias("linked"))
+                       .unionByName(nodes.select(F.col("library").alias("src"), F.col("library").alias("dst"),
+                                                 F.lit(0.0).alias("p"), F.lit(True).alias("own"), "linked")))
+    ranks = materialize(nodes.select("library", "linked", start.alias("score")))
     dangling = (1 - damping) * unlinked / n if total_weight else unlinked / n
+    cached = None
     for step in range(1, max_iter + 1):
         vector = ranks.select(F.col("library").alias("src"), "score")
         if n <= broadcast_limit:
             vector = F.broadcast(vector)
-        contrib = (edges.join(vector, "src")
-                   .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("c")))
-        new = (nodes.join(contrib.withColumnRenamed("dst", "library"), "library", "left")
-               .select("library", "linked",
-                       (F.lit((1 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("score")))
+        sums = (flow.join(vector, "src").groupBy("dst")
+                .agg(F.sum(F.col("score") * F.col("p")).alias("c"),
+                     F.max(F.when(F.col("own"), F.col("score"))).alias("old"),
+                     F.max(F.when(F.col("own"), F.col("linked"))).alias("linked")))
+        new = sums.select(F.col("dst").alias("library"), "linked", "old",
+                          (F.lit((1 - damping) / n) + F.lit(damping) * (F.col("c") + F.lit(dangling / n)))
+                          .alias("score"))
         new = materialize(new) if step % CHECKPOINT_EVERY == 0 else new.cache()
-        delta, dangling = (new.join(ranks.select("library", F.col("score").alias("old")), "library")
-                           .agg(F.sum(F.abs(F.col("score") - F.col("old"))),
-                                F.sum(F.when(~F.col("linked"), F.col("score")).otherwise(0.0))).first())
-        cached.unpersist()
+        delta, dangling = new.agg(F.sum(F.abs(F.col("score") - F.col("old"))),
+                                  F.sum(F.when(~F.col("linked"), F.col("score")).otherwise(0.0))).first()
+        if cached is not None:
+            cached.unpersist()
         cached = ranks = new
         if delta is not None and delta < tol:
             break
