@@ -196,3 +196,37 @@ def test_publish_through_jdbc(spark, sf001):
     assert again.count() == len(counts)
     resum = [tuple(r) for r in serving.serving_trend_resum(spark, sf001, "numpy", 2, url=url).collect()]
     assert resum == sorted((m, 2 * n) for (lib, m), n in truth.trends(c).items() if lib == "numpy")
+
+
+def test_csv_indexes(spark, scratch):
+    from nblens.sources import files as fs
+    folder = os.path.join(scratch, f"csv-{uuid.uuid4().hex}")
+    os.makedirs(folder)
+    # Made-up index files: a quoted login holding a comma, a doubled quote and a line break.
+    with open(os.path.join(folder, "notebooks.csv"), "w") as fh:
+        fh.write("nb_id,repo_id\n1,10\n2,\n3,11\n1,10\n")
+    with open(os.path.join(folder, "repositories.csv"), "w") as fh:
+        fh.write('repo_id,owner_login\n10,ann\n11,"b,""ob""\nsecond line"\n12,\n')
+    with open(os.path.join(folder, "LibraryCategory.csv"), "w") as fh:
+        fh.write("Libraries\nnumpy\npandas\ntorch\n")
+    index = [tuple(r) for r in fs.scan_notebook_index(spark, os.path.join(folder, "notebooks.csv")).collect()]
+    assert sorted(index, key=str) == sorted([(1, 10), (2, None), (3, 11), (1, 10)], key=str)
+    repos = {r[0]: r[1] for r in fs.scan_repository_index(spark, os.path.join(folder, "repositories.csv")).collect()}
+    assert repos == {10: "ann", 11: 'b,"ob"\nsecond line', 12: None}
+    catalog = [r[0] for r in fs.scan_library_catalog(spark, os.path.join(folder, "LibraryCategory.csv")).collect()]
+    assert sorted(catalog) == ["numpy", "pandas", "torch"]
+
+
+def test_metadata_folder(spark, scratch):
+    from nblens.functions.months import repo_month
+    from nblens.sources import files as fs
+    folder = os.path.join(scratch, f"meta-{uuid.uuid4().hex}")
+    os.makedirs(folder)
+    # Made-up metadata files: a good date, a missing field, an empty file and a truncated one.
+    for name, text in [("repo_1.json", '{"updated_at": "2017-01-31T23:59:59Z"}'), ("repo_2.json", "{}"),
+                       ("repo_3.json", ""), ("repo_4.json", '{"updated_at": "2017-')]:
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    got = {r[0]: r[1] for r in fs.scan_metadata_folder(spark, folder)
+           .select("repo_id", repo_month(F.col("content"))).collect()}
+    assert got == {1: "2017-01", 2: None, 3: None, 4: None}
