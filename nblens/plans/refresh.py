@@ -10,6 +10,7 @@ until it is started again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -27,17 +28,25 @@ SERVING_TABLES = ("library_month_counts", "notebook_libraries", "notebook_scores
 
 
 def refresh(corpus: Corpus, store: TableStore, k: int = 5) -> DataFrame:
-    """Rebuild the serving tables and return ``table_name, row_count``."""
+    """Rebuild the serving tables and return ``table_name, row_count``.
+
+    After the features table is written, the four serving tables depend only
+    on it and the small index tables, so their jobs are submitted together and
+    share the cluster.
+    """
     features = store.replace("notebook_features", nb.notebook_features(corpus.notebook_files()))
-    libraries = store.replace("notebook_libraries", features.select("nb_id", "libraries"))
-    counts = store.replace("library_month_counts", tr.library_month_counts(
-        corpus.notebook_index(), tr.dated_repositories(corpus.repo_metadata()), libraries))
     scored = sc.scored_notebooks(corpus.notebook_index(), corpus.repository_index(), features)
-    scores = store.replace("notebook_scores", scored.select(*sc.SCORE_COLUMNS))
     catalog = broadcast_if_small(corpus.library_catalog().select("library").distinct())
-    recs = store.replace("owner_recommendations", own.recommendations(scored, catalog, k))
-    tables = {"library_month_counts": counts, "notebook_libraries": libraries,
-              "notebook_scores": scores, "owner_recommendations": recs}
+    plans = {
+        "notebook_libraries": features.select("nb_id", "libraries"),
+        "library_month_counts": tr.library_month_counts(
+            corpus.notebook_index(), tr.dated_repositories(corpus.repo_metadata()), features),
+        "notebook_scores": scored.select(*sc.SCORE_COLUMNS),
+        "owner_recommendations": own.recommendations(scored, catalog, k),
+    }
+    with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+        futures = {name: pool.submit(store.replace, name, df) for name, df in plans.items()}
+        tables = {name: futures[name].result() for name in SERVING_TABLES}
     return reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in tables.items()])
