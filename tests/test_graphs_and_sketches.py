@@ -111,7 +111,6 @@ def test_heavy_hitters_guarantee(spark, sf001, c):
 
 
 def test_heavy_hitters_with_tiny_summaries(spark):
-    from pyspark.sql import functions as F
     from nblens.operators.sketches import heavy_hitters
     # Made-up skewed stream: one item holds a third of all rows.
     rows = ["hot"] * 3000 + [f"x{i % 500}" for i in range(6000)]
