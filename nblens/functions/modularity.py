@@ -29,6 +29,7 @@ def triple_quote_toggles(line: Column) -> Column:
 
 
 def starts_comment(line: Column) -> Column:
+    """True when the line starts, after white space, with a triple quote or '#'."""
     return line.rlike(QUOTE_START) | line.rlike(HASH_START)
 
 
@@ -80,6 +81,7 @@ def compat_comment_count(lines: Column) -> Column:
 
 
 def count_matching(lines: Column, pattern: str) -> Column:
+    """Number of lines matching ``pattern``."""
     return F.size(F.filter(lines, lambda line: line.rlike(pattern))).cast("long")
 
 

@@ -23,10 +23,12 @@ def repo_id(path: Column) -> Column:
 
 
 def notebook_path(nb_id: Column) -> Column:
+    """Object name ``nb_<id>.ipynb``."""
     return F.concat(F.lit("nb_"), nb_id.cast("string"), F.lit(".ipynb"))
 
 
 def repo_path(repo_id_col: Column) -> Column:
+    """Object name ``repo_<id>.json``."""
     return F.concat(F.lit("repo_"), repo_id_col.cast("string"), F.lit(".json"))
 
 

@@ -29,18 +29,22 @@ def notebook_imports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Definitions, comment lines and lines of each code cell."""
     return nb.cell_metrics(_files(spark, data_dir))
 
 
 def comment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per code-cell line, whether it is in a triple-quoted block and whether it is a comment."""
     return nb.comment_lines(_files(spark, data_dir))
 
 
 def function_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every function definition in code cells, with its name and place."""
     return nb.definitions(_files(spark, data_dir), "function")
 
 
 def class_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every class definition in code cells, with its name and place."""
     return nb.definitions(_files(spark, data_dir), "class")
 
 
@@ -56,6 +60,7 @@ def notebook_libraries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code, markdown, raw and other cells per notebook file."""
     return nb.cell_type_counts(_files(spark, data_dir))
 
 
@@ -79,10 +84,12 @@ def largest_notebooks(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
 
 
 def lines_of_code_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notebook files per decade bucket of lines of code."""
     return sc.lines_histogram(nb.notebook_metrics(_files(spark, data_dir)))
 
 
 def import_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aliases given to each library in 'import ... as ...', with notebook counts."""
     pieces = nb.import_pieces(_files(spark, data_dir))
     pairs = pieces.select("nb_id", F.explode(imp.piece_aliases(F.col("piece"))).alias("p"))
     return (pairs.select("nb_id", "p.library", "p.alias").distinct()
@@ -90,6 +97,7 @@ def import_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def from_import_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names imported from each library with 'from ... import', with notebook counts."""
     pieces = nb.import_pieces(_files(spark, data_dir))
     pairs = pieces.select("nb_id", F.explode(imp.piece_from_names(F.col("piece"))).alias("p"))
     return (pairs.select("nb_id", "p.library", "p.name").distinct()
@@ -97,6 +105,7 @@ def from_import_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_style_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import statements by style (plain, aliased, from, star, relative, future)."""
     lines = nb.code_lines(_files(spark, data_dir)).where(
         (F.instr("line", "import") > 0) | (F.instr("line", "from") > 0))
     styled = (lines.select("nb_id", F.explode(imp.statement_pieces(F.col("line"))).alias("piece"))
@@ -119,4 +128,14 @@ def duplicate_notebooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def library_modularity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average metrics of the notebook files using each library."""
     return sc.library_modularity(nb.notebook_features(_files(spark, data_dir)))
+
+
+def notebook_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per notebook file with its library set and the four modularity metrics.
+
+    The staging table of the full refresh: every later report can start here
+    instead of parsing the files again.
+    """
+    return nb.notebook_features(_files(spark, data_dir))

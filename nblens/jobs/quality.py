@@ -67,6 +67,7 @@ def clean_notebook_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each indexed (notebook, repository) pair, its object paths and whether each file exists."""
     corpus = Corpus(spark, data_dir)
     return q.file_coverage(corpus.notebook_index(), corpus.notebook_file_names().where(F.col("nb_id").isNotNull()),
                            corpus.repo_metadata().select("repo_id"))

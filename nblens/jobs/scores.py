@@ -39,10 +39,12 @@ def notebook_scores_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notebooks_using_library(spark: SparkSession, data_dir: str, library: str = "numpy") -> DataFrame:
+    """Score rows of the notebooks that import ``library``."""
     return sc.notebooks_using(scored_corpus(Corpus(spark, data_dir)), library)
 
 
 def owner_best_metrics(spark: SparkSession, data_dir: str, library: str = "numpy") -> DataFrame:
+    """Each owner's best value of all four metrics over notebooks using ``library``."""
     return own.owner_best(scored_corpus(Corpus(spark, data_dir)), library)
 
 
@@ -51,10 +53,12 @@ def _top_owners(spark: SparkSession, data_dir: str, library: str, column: str, k
 
 
 def top_owners_by_classes(spark: SparkSession, data_dir: str, library: str = "numpy", k: int = 5) -> DataFrame:
+    """Top ``k`` owners for ``library`` by the class count of their best notebook."""
     return _top_owners(spark, data_dir, library, "class_count", k)
 
 
 def top_owners_by_functions(spark: SparkSession, data_dir: str, library: str = "numpy", k: int = 5) -> DataFrame:
+    """Top ``k`` owners for ``library`` by the function count of their best notebook."""
     return _top_owners(spark, data_dir, library, "func_count", k)
 
 
@@ -65,10 +69,12 @@ def top_owners_by_functions_as_written(spark: SparkSession, data_dir: str, libra
 
 
 def top_owners_by_comments(spark: SparkSession, data_dir: str, library: str = "numpy", k: int = 5) -> DataFrame:
+    """Top ``k`` owners for ``library`` by the comment count of their best notebook."""
     return _top_owners(spark, data_dir, library, "comment_count", k)
 
 
 def top_owners_by_lines(spark: SparkSession, data_dir: str, library: str = "numpy", k: int = 5) -> DataFrame:
+    """Top ``k`` owners for ``library`` by the lines of code of their best notebook."""
     return _top_owners(spark, data_dir, library, "lines_of_code", k)
 
 
@@ -81,10 +87,12 @@ def owner_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 
 
 def owner_library_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner, the libraries their scored notebooks use and in how many notebooks."""
     return own.owner_library_profile(scored_corpus(Corpus(spark, data_dir)))
 
 
 def owner_modularity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner totals and averages of the metrics over their distinct score rows."""
     corpus = Corpus(spark, data_dir)
     scores = sc.notebook_scores(corpus.notebook_index(), corpus.repository_index(),
                                 nb.notebook_metrics(corpus.notebook_files()))
@@ -92,6 +100,7 @@ def owner_modularity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repository_modularity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (repository, owner) totals of the metrics over distinct score rows."""
     corpus = Corpus(spark, data_dir)
     scores = sc.notebook_scores(corpus.notebook_index(), corpus.repository_index(),
                                 nb.notebook_metrics(corpus.notebook_files()))
@@ -99,6 +108,7 @@ def repository_modularity_summary(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def library_distinct_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct owners per library, counted exactly."""
     return own.library_distinct_owners(scored_corpus(Corpus(spark, data_dir)))
 
 

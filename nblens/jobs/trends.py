@@ -41,34 +41,42 @@ def library_trend(spark: SparkSession, data_dir: str, library: str = "numpy") ->
 
 
 def top_libraries(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` libraries with the most dated notebooks over all months."""
     return tr.top_libraries(trend_counts(Corpus(spark, data_dir)), k)
 
 
 def library_cumulative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of notebooks per library through the months."""
     return tr.cumulative_counts(trend_counts(Corpus(spark, data_dir)))
 
 
 def library_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each library's count against the calendar month before."""
     return tr.month_growth(trend_counts(Corpus(spark, data_dir)))
 
 
 def library_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of every library within each month (ties share a rank)."""
     return tr.rank_by_month(trend_counts(Corpus(spark, data_dir)))
 
 
 def library_first_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each library's first dated month, its count then, and its total."""
     return tr.first_month(trend_counts(Corpus(spark, data_dir)))
 
 
 def library_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts rolled up by (library, year, month), (library, year), library and overall."""
     return tr.rollup(trend_counts(Corpus(spark, data_dir)))
 
 
 def rising_libraries(spark: SparkSession, data_dir: str, end_month: str = "2017-06", k: int = 10) -> DataFrame:
+    """Libraries whose use grew most between the six months ending at ``end_month`` and the six before."""
     return tr.rising(trend_counts(Corpus(spark, data_dir)), end_month, k)
 
 
 def library_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each library's share of the dated notebooks of each month."""
     corpus = Corpus(spark, data_dir)
     months = tr.dated_repositories(corpus.repo_metadata())
     dated = tr.dated_notebook_lines(corpus.notebook_index(), months, corpus.notebook_file_names())
@@ -76,6 +84,7 @@ def library_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Use of every catalog library, including entries nobody imports."""
     corpus = Corpus(spark, data_dir)
     return tr.catalog_coverage(corpus.library_catalog(), trend_counts(corpus))
 
@@ -90,11 +99,13 @@ def uncatalogued_libraries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undated_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indexed repositories without a month, with the reason."""
     corpus = Corpus(spark, data_dir)
     return tr.undated_repositories(corpus.repository_index(), corpus.repo_metadata())
 
 
 def owner_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct dated notebooks per owner and month."""
     corpus = Corpus(spark, data_dir)
     return own.owner_monthly_activity(corpus.notebook_index(), corpus.repository_index(),
                                       tr.dated_repositories(corpus.repo_metadata()), corpus.notebook_file_names())

@@ -62,11 +62,13 @@ def recommendations(scored: DataFrame, catalog: DataFrame, k: int = 5) -> DataFr
 
 
 def owner_library_profile(scored: DataFrame) -> DataFrame:
+    """``owner_login, library, notebook_count`` over score rows with an owner."""
     pairs = owned_library_scores(scored)
     return pairs.groupBy("owner_login", "library").agg(F.countDistinct("nb_id").alias("notebook_count"))
 
 
 def library_distinct_owners(scored: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+    """Distinct owners per library, exactly or as a HyperLogLog++ estimate."""
     pairs = owned_library_scores(scored).select("library", "owner_login")
     if approximate:
         return pairs.groupBy("library").agg(
@@ -75,6 +77,7 @@ def library_distinct_owners(scored: DataFrame, approximate: bool = False, rsd: f
 
 
 def owner_monthly_activity(index: DataFrame, repos: DataFrame, months: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """Distinct dated notebooks with an existing file per (owner, month)."""
     lines = (index.where(F.col("repo_id").isNotNull())
              .join(repos.where(F.col("owner_login").isNotNull()).select("repo_id", "owner_login"), "repo_id")
              .join(months, "repo_id")

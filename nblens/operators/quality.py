@@ -56,6 +56,7 @@ def integrity_report(index_lines: DataFrame, repo_lines: DataFrame, metadata_ids
 
 
 def format_census(files: DataFrame) -> DataFrame:
+    """Notebook files per format kind."""
     return files.groupBy(notebook_kind(F.col("content")).alias("kind")).agg(F.count(F.lit(1)).alias("file_count"))
 
 
@@ -67,6 +68,7 @@ def quarantine_reason(content: F.Column) -> F.Column:
 
 
 def file_coverage(index: DataFrame, file_ids: DataFrame, metadata_ids: DataFrame) -> DataFrame:
+    """Object paths of each indexed pair and whether the files exist."""
     pairs = index.select("nb_id", "repo_id").distinct()
     files = file_ids.select("nb_id").distinct().withColumn("has_notebook_file", F.lit(True))
     repos = metadata_ids.select("repo_id").distinct().withColumn("has_repo_file", F.lit(True))

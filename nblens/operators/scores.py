@@ -40,6 +40,7 @@ def notebooks_using(scored: DataFrame, library: str) -> DataFrame:
 
 
 def owner_modularity(scores: DataFrame) -> DataFrame:
+    """Per owner totals, average and maximum lines over distinct score rows with an owner."""
     distinct = scores.where(F.col("owner_login").isNotNull()).distinct()
     return distinct.groupBy("owner_login").agg(
         F.count(F.lit(1)).alias("notebook_count"),
@@ -52,6 +53,7 @@ def owner_modularity(scores: DataFrame) -> DataFrame:
 
 
 def repository_modularity(scores: DataFrame) -> DataFrame:
+    """Per (repository, owner) totals over distinct score rows."""
     return scores.distinct().groupBy("repo_id", "owner_login").agg(
         F.count(F.lit(1)).alias("notebook_count"),
         F.sum("func_count").cast("long").alias("func_total"),
@@ -70,6 +72,7 @@ def library_modularity(features: DataFrame) -> DataFrame:
 
 
 def lines_histogram(metrics: DataFrame) -> DataFrame:
+    """Files per decade bucket of lines of code."""
     loc = F.col("lines_of_code")
     bucket = (F.when(loc <= 0, "0").when(loc < 10, "1-9").when(loc < 100, "10-99")
               .when(loc < 1000, "100-999").when(loc < 10000, "1000-9999").otherwise("10000+"))

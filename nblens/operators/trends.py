@@ -70,6 +70,7 @@ def top_libraries(counts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def cumulative_counts(counts: DataFrame) -> DataFrame:
+    """Running total per library in month order."""
     w = (Window.partitionBy("library").orderBy("month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return counts.select(*TREND_COLUMNS, F.sum("notebook_count").over(w).cast("long").alias("cumulative_count"))
@@ -91,11 +92,13 @@ def month_growth(counts: DataFrame) -> DataFrame:
 
 
 def rank_by_month(counts: DataFrame) -> DataFrame:
+    """Rank of each library within its month; ties share a rank and the next is skipped."""
     w = Window.partitionBy("month").orderBy(F.desc("notebook_count"))
     return counts.select("month", "library", "notebook_count", F.rank().over(w).cast("int").alias("rank"))
 
 
 def first_month(counts: DataFrame) -> DataFrame:
+    """First month, its count, and the total per library."""
     first = counts.groupBy("library").agg(
         F.min_by(F.struct("month", "notebook_count"), F.col("month")).alias("first"),
         F.sum("notebook_count").cast("long").alias("total_count"))
@@ -134,6 +137,7 @@ def dated_notebook_lines(index: DataFrame, months: DataFrame, file_ids: DataFram
 
 
 def monthly_share(counts: DataFrame, dated_lines: DataFrame) -> DataFrame:
+    """Counts divided by the dated notebook lines of the same month."""
     per_month = dated_lines.groupBy("month").agg(F.count(F.lit(1)).alias("dated_notebooks"))
     return (counts.join(per_month, "month")
             .select(*TREND_COLUMNS, "dated_notebooks",
@@ -141,6 +145,7 @@ def monthly_share(counts: DataFrame, dated_lines: DataFrame) -> DataFrame:
 
 
 def catalog_coverage(catalog: DataFrame, counts: DataFrame) -> DataFrame:
+    """Total count, first and last month per distinct catalog name (0 and NULL when unused)."""
     names = catalog.select("library").distinct()
     per_lib = counts.groupBy("library").agg(
         F.sum("notebook_count").cast("long").alias("notebook_count"),

@@ -17,6 +17,7 @@ TABLE = "notebook_scores_merged"
 
 
 def upsert_scores(store: TableStore, scores: DataFrame) -> DataFrame:
+    """Merge ``scores`` into the stored table by key and return the committed table."""
     incoming = scores.select(*SCORE_COLUMNS).dropDuplicates(list(KEY))
     if not store.exists(TABLE):
         return store.replace(TABLE, incoming)

@@ -66,8 +66,10 @@ def unpack(archives: DataFrame) -> DataFrame:
 
 
 def members(unpacked: DataFrame) -> DataFrame:
+    """Member files of readable archives."""
     return unpacked.where(F.col("error").isNull()).select("archive", "member", "size", "content")
 
 
 def unreadable(unpacked: DataFrame) -> DataFrame:
+    """Archives that could not be read, with the error."""
     return unpacked.where(F.col("error").isNotNull()).select("archive", "error")
