@@ -3,7 +3,7 @@
 Two rule sets exist.  ``default`` follows the documented intent: a definition
 is a line starting with ``def``/``async def``/``class`` and a name; a comment
 line starts with ``#`` or a triple quote, or lies inside a triple-quoted block.
-``compat`` reproduces the original tool's counting as written: prefix tests
+``compat`` is the legacy counting, kept to compare with stored scores: prefix tests
 (``default = 1`` counts as a function), a quote toggle per line, ``#`` inside a
 block counted twice and one extra line per code cell.
 """
@@ -65,7 +65,7 @@ def default_comment_count(lines: Column) -> Column:
 
 
 def compat_comment_count(lines: Column) -> Column:
-    """Comments of one cell as the original tool counts them (may exceed the line count)."""
+    """Comments of one cell under the legacy counting (may exceed the line count)."""
     state = F.aggregate(
         lines,
         F.struct(F.lit(False).alias("open"), F.lit(0).cast("long").alias("n")),

@@ -49,7 +49,7 @@ def class_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_head_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original tool's tokens of the first line of each code cell."""
+    """Legacy tokens of the first line of each code cell."""
     return nb.cell_head_token_rows(_files(spark, data_dir))
 
 

@@ -11,7 +11,7 @@ from nblens.operators import trends as tr
 from nblens.sources.store import TableStore, corpus_store_root
 from nblens.sources.tables import Corpus
 
-# Reference statement of index_file_coverage over the raw tables (used by tests).
+# SQL statement of index_file_coverage over the raw tables (used by tests).
 INDEX_FILE_COVERAGE_SQL = """
 WITH pairs AS (SELECT DISTINCT nb_id, repo_id FROM notebook_index),
 files AS (SELECT DISTINCT CAST(regexp_extract(path, '(?:^|/)nb_([0-9]+)\\.ipynb$', 1) AS BIGINT) AS nb_id

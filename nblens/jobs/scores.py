@@ -31,7 +31,7 @@ def notebook_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notebook_scores_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modularity job under the original tool's counting rules, stored as ``notebook_scores_compat``."""
+    """The modularity job under the legacy counting rules, stored as ``notebook_scores_compat``."""
     corpus = Corpus(spark, data_dir)
     metrics = nb.notebook_metrics(corpus.notebook_files(), rules="compat")
     scores = sc.notebook_scores(corpus.notebook_index(), corpus.repository_index(), metrics)
@@ -64,7 +64,7 @@ def top_owners_by_functions(spark: SparkSession, data_dir: str, library: str = "
 
 def top_owners_by_functions_as_written(spark: SparkSession, data_dir: str, library: str = "numpy",
                                        k: int = 5) -> DataFrame:
-    """The functions panel as the original dashboard computed it: it ranks by class count."""
+    """The legacy functions panel, which ranks by class count; kept to compare with stored dashboards."""
     return _top_owners(spark, data_dir, library, "class_count", k)
 
 

@@ -145,7 +145,7 @@ def definitions(files: DataFrame, kind: str) -> DataFrame:
 
 
 def cell_head_token_rows(files: DataFrame) -> DataFrame:
-    """Per code cell: ``nb_id, cell_pos, tokens`` under the original tokenizer."""
+    """Per code cell: ``nb_id, cell_pos, tokens`` under the legacy tokenizer."""
     return (_cells(files).where(F.col("cell.cell_type") == "code")
             .select("nb_id", F.col("cell.cell_pos").alias("cell_pos"),
                     cell_head_tokens(F.col("cell")).alias("tokens")))
