@@ -34,10 +34,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the stored-table layout and of the rules that fill incremental
+# state; a new version starts from empty state instead of merging into tables
+# written under other rules.
+STATE_VERSION = 2
+
+
 def corpus_store_root(spark: SparkSession, data_dir: str, purpose: str = "tables") -> str:
     """A stable folder for one corpus's written tables (same corpus, same folder)."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/nblens/{digest}/{purpose}"
+    return f"{shared_root(spark)}/nblens/v{STATE_VERSION}/{digest}/{purpose}"
 
 
 @dataclass(frozen=True)
