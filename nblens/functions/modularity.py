@@ -51,6 +51,45 @@ def in_block_flags(lines: Column) -> Column:
     return state["flags"]
 
 
+# Lines per block in the two-level prefix sums of block_parities / in_block_from_toggles.
+PREFIX_BLOCK = 64
+
+
+def _total(arr: Column) -> Column:
+    return F.aggregate(arr, F.lit(0), lambda acc, x: acc + x)
+
+
+def line_toggles(lines: Column) -> Column:
+    """``array<int>``: triple-quote toggles of each line."""
+    return F.transform(lines, triple_quote_toggles)
+
+
+def block_totals(toggles: Column) -> Column:
+    """``array<int>``: toggles summed over consecutive blocks of ``PREFIX_BLOCK`` lines."""
+    b = PREFIX_BLOCK
+    blocks = F.floor((F.size(toggles) + (b - 1)) / b).cast("int")
+    return F.transform(F.array_repeat(F.lit(0), blocks), lambda _z, k: _total(F.slice(toggles, k * b + 1, F.lit(b))))
+
+
+def toggles_before_blocks(totals: Column) -> Column:
+    """``array<int>``: toggles over all blocks before each block."""
+    return F.transform(totals, lambda _t, k: _total(F.slice(totals, 1, k)))
+
+
+def in_block_from_toggles(toggles: Column, before: Column) -> Column:
+    """``array<boolean>``: per line, whether an odd number of toggles precedes it in the cell.
+
+    ``toggles`` and ``before`` must be plain columns (computed once per row): the
+    lambda reads them for every line.  Work per line is at most one block.
+    """
+    b = PREFIX_BLOCK
+    return F.transform(
+        toggles,
+        lambda _t, i: ((F.element_at(before, F.floor(i / b).cast("int") + 1)
+                        + _total(F.slice(toggles, F.floor(i / b).cast("int") * b + 1, i % b))) % 2) == 1,
+    )
+
+
 def default_comment_count(lines: Column) -> Column:
     """Comment lines of one cell under the default rules, in one left-to-right fold."""
     state = F.aggregate(

@@ -127,11 +127,22 @@ def cell_metrics(files: DataFrame) -> DataFrame:
 
 
 def comment_lines(files: DataFrame) -> DataFrame:
-    """Per code-cell line: ``nb_id, cell_pos, line_pos, in_block, is_comment``."""
-    flagged = code_cells(files).select("nb_id", "cell_pos", "lines",
-                                       mod.in_block_flags(F.col("lines")).alias("flags"))
-    lines = flagged.select("nb_id", "cell_pos", F.posexplode(F.arrays_zip("lines", "flags")).alias("line_pos", "z"))
-    return lines.select("nb_id", "cell_pos", "line_pos", F.col("z.flags").alias("in_block"),
+    """Per code-cell line: ``nb_id, cell_pos, line_pos, in_block, is_comment``.
+
+    Block state is a prefix parity of triple-quote toggles.  It is computed in
+    two levels (block totals, then a partial sum inside the line's block), with
+    each intermediate array emitted once per cell, so a cell of n lines costs
+    O(n) work however long it is, and no shuffle is needed.
+    """
+    keys = ["nb_id", "cell_pos"]
+    cells = computed_once(code_cells(files), keys, [F.col("lines").alias("lines"),
+                                                    mod.line_toggles(F.col("lines")).alias("toggles")])
+    cells = computed_once(cells, [*keys, "lines", "toggles"],
+                          [mod.toggles_before_blocks(mod.block_totals(F.col("toggles"))).alias("before")])
+    flagged = computed_once(cells, [*keys, "lines"],
+                            [mod.in_block_from_toggles(F.col("toggles"), F.col("before")).alias("flags")])
+    lines = flagged.select(*keys, F.posexplode(F.arrays_zip("lines", "flags")).alias("line_pos", "z"))
+    return lines.select(*keys, "line_pos", F.col("z.flags").alias("in_block"),
                         (F.col("z.flags") | mod.starts_comment(F.col("z.lines"))).alias("is_comment"))
 
 

@@ -109,3 +109,25 @@ def test_repeating_an_import_changes_nothing(spark):
     files = df.select(notebook_id(F.col("path")).alias("nb_id"), "content")
     libs = {r["nb_id"]: list(r["libraries"]) for r in nb.notebook_libraries(files).collect()}
     assert libs[1] == libs[2] == ["numpy"]
+
+
+def test_comment_flags_on_long_cells(spark):
+    import json
+    import random
+
+    import bruteforce as bf
+    from nblens.functions.paths import notebook_id
+    rng = random.Random(7)
+    # Made-up cells of many lengths around the block size, mixing quotes, comments and code.
+    choices = ['x = 1', '"""', "'''", '# c', '  """doc"""', 'a = """b', "s = '''", '', '\t# t', '""" """ """']
+    docs = []
+    for n in (0, 1, 2, 63, 64, 65, 127, 128, 129, 3000):
+        lines = [rng.choice(choices) + "\n" for _ in range(n)]
+        docs.append((f"nb_{n}.ipynb", json.dumps({"cells": [{"cell_type": "code", "source": lines},
+                                                             {"cell_type": "code", "source": "".join(lines)}]})))
+    df = spark.createDataFrame(docs, "path string, content string")
+    files = df.select(notebook_id(F.col("path")).alias("nb_id"), "content")
+    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in nb.comment_lines(files).collect()}
+    want = {(bf.nb_id(p), pos, i): flags for p, c in docs for pos, lines in bf.code_cells(c)
+            for i, flags in enumerate(bf.comment_flags(lines))}
+    assert got == want
