@@ -33,24 +33,6 @@ def starts_comment(line: Column) -> Column:
     return line.rlike(QUOTE_START) | line.rlike(HASH_START)
 
 
-def in_block_flags(lines: Column) -> Column:
-    """``array<boolean>``: per line of one cell, whether it lies inside a triple-quoted block.
-
-    A line is inside a block when the triple-quote toggles over earlier lines of
-    the cell sum to an odd number.  One left-to-right fold records the parity
-    before each line.
-    """
-    state = F.aggregate(
-        lines,
-        F.struct(F.lit(0).alias("odd"), F.array().cast("array<boolean>").alias("flags")),
-        lambda acc, line: F.struct(
-            ((acc["odd"] + triple_quote_toggles(line)) % 2).alias("odd"),
-            F.array_append(acc["flags"], acc["odd"] == 1).alias("flags"),
-        ),
-    )
-    return state["flags"]
-
-
 # Lines per block in the two-level prefix sums of block_parities / in_block_from_toggles.
 PREFIX_BLOCK = 64
 
