@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nblens.functions.paths import notebook_id
+from nblens.jobs import trends as tr_jobs
 from nblens.operators import quality as q
 from nblens.operators import trends as tr
 from nblens.sources.store import TableStore, corpus_store_root
@@ -27,6 +28,31 @@ FROM pairs p LEFT JOIN files f ON p.nb_id = f.nb_id LEFT JOIN repos r ON p.repo_
 """
 
 
+INDEX_INTEGRITY_REPORT_SQL = "WITH " + tr_jobs.MONTHS_CTE + r""",
+repo_ids AS (SELECT DISTINCT repo_id FROM repository_index WHERE repo_id IS NOT NULL),
+files AS (SELECT CAST(regexp_extract(path, '(?:^|/)nb_([0-9]+)\.ipynb$', 1) AS BIGINT) AS nb_id
+          FROM notebook_files WHERE regexp_matches(path, '(?:^|/)nb_([0-9]+)\.ipynb$')),
+checks AS (
+  SELECT 'repeated_index_lines' AS check_name,
+         (SELECT COUNT(*) FROM notebook_index) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM notebook_index)) AS n
+  UNION ALL SELECT 'null_repo_id', (SELECT COUNT(*) FROM notebook_index WHERE repo_id IS NULL)
+  UNION ALL SELECT 'unknown_repo', (SELECT COUNT(*) FROM notebook_index
+                                    WHERE repo_id IS NOT NULL AND repo_id NOT IN (SELECT repo_id FROM repo_ids))
+  UNION ALL SELECT 'missing_notebook_file', (SELECT COUNT(*) FROM (SELECT DISTINCT nb_id FROM notebook_index)
+                                             WHERE nb_id NOT IN (SELECT nb_id FROM files))
+  UNION ALL SELECT 'unindexed_notebook_file', (SELECT COUNT(*) FROM files
+                                               WHERE nb_id NOT IN (SELECT nb_id FROM notebook_index))
+  UNION ALL SELECT 'repeated_repository_lines',
+         (SELECT COUNT(*) FROM repository_index) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM repository_index))
+  UNION ALL SELECT 'null_owner_login', (SELECT COUNT(*) FROM repository_index WHERE owner_login IS NULL)
+  UNION ALL SELECT 'repository_without_metadata', (SELECT COUNT(*) FROM repo_ids
+                                                   WHERE repo_id NOT IN (SELECT repo_id FROM metadata_files))
+  UNION ALL SELECT 'undated_repository', (SELECT COUNT(*) FROM repo_ids WHERE repo_id NOT IN
+                                          (SELECT repo_id FROM repository_months WHERE month IS NOT NULL))
+)
+SELECT check_name, CAST(n AS BIGINT) AS row_count FROM checks"""
+
+
 def index_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each kind of index defect and store the report as ``index_integrity_report``."""
     corpus = Corpus(spark, data_dir)

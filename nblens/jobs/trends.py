@@ -13,6 +13,57 @@ from nblens.sources.store import TableStore, corpus_store_root
 from nblens.sources.tables import Corpus
 
 
+# SQL statements of some jobs over the raw tables, for checking them in another engine.
+MONTHS_CTE = r"""
+metadata_files AS (
+  SELECT CAST(regexp_extract(path, '(?:^|/)repo_([0-9]+)\.json$', 1) AS BIGINT) AS repo_id, content
+  FROM repo_metadata WHERE regexp_matches(path, '(?:^|/)repo_([0-9]+)\.json$')
+), readable AS (
+  SELECT repo_id, json_type(content) = 'OBJECT' AS is_object,
+         json_type(content, '$.updated_at') AS field_type,
+         CASE WHEN json_type(content, '$.updated_at') = 'VARCHAR'
+              THEN json_extract_string(content, '$.updated_at') END AS updated_at
+  FROM metadata_files WHERE json_valid(content)
+), metadata_parts AS (
+  SELECT f.repo_id, coalesce(r.is_object, false) AS is_object, r.field_type,
+         regexp_matches(r.updated_at,
+                        '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[Tt][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}[Zz]$') AS shaped,
+         regexp_extract(r.updated_at, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[Tt]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})',
+                        ['y', 'mo', 'd', 'h', 'mi', 's']) AS p
+  FROM metadata_files f LEFT JOIN readable r ON f.repo_id = r.repo_id
+), repository_months AS (
+  SELECT repo_id, is_object, field_type,
+         CASE WHEN is_object AND shaped
+               AND TRY_CAST(p.y || '-' || lpad(p.mo, 2, '0') || '-' || lpad(p.d, 2, '0') AS DATE) IS NOT NULL
+               AND TRY_CAST(p.h AS INTEGER) <= 23 AND TRY_CAST(p.mi AS INTEGER) <= 59
+               AND TRY_CAST(p.s AS INTEGER) <= 59
+              THEN p.y || '-' || lpad(p.mo, 2, '0') END AS month
+  FROM metadata_parts
+)"""
+
+REPOSITORY_MONTHS_SQL = "WITH " + MONTHS_CTE + "\nSELECT repo_id, month FROM repository_months"
+
+UNDATED_REPOSITORIES_SQL = "WITH " + MONTHS_CTE + r""",
+ids AS (SELECT DISTINCT repo_id FROM repository_index WHERE repo_id IS NOT NULL)
+SELECT i.repo_id,
+       CASE WHEN m.repo_id IS NULL THEN 'no_file'
+            WHEN NOT m.is_object THEN 'unreadable'
+            WHEN m.field_type IS NULL OR m.field_type = 'NULL' THEN 'no_field'
+            ELSE 'bad_format' END AS reason
+FROM ids i LEFT JOIN repository_months m ON i.repo_id = m.repo_id
+WHERE m.month IS NULL"""
+
+OWNER_MONTHLY_ACTIVITY_SQL = "WITH " + MONTHS_CTE + r""",
+files AS (SELECT DISTINCT CAST(regexp_extract(path, '(?:^|/)nb_([0-9]+)\.ipynb$', 1) AS BIGINT) AS nb_id
+          FROM notebook_files WHERE regexp_matches(path, '(?:^|/)nb_([0-9]+)\.ipynb$'))
+SELECT r.owner_login, m.month, CAST(COUNT(DISTINCT n.nb_id) AS BIGINT) AS notebook_count
+FROM notebook_index n
+JOIN repository_index r ON n.repo_id = r.repo_id AND r.owner_login IS NOT NULL
+JOIN repository_months m ON n.repo_id = m.repo_id AND m.month IS NOT NULL
+JOIN files f ON n.nb_id = f.nb_id
+GROUP BY r.owner_login, m.month"""
+
+
 def trend_counts(corpus: Corpus) -> DataFrame:
     """``library, month, notebook_count`` computed from the raw corpus tables."""
     return tr.library_month_counts(corpus.notebook_index(), tr.dated_repositories(corpus.repo_metadata()),
