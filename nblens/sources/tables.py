@@ -28,10 +28,12 @@ def spread_coarse_scan(df: DataFrame) -> DataFrame:
     inputs already arrive in many splits and are left as they are; only a
     coarse input pays one round-robin shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 @dataclass(frozen=True)
