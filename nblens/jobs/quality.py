@@ -53,6 +53,31 @@ checks AS (
 SELECT check_name, CAST(n AS BIGINT) AS row_count FROM checks"""
 
 
+# File kinds of the notebook files (shared by the census and quarantine statements).
+NOTEBOOK_KINDS_CTE = r"""
+readable AS (
+  SELECT path, json_type(content) = 'OBJECT' AS is_object FROM notebook_files WHERE json_valid(content)
+), objects AS (
+  SELECT f.path, json_type(f.content, '$.cells') = 'ARRAY' AS has_cells,
+         json_exists(f.content, '$.worksheets') AS has_worksheets
+  FROM notebook_files f JOIN readable r ON f.path = r.path WHERE r.is_object
+), kinds AS (
+  SELECT f.path,
+         CASE WHEN length(f.content) = 0 THEN 'empty' WHEN r.path IS NULL THEN 'invalid_json'
+              WHEN NOT r.is_object THEN 'not_object' WHEN coalesce(o.has_cells, false) THEN 'cells'
+              WHEN o.has_worksheets THEN 'worksheets' ELSE 'no_cells' END AS kind
+  FROM notebook_files f LEFT JOIN readable r ON f.path = r.path LEFT JOIN objects o ON f.path = o.path
+)"""
+
+NOTEBOOK_FORMAT_CENSUS_SQL = "WITH " + NOTEBOOK_KINDS_CTE + """
+SELECT kind, CAST(COUNT(*) AS BIGINT) AS file_count FROM kinds GROUP BY kind"""
+
+MALFORMED_NOTEBOOK_QUARANTINE_SQL = "WITH " + NOTEBOOK_KINDS_CTE + r"""
+SELECT path, TRY_CAST(regexp_extract(path, '(?:^|/)nb_([0-9]+)\.ipynb$', 1) AS BIGINT) AS nb_id,
+       CASE WHEN kind = 'worksheets' THEN 'no_cells' ELSE kind END AS reason
+FROM kinds WHERE kind <> 'cells'"""
+
+
 def index_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each kind of index defect and store the report as ``index_integrity_report``."""
     corpus = Corpus(spark, data_dir)

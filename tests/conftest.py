@@ -53,6 +53,11 @@ def sf001():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf01():
+    return data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     root = os.environ.get("TEST_DATA_DIR")

@@ -16,7 +16,7 @@ from nblens.sources.tables import Corpus
 from nblens.operators import notebooks as nb
 
 
-@pytest.fixture(scope="module", params=["sf001", "odd_dir"])
+@pytest.fixture(scope="module", params=["sf001", "odd_dir", "sf01"])
 def corpus_dir(request):
     return request.getfixturevalue(request.param)
 

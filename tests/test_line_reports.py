@@ -12,7 +12,7 @@ from nblens.jobs import notebooks as nbj
 from nblens.jobs import trends as trj
 
 
-@pytest.fixture(scope="module", params=["sf001", "odd_dir"])
+@pytest.fixture(scope="module", params=["sf001", "odd_dir", "sf01"])
 def corpus_dir(request):
     return request.getfixturevalue(request.param)
 

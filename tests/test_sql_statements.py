@@ -16,6 +16,8 @@ CASES = [
     ("owner_monthly_activity", trj.owner_monthly_activity, trj.OWNER_MONTHLY_ACTIVITY_SQL),
     ("index_file_coverage", qj.index_file_coverage, qj.INDEX_FILE_COVERAGE_SQL),
     ("index_integrity_report", qj.index_integrity_report, qj.INDEX_INTEGRITY_REPORT_SQL),
+    ("notebook_format_census", qj.notebook_format_census, qj.NOTEBOOK_FORMAT_CENSUS_SQL),
+    ("malformed_notebook_quarantine", qj.malformed_notebook_quarantine, qj.MALFORMED_NOTEBOOK_QUARANTINE_SQL),
 ]
 
 
