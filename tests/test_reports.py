@@ -15,9 +15,14 @@ from nblens.jobs import scores as scj
 from nblens.jobs import trends as trj
 
 
+@pytest.fixture(scope="module", params=["sf001", "sf01"])
+def corpus_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def c(sf001):
-    return truth.corpus(sf001)
+def c(corpus_dir):
+    return truth.corpus(corpus_dir)
 
 
 @pytest.fixture(scope="module")
@@ -25,28 +30,28 @@ def counts(c):
     return truth.trends(c)
 
 
-def test_library_trend_is_ordered(spark, sf001, counts):
-    rows = [tuple(r) for r in trj.library_trend(spark, sf001, "numpy").collect()]
+def test_library_trend_is_ordered(spark, corpus_dir, counts):
+    rows = [tuple(r) for r in trj.library_trend(spark, corpus_dir, "numpy").collect()]
     assert rows == sorted((m, n) for (lib, m), n in counts.items() if lib == "numpy")
-    assert trj.library_trend(spark, sf001, "no-such-library").count() == 0
+    assert trj.library_trend(spark, corpus_dir, "no-such-library").count() == 0
 
 
-def test_top_libraries(spark, sf001, counts):
+def test_top_libraries(spark, corpus_dir, counts):
     totals = Counter()
     for (lib, _), n in counts.items():
         totals[lib] += n
     want = sorted(totals.items(), key=lambda x: (-x[1], x[0]))[:10]
-    got = [tuple(r) for r in trj.top_libraries(spark, sf001).collect()]
+    got = [tuple(r) for r in trj.top_libraries(spark, corpus_dir).collect()]
     assert got == [(i + 1, lib, n) for i, (lib, n) in enumerate(want)]
 
 
-def test_month_windows(spark, sf001, counts):
+def test_month_windows(spark, corpus_dir, counts):
     by_lib = defaultdict(dict)
     for (lib, m), n in counts.items():
         by_lib[lib][m] = n
-    cum = {(r[0], r[1]): r[3] for r in trj.library_cumulative_counts(spark, sf001).collect()}
-    growth = {(r[0], r[1]): (r[3], r[4]) for r in trj.library_month_growth(spark, sf001).collect()}
-    ranks = {(r[0], r[1]): r[3] for r in trj.library_rank_by_month(spark, sf001).collect()}
+    cum = {(r[0], r[1]): r[3] for r in trj.library_cumulative_counts(spark, corpus_dir).collect()}
+    growth = {(r[0], r[1]): (r[3], r[4]) for r in trj.library_month_growth(spark, corpus_dir).collect()}
+    ranks = {(r[0], r[1]): r[3] for r in trj.library_rank_by_month(spark, corpus_dir).collect()}
     for lib, months in by_lib.items():
         running = 0
         for m in sorted(months):
@@ -60,22 +65,22 @@ def test_month_windows(spark, sf001, counts):
         assert ranks[(m, lib)] == 1 + sum(1 for (l2, m2), n2 in counts.items() if m2 == m and n2 > n)
 
 
-def test_rollup_levels(spark, sf001, counts):
-    rows = trj.library_rollup(spark, sf001).collect()
+def test_rollup_levels(spark, corpus_dir, counts):
+    rows = trj.library_rollup(spark, corpus_dir).collect()
     level0 = [r for r in rows if r["level"] == 0]
     assert len(level0) == 1 and level0[0]["notebook_count"] == sum(counts.values())
     assert sum(r["notebook_count"] for r in rows if r["level"] == 3) == sum(counts.values())
     assert {r["library"] for r in rows if r["level"] == 1} == {lib for lib, _ in counts}
 
 
-def test_catalog_and_uncatalogued(spark, sf001, c, counts):
-    cov = {r["library"]: r["notebook_count"] for r in trj.catalog_coverage(spark, sf001).collect()}
+def test_catalog_and_uncatalogued(spark, corpus_dir, c, counts):
+    cov = {r["library"]: r["notebook_count"] for r in trj.catalog_coverage(spark, corpus_dir).collect()}
     assert set(cov) == set(c["catalog"])
     for name in cov:
         assert cov[name] == sum(n for (lib, _), n in counts.items() if lib == name)
     files_per_lib = Counter(lib for libs in c["libs"].values() for lib in libs)
     want = {lib: n for lib, n in files_per_lib.items() if lib not in set(c["catalog"])}
-    got = {r["library"]: r["notebook_count"] for r in trj.uncatalogued_libraries(spark, sf001).collect()}
+    got = {r["library"]: r["notebook_count"] for r in trj.uncatalogued_libraries(spark, corpus_dir).collect()}
     assert got == want
 
 
@@ -87,17 +92,17 @@ def _owner_rows(c):
 @pytest.mark.parametrize("job,slot", [(scj.top_owners_by_classes, 1), (scj.top_owners_by_functions, 0),
                                       (scj.top_owners_by_comments, 2), (scj.top_owners_by_lines, 3),
                                       (scj.top_owners_by_functions_as_written, 1)])
-def test_top_owners(spark, sf001, c, job, slot):
+def test_top_owners(spark, corpus_dir, c, job, slot):
     best = {}
     for owner, nb, m in _owner_rows(c):
         if "numpy" in c["libs"][nb]:
             best[owner] = max(best.get(owner, m[slot]), m[slot])
     want = sorted(best.items(), key=lambda x: (-x[1], x[0]))[:5]
-    got = [tuple(r) for r in job(spark, sf001).collect()]
+    got = [tuple(r) for r in job(spark, corpus_dir).collect()]
     assert got == [(i + 1, o, v) for i, (o, v) in enumerate(want)]
 
 
-def test_owner_recommendations(spark, sf001, c):
+def test_owner_recommendations(spark, corpus_dir, c):
     metrics = {"functions": 0, "classes": 1, "comments": 2, "lines": 3}
     want = {}
     for lib in set(c["catalog"]):
@@ -108,34 +113,34 @@ def test_owner_recommendations(spark, sf001, c):
                     best[owner] = max(best.get(owner, m[slot]), m[slot])
             for i, (o, v) in enumerate(sorted(best.items(), key=lambda x: (-x[1], x[0]))[:5]):
                 want[(lib, name, i + 1)] = (o, v, "https://github.com/" + o)
-    got = {(r[0], r[1], r[2]): (r[3], r[4], r[5]) for r in scj.owner_recommendations(spark, sf001).collect()}
+    got = {(r[0], r[1], r[2]): (r[3], r[4], r[5]) for r in scj.owner_recommendations(spark, corpus_dir).collect()}
     assert got == want
 
 
-def test_owner_and_library_summaries(spark, sf001, c):
+def test_owner_and_library_summaries(spark, corpus_dir, c):
     rows = _owner_rows(c)
     owners = defaultdict(set)
     for owner, nb, _ in rows:
         for lib in c["libs"][nb]:
             owners[lib].add(owner)
-    got = {r[0]: r[1] for r in scj.library_distinct_owners(spark, sf001).collect()}
+    got = {r[0]: r[1] for r in scj.library_distinct_owners(spark, corpus_dir).collect()}
     assert got == {lib: len(o) for lib, o in owners.items()}
-    approx = {r[0]: r[1] for r in scj.approx_distinct_owners_per_library(spark, sf001).collect()}
+    approx = {r[0]: r[1] for r in scj.approx_distinct_owners_per_library(spark, corpus_dir).collect()}
     assert set(approx) == set(got)
     assert all(abs(approx[k] - got[k]) <= 0.15 * got[k] + 2 for k in got)
-    stats = {r[0]: r for r in nbj.library_modularity_stats(spark, sf001).collect()}
+    stats = {r[0]: r for r in nbj.library_modularity_stats(spark, corpus_dir).collect()}
     for lib, row in stats.items():
         users = [k for k, libs in c["libs"].items() if lib in libs]
         assert row["notebook_count"] == len(users)
         assert math.isclose(row["avg_lines"], sum(c["metrics"][k][3] for k in users) / len(users))
 
 
-def test_quantiles_within_rank_error(spark, sf001, c):
+def test_quantiles_within_rank_error(spark, corpus_dir, c):
     pops = defaultdict(list)
     for k, libs in c["libs"].items():
         for lib in libs:
             pops[lib].append(c["metrics"][k][3])
-    rows = {r[0]: r[1:] for r in scj.approx_lines_quantiles_per_library(spark, sf001).collect()}
+    rows = {r[0]: r[1:] for r in scj.approx_lines_quantiles_per_library(spark, corpus_dir).collect()}
     assert set(rows) == set(pops)
     for lib, values in pops.items():
         values.sort()
@@ -146,7 +151,7 @@ def test_quantiles_within_rank_error(spark, sf001, c):
             assert ok and min(abs(i - target) for i in ok) <= 0.01 * n + 1
 
 
-def test_integrity_report(spark, sf001, c):
+def test_integrity_report(spark, corpus_dir, c):
     t = c["tables"]
     index, repos = t["index"], t["repos"]
     repo_ids = set(repos["repo_id"].dropna().astype(int))
@@ -162,28 +167,28 @@ def test_integrity_report(spark, sf001, c):
         "repository_without_metadata": len(repo_ids - set(c["months"])),
         "undated_repository": len({r for r in repo_ids if c["months"].get(r) is None}),
     }
-    got = {r[0]: r[1] for r in qj.index_integrity_report(spark, sf001).collect()}
+    got = {r[0]: r[1] for r in qj.index_integrity_report(spark, corpus_dir).collect()}
     assert got == want
 
 
-def test_quarantine_and_coverage(spark, sf001, c):
-    raw = truth._table(sf001, "notebook_files")
+def test_quarantine_and_coverage(spark, corpus_dir, c):
+    raw = truth._table(corpus_dir, "notebook_files")
     want = {}
     for path, content in zip(raw["path"], raw["content"]):
         kind = bf.notebook_kind(content)
         if kind != "cells":
             want[path] = "no_cells" if kind == "worksheets" else kind
-    got = {r["path"]: r["reason"] for r in qj.malformed_notebook_quarantine(spark, sf001).collect()}
+    got = {r["path"]: r["reason"] for r in qj.malformed_notebook_quarantine(spark, corpus_dir).collect()}
     assert got == want
-    clean = qj.clean_notebook_files(spark, sf001)
+    clean = qj.clean_notebook_files(spark, corpus_dir)
     assert clean.count() == len(raw) - len(want)
 
 
-def test_index_file_coverage_matches_sql(spark, sf001):
+def test_index_file_coverage_matches_sql(spark, corpus_dir):
     import duckdb
     con = duckdb.connect()
     for name in ("notebook_index", "notebook_files", "repo_metadata"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{corpus_dir}/{name}.parquet')")
     want = sorted(tuple(r) for r in con.execute(qj.INDEX_FILE_COVERAGE_SQL).fetchall())
-    got = sorted(tuple(r) for r in qj.index_file_coverage(spark, sf001).collect())
+    got = sorted(tuple(r) for r in qj.index_file_coverage(spark, corpus_dir).collect())
     assert got == want
