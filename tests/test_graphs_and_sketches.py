@@ -13,17 +13,22 @@ from nblens.jobs import notebooks as nbj
 from nblens.operators import graphs as gr
 
 
+@pytest.fixture(scope="module", params=["sf001", "sf01"])
+def corpus_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def c(sf001):
-    return truth.corpus(sf001)
+def c(corpus_dir):
+    return truth.corpus(corpus_dir)
 
 
-def test_cooccurrence(spark, sf001, c):
+def test_cooccurrence(spark, corpus_dir, c):
     pairs, singles = Counter(), Counter()
     for libs in c["libs"].values():
         singles.update(libs)
         pairs.update(itertools.combinations(libs, 2))
-    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in grj.library_cooccurrence(spark, sf001).collect()}
+    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in grj.library_cooccurrence(spark, corpus_dir).collect()}
     want = {}
     for (a, b), n in pairs.items():
         either = singles[a] + singles[b] - n
@@ -63,7 +68,7 @@ def test_pagerank_small_graph(spark):
         assert abs(got[k] - v) <= 1e-4 * v
 
 
-def test_owner_copy_clusters(spark, sf001, c):
+def test_owner_copy_clusters(spark, corpus_dir, c):
     import hashlib
     import bruteforce as bf
     owners_by_repo = defaultdict(list)
@@ -93,14 +98,14 @@ def test_owner_copy_clusters(spark, sf001, c):
     for o in list(parent):
         comps[find(o)].add(o)
     want = {o: (min(m), len(m)) for m in comps.values() for o in m}
-    got = {r[0]: (r[1], r[2]) for r in grj.owner_copy_clusters(spark, sf001).collect()}
+    got = {r[0]: (r[1], r[2]) for r in grj.owner_copy_clusters(spark, corpus_dir).collect()}
     assert got == want
 
 
-def test_heavy_hitters_guarantee(spark, sf001, c):
+def test_heavy_hitters_guarantee(spark, corpus_dir, c):
     counts = Counter(lib for libs in c["libs"].values() for lib in libs)
     n = sum(counts.values())
-    got = {r[0]: r[1] for r in grj.approx_heavy_hitter_libraries(spark, sf001).collect()}
+    got = {r[0]: r[1] for r in grj.approx_heavy_hitter_libraries(spark, corpus_dir).collect()}
     for lib, f in counts.items():
         if f >= 0.01 * n:
             assert lib in got
@@ -121,14 +126,14 @@ def test_heavy_hitters_with_tiny_summaries(spark):
     assert all(k == "hot" or Counter(rows)[k] >= 0.05 * n - n / 21 for k in got)
 
 
-def test_duplicate_notebooks(spark, sf001):
+def test_duplicate_notebooks(spark, corpus_dir):
     import hashlib
-    raw = truth._table(sf001, "notebook_files")
+    raw = truth._table(corpus_dir, "notebook_files")
     import bruteforce as bf
     groups = defaultdict(list)
     for path, content in zip(raw["path"], raw["content"]):
         if content and bf.nb_id(path) is not None:
             groups[hashlib.sha256(content.encode()).hexdigest()].append(bf.nb_id(path))
     want = {h: (len(ids), sorted(ids)) for h, ids in groups.items() if len(ids) >= 2}
-    got = {r[0]: (r[1], list(r[2])) for r in nbj.duplicate_notebooks(spark, sf001).collect()}
+    got = {r[0]: (r[1], list(r[2])) for r in nbj.duplicate_notebooks(spark, corpus_dir).collect()}
     assert got == want
