@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nblens.functions.json_kind import has_cells_array
+from nblens.functions.json_kind import notebook_kind
 from nblens.operators import graphs as gr
 from nblens.operators import notebooks as nb
 from nblens.operators import sketches as sk
@@ -27,7 +27,7 @@ def owner_copy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners linked by byte-identical notebook files, grouped into connected components."""
     corpus = Corpus(spark, data_dir)
     files = corpus.notebook_files()
-    keyed = (files.where((F.length("content") > 0) & has_cells_array(F.col("content")))
+    keyed = (files.where(notebook_kind(F.col("content")) == "cells")
              .select("nb_id", F.sha2(F.col("content"), 256).alias("content_key")))
     owners = owned_index(corpus.notebook_index(), corpus.repository_index()).where(
         F.col("owner_login").isNotNull()).select("nb_id", "owner_login")

@@ -192,3 +192,68 @@ def test_index_file_coverage_matches_sql(spark, corpus_dir):
     want = sorted(tuple(r) for r in con.execute(qj.INDEX_FILE_COVERAGE_SQL).fetchall())
     got = sorted(tuple(r) for r in qj.index_file_coverage(spark, corpus_dir).collect())
     assert got == want
+
+
+def test_more_trend_reports(spark, corpus_dir, c, counts):
+    by_lib = defaultdict(dict)
+    for (lib, m), n in counts.items():
+        by_lib[lib][m] = n
+    first = {r[0]: tuple(r[1:]) for r in trj.library_first_month(spark, corpus_dir).collect()}
+    assert first == {lib: (min(ms), ms[min(ms)], sum(ms.values())) for lib, ms in by_lib.items()}
+    dated = Counter()
+    for nb, repo in c["index"]:
+        if repo is not None and c["months"].get(repo) and nb in c["content"]:
+            dated[c["months"][repo]] += 1
+    share = {(r[0], r[1]): (r[3], r[4]) for r in trj.library_monthly_share(spark, corpus_dir).collect()}
+    assert share == {(lib, m): (dated[m], n / dated[m]) for (lib, m), n in counts.items()}
+
+    def month_index(m):
+        return int(m[:4]) * 12 + int(m[5:]) - 1
+    end = month_index("2017-06")
+    recent, earlier = Counter(), Counter()
+    for (lib, m), n in counts.items():
+        age = end - month_index(m)
+        if 0 <= age < 6:
+            recent[lib] += n
+        elif 6 <= age < 12:
+            earlier[lib] += n
+    rows = sorted(((recent[lib] - earlier[lib], lib) for lib in recent if recent[lib] > 0), key=lambda x: (-x[0], x[1]))
+    want = [(i + 1, lib, earlier[lib], recent[lib], g) for i, (g, lib) in enumerate(rows[:10])]
+    assert [tuple(r) for r in trj.rising_libraries(spark, corpus_dir).collect()] == want
+
+
+def test_owner_reports(spark, corpus_dir, c):
+    rows = [key for key, n in truth.scores(c).items() for _ in range(n)]
+    using = Counter(r for r in rows if "numpy" in c["libs"][r[2]])
+    assert Counter(tuple(r) for r in scj.notebooks_using_library(spark, corpus_dir).collect()) == using
+    best = defaultdict(lambda: [set(), 0, 0, 0, 0])
+    for repo, owner, nb, f, cl, k, loc in using:
+        if owner is None:
+            continue
+        b = best[owner]
+        b[0].add(nb)
+        b[1:] = [max(b[1], f), max(b[2], cl), max(b[3], k), max(b[4], loc)]
+    got = {r[0]: tuple(r[1:]) for r in scj.owner_best_metrics(spark, corpus_dir).collect()}
+    assert got == {o: (len(b[0]), *b[1:]) for o, b in best.items()}
+    profile = defaultdict(set)
+    for repo, owner, nb, *_ in rows:
+        if owner is not None:
+            for lib in c["libs"][nb]:
+                profile[(owner, lib)].add(nb)
+    got = {(r[0], r[1]): r[2] for r in scj.owner_library_profile(spark, corpus_dir).collect()}
+    assert got == {k: len(v) for k, v in profile.items()}
+    distinct = set(rows)
+    per_owner = defaultdict(list)
+    per_repo = defaultdict(list)
+    for row in distinct:
+        per_repo[(row[0], row[1])].append(row)
+        if row[1] is not None:
+            per_owner[row[1]].append(row)
+    got = {r[0]: tuple(r[1:]) for r in scj.owner_modularity_summary(spark, corpus_dir).collect()}
+    want = {o: (len(v), sum(x[3] for x in v), sum(x[4] for x in v), sum(x[5] for x in v), sum(x[6] for x in v),
+                sum(x[6] for x in v) / len(v), max(x[6] for x in v)) for o, v in per_owner.items()}
+    assert got == want
+    got = {(r[0], r[1]): tuple(r[2:]) for r in scj.repository_modularity_summary(spark, corpus_dir).collect()}
+    want = {k: (len(v), sum(x[3] for x in v), sum(x[4] for x in v), sum(x[5] for x in v), sum(x[6] for x in v))
+            for k, v in per_repo.items()}
+    assert got == want
