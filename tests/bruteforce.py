@@ -243,3 +243,18 @@ def undated_reason(content):
     if doc.get("updated_at") is None:
         return "no_field"
     return None if repo_month(content) else "bad_format"
+
+
+def head_tokens(cell):
+    """Tokens of the legacy head tokenizer for one parsed cell object."""
+    key = "source" if "source" in cell else "input" if "input" in cell else None
+    if key is None:
+        return []
+    value = cell[key]
+    if isinstance(value, list):
+        if not value or not isinstance(value[0], str):
+            return []
+        return value[0].split("#")[0].split("as")[0].split(" ")
+    if isinstance(value, str):
+        return value.split("  ") if key == "source" else value.split(" ")
+    return []

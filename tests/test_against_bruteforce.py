@@ -99,3 +99,18 @@ def test_format_census(spark, corpus_dir):
     got = {r["kind"]: r["file_count"] for r in qj.notebook_format_census(spark, corpus_dir).collect()}
     assert got == dict(want)
     assert len(files) > 0
+
+
+def test_cell_level_views(spark, corpus_dir):
+    c = truth.corpus(corpus_dir)
+    metrics, tokens = {}, {}
+    for k, v in c["content"].items():
+        for pos, ctype, lines, cell in bf.cells(v):
+            if ctype != "code":
+                continue
+            comments = sum(1 for _, is_c in bf.comment_flags(lines) if is_c)
+            metrics[(k, pos)] = (sum(1 for x in lines if bf.FUNC.match(x)), sum(1 for x in lines if bf.CLASS.match(x)),
+                                 comments, len(lines))
+            tokens[(k, pos)] = bf.head_tokens(cell)
+    assert {(r[0], r[1]): tuple(r[2:]) for r in nbj.cell_metrics(spark, corpus_dir).collect()} == metrics
+    assert {(r[0], r[1]): list(r[2]) for r in nbj.cell_head_tokens(spark, corpus_dir).collect()} == tokens
