@@ -230,3 +230,33 @@ def test_metadata_folder(spark, scratch):
     got = {r[0]: r[1] for r in fs.scan_metadata_folder(spark, folder)
            .select("repo_id", repo_month(F.col("content"))).collect()}
     assert got == {1: "2017-01", 2: None, 3: None, 4: None}
+
+
+def test_dataset_links_match_an_html_parser(spark, sf001, sf01, odd_dir):
+    from html.parser import HTMLParser
+    from urllib.parse import urldefrag, urljoin, urlsplit
+
+    from nblens.jobs import ingest as ing
+
+    class Links(HTMLParser):
+        def __init__(self):
+            super().__init__()
+            self.hrefs = []
+
+        def handle_starttag(self, tag, attrs):
+            if tag == "a":
+                self.hrefs += [v for k, v in attrs if k == "href" and v is not None]
+
+    for d in (sf001, sf01, odd_dir):
+        pages = truth._table(d, "collection_pages")
+        want = set()
+        for url, status, html in zip(pages["page_url"], pages["status"], pages["html"]):
+            if status != 200 or html is None:
+                continue
+            parser = Links()
+            parser.feed(html)
+            for href in parser.hrefs:
+                link = urldefrag(urljoin(url, href.strip()))[0]
+                if urlsplit(link).path.lower().endswith(".zip"):
+                    want.add((url, link))
+        assert {tuple(r) for r in ing.dataset_links(spark, d).collect()} == want
