@@ -164,16 +164,16 @@ def cell_head_token_rows(files: DataFrame) -> DataFrame:
 
 def cell_type_counts(files: DataFrame) -> DataFrame:
     """Per notebook file: code, markdown, raw and other object cells."""
-    cells = parse_cells(F.col("content"))
+    types = computed_once(files, ["nb_id"], [
+        F.transform(parse_cells(F.col("content")), lambda c: c["cell_type"]).alias("types")])
 
     def count(pred) -> F.Column:
-        return F.size(F.filter(cells, pred)).cast("long")
+        return F.size(F.filter(F.col("types"), pred)).cast("long")
 
-    return files.select(
+    return types.select(
         "nb_id",
-        count(lambda c: c["cell_type"] == "code").alias("code_cells"),
-        count(lambda c: c["cell_type"] == "markdown").alias("markdown_cells"),
-        count(lambda c: c["cell_type"] == "raw").alias("raw_cells"),
-        count(lambda c: c["cell_type"].isNull() | ~c["cell_type"].isin("code", "markdown", "raw"))
-        .alias("other_cells"),
+        count(lambda t: t == "code").alias("code_cells"),
+        count(lambda t: t == "markdown").alias("markdown_cells"),
+        count(lambda t: t == "raw").alias("raw_cells"),
+        count(lambda t: t.isNull() | ~t.isin("code", "markdown", "raw")).alias("other_cells"),
     )
