@@ -66,7 +66,10 @@ class TableStore:
         writer.parquet(path)
         record = self.spark.createDataFrame([(version, path)], "version string, path string")
         record.coalesce(1).write.mode("append").parquet(self._commits(name))
-        return self.spark.read.parquet(path)
+        if partition_by:
+            return self.spark.read.parquet(path)
+        # The schema is known, so reading back needs no footer inspection.
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def commit_log(self, name: str) -> DataFrame | None:
         """All commit records of ``name`` (``version, path`` and any extra fields), or None."""
