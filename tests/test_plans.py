@@ -57,3 +57,21 @@ def test_scores_plan_prunes_and_pushes(corpus):
 def test_file_name_scans_skip_content(corpus):
     text = corpus.notebook_file_names()._jdf.queryExecution().executedPlan().toString()
     assert "content" not in text
+
+
+def test_coarse_scans_are_spread_and_fine_ones_kept(spark):
+    from nblens.sources.tables import spread_coarse_scan
+    cores = spark.sparkContext.defaultParallelism
+    coarse = spark.range(100).coalesce(1)
+    assert spread_coarse_scan(coarse).rdd.getNumPartitions() == cores
+    fine = spark.range(100).repartition(cores * 2)
+    assert spread_coarse_scan(fine).rdd.getNumPartitions() == cores * 2
+
+
+def test_broadcast_only_after_a_size_check(spark):
+    small = spark.range(10)
+    large = spark.range(1000)
+    assert "broadcast" in _plan(spark.range(5).join(broadcast_if_small(small, max_rows=100), "id")).lower()
+    plan = spark.range(5).join(broadcast_if_small(large, max_rows=100), "id")._jdf.queryExecution() \
+        .optimizedPlan().toString()
+    assert "strategy=broadcast" not in plan
