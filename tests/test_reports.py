@@ -257,3 +257,18 @@ def test_owner_reports(spark, corpus_dir, c):
     want = {k: (len(v), sum(x[3] for x in v), sum(x[4] for x in v), sum(x[5] for x in v), sum(x[6] for x in v))
             for k, v in per_repo.items()}
     assert got == want
+
+
+def test_rollup_every_level(spark, corpus_dir, counts):
+    want = Counter()
+    for (lib, m), n in counts.items():
+        want[(3, lib, m[:4], m)] += n
+        want[(2, lib, m[:4], None)] += n
+        want[(1, lib, None, None)] += n
+        want[(0, None, None, None)] += n
+    got = {tuple(r[:4]): r[4] for r in trj.library_rollup(spark, corpus_dir).collect()}
+    assert got == dict(want)
+    cov = {r[0]: (r[2], r[3]) for r in trj.catalog_coverage(spark, corpus_dir).collect()}
+    for name, (first, last) in cov.items():
+        months = [m for (lib, m) in counts if lib == name]
+        assert (first, last) == ((min(months), max(months)) if months else (None, None))
