@@ -34,6 +34,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the shared root and return the written table.
+
+    Cuts the lineage: later steps read the files, so neither a second use nor a lost
+    executor computes ``df`` again.  The folder stays until the shared root is cleaned.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/nblens/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 # Version of the stored-table layout and of the rules that fill incremental
 # state; a new version starts from empty state instead of merging into tables
 # written under other rules.
