@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nblens.llm import mixing, quality, simhash
+from nblens.llm import mixing, quality, repeats, simhash
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +29,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document and the group of near-duplicates that it belongs to."""
     return simhash.near_duplicates(documents(spark, data_dir)).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier passages of 20 words, and a digest of those kept."""
+    kept = F.regexp_replace(F.btrim(F.coalesce("kept_text", F.lit("")), F.lit(quality.SPACES)),
+                            r"[\x20\x09-\x0D]+", " ")
+    return repeats.remove_repeats(documents(spark, data_dir)).select(
+        "doc.doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
