@@ -97,9 +97,18 @@ def pieces(raw: np.ndarray) -> Iterator[np.ndarray]:
 
 def word_values(raw: np.ndarray) -> np.ndarray:
     """One 64-bit value per word of a text; equal words have equal values."""
-    found = []
+    return word_values_and_ends(raw)[0]
+
+
+def word_values_and_ends(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a text's words, and the last two bytes of each as one number."""
+    found, ends = [], []
     for piece in pieces(raw):
         start, end = word_bounds(piece)
         sums = _BYTES.prefix(_BYTE_VALUES[piece])
         found.append(mix(_BYTES.stretch(sums, start, end)))
-    return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
+        before = np.where(end - start > 1, piece[end - 2], 0).astype(np.int32)
+        ends.append(before << 8 | piece[end - 1])
+    if not found:
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int32)
+    return np.concatenate(found), np.concatenate(ends)
