@@ -104,7 +104,9 @@ def identify(pages: DataFrame, labelled: DataFrame) -> DataFrame:
                            F.lit(None).cast("string").alias("text_language"), "declared", "host")
     rows = rows.withColumn("logs", text_evidence(F.col("html"), model)).drop("html")
     rows = stored(rows.withColumns({
-        "by_text": F.array_position("logs", F.array_max("logs")).cast("int") - 1,
+        # A page without text has no language by text, and says nothing about others.
+        "by_text": F.when(F.array_max("logs") > F.array_min("logs"),
+                          F.array_position("logs", F.array_max("logs")).cast("int") - 1),
         "domain": F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1), "suffix": F.regexp_extract("host", r"([^.]+)$", 1),
     }), "page-evidence")
 
@@ -118,7 +120,7 @@ def identify(pages: DataFrame, labelled: DataFrame) -> DataFrame:
         own = F.when(F.col("by_text") == k, 1).otherwise(0)  # a page is no evidence about itself
         def others(key: str) -> tuple[Column, Column]:
             counts = F.col(f"{key}_n")
-            return counts[k] - own, F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b) - 1
+            return counts[k] - own, F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b) - F.col("by_text").isNotNull().cast("int")
         in_domain, domain_size = others("domain")
         in_host, host_size = others("host")
         prior = (in_domain + HOST_STRENGTH * share[k]) / (domain_size + HOST_STRENGTH)

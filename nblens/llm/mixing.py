@@ -30,7 +30,7 @@ def word_count(text: Column) -> Column:
 
 def readable_quality(text: Column, words: Column) -> Column:
     """1 for texts whose mean word length is that of running prose, else a quarter."""
-    mean = F.length(text) / words
+    mean = F.length(text) / F.greatest(words, F.lit(1))
     return F.when(mean.between(4, 12), F.lit(1.0)).otherwise(F.lit(0.25))
 
 
