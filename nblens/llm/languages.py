@@ -133,6 +133,6 @@ def identify(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     best = F.array_max("scores")
     names = F.array(*map(F.lit, languages))
     mass = F.aggregate("scores", F.lit(0.0), lambda a, s: a + F.exp(s - best))
-    return rows.select("page_id", names[F.array_position("scores", best).cast("int") - 1].alias("language"),
-                       (1 / mass).alias("probability"), names[F.col("by_text")].alias("text_language"),
+    return rows.select("page_id", F.get(names, F.array_position("scores", best).cast("int") - 1).alias("language"),
+                       (1 / mass).alias("probability"), F.get(names, F.col("by_text")).alias("text_language"),
                        "declared", "host")
