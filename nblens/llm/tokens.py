@@ -26,7 +26,7 @@ _PIECE = re.compile(f"{_WORD}|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+
 _IS_WORD = re.compile(f" ?[{LETTERS}]+").fullmatch
 
 # A worker remembers the ids of so many recent pieces at least, and twice as many at most.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 class Encoder(dict):
