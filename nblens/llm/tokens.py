@@ -93,7 +93,8 @@ def token_ids(text: Column, vocabulary: str, end_id: int | None = None) -> Colum
         encoder = Encoder.of(vocabulary)
         return pa.array([encoder.encode(x.as_py() or "") + end for x in texts], pa.binary())
 
-    return encode(text)
+    # Declared nondeterministic, or filters that Catalyst moves below it would encode all texts again.
+    return encode.asNondeterministic()(text)
 
 
 def with_token_ids(documents: DataFrame, vocabulary: str, end_id: int | None = None) -> DataFrame:
