@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nblens.functions.json_kind import document_kind
-from nblens.functions.notebook_json import JSON_OPTIONS, ends_like_object
+from nblens.functions.notebook_json import ends_like_object, only_value
 
 # YYYY-MM-DDTHH:MM:SSZ; year of four digits, other fields of one or two; T and Z in either case.
 UPDATED_AT = "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[Tt]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})[Zz]$"
@@ -14,7 +14,7 @@ UPDATED_AT = "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[Tt]([0-9]{1,2}):([0-9]{1,2})
 
 def updated_at_value(content: Column) -> Column:
     """The ``updated_at`` field as VARIANT: SQL NULL when absent, variant null when JSON null."""
-    return F.from_json(content, "struct<updated_at: variant>", JSON_OPTIONS)["updated_at"]
+    return only_value(content, "struct<updated_at: variant>")["updated_at"]
 
 
 def month_of_timestamp_text(text: Column) -> Column:
@@ -27,7 +27,7 @@ def month_of_timestamp_text(text: Column) -> Column:
     year, month, day, hour, minute, second = parts
     real = (F.try_make_timestamp_ntz(year, month, day, hour, minute, second).isNotNull()
             & (hour <= 23) & (minute <= 59) & (second <= 59))
-    return F.when(text.rlike(UPDATED_AT) & real, F.format_string("%04d-%02d", year, month))
+    return F.when(text.rlike(UPDATED_AT) & real & (year >= 1), F.format_string("%04d-%02d", year, month))
 
 
 def repo_month(content: Column) -> Column:

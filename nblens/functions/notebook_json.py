@@ -14,8 +14,7 @@ common case stays cheap:
 2. Only when stage 1 fails (a cell that is not an object), the ``cells`` array is
    read element by element as raw JSON text and each object element re-parsed.
 
-Text after a complete JSON object is not valid JSON, so documents whose last
-non-blank character is not ``}`` have no cells.
+Text after a complete JSON object is not valid JSON, so such documents have no cells.
 """
 
 from __future__ import annotations
@@ -26,7 +25,9 @@ from pyspark.sql import functions as F
 from nblens.functions.text import split_lines
 
 # Strict JSON as Python's json module reads it: no single-quoted strings; NaN and Infinity allowed.
-JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+# Images and generated code make strings of tens of millions of characters.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true",
+                "maxStringLen": str((1 << 31) - 1), "maxNestingDepth": "100000"}
 
 CELL_FIELDS = "cell_type: variant, source: variant, input: variant"
 DOCUMENT_SCHEMA = f"struct<cells: array<struct<{CELL_FIELDS}>>>"
@@ -42,6 +43,16 @@ def ends_like_object(content: Column) -> Column:
     return F.endswith(F.rtrim(content, F.lit(JSON_BLANKS)), F.lit("}"))
 
 
+def only_value(content: Column, schema: str) -> Column:
+    """The text parsed as one JSON value of ``schema``; NULL when other text follows the value.
+
+    The parser stops after the first value of a document, so the text is read as the only
+    element of an array.
+    """
+    values = F.from_json(F.concat(F.lit("["), content, F.lit("]")), f"array<{schema}>", JSON_OPTIONS)
+    return F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)))), F.lit(0))
+
+
 def _cell_struct(cell: Column, pos: Column) -> Column:
     return F.struct(
         pos.cast("int").alias("cell_pos"),
@@ -60,12 +71,12 @@ def parse_cells(content: Column) -> Column:
     that are not objects are dropped.  Documents without a top-level ``cells``
     array (empty, invalid, not an object, cells only under ``worksheets``) give [].
     """
-    strict = F.from_json(content, DOCUMENT_SCHEMA, JSON_OPTIONS)["cells"]
+    strict = only_value(content, DOCUMENT_SCHEMA)["cells"]
     # A JSON null element parses to a null struct; it is not an object cell.
     fast = F.filter(F.transform(strict, lambda c, i: F.when(c.isNotNull(), _cell_struct(c, i))),
                     lambda c: c.isNotNull())
 
-    raw = F.from_json(content, RAW_CELLS_SCHEMA, JSON_OPTIONS)["cells"]
+    raw = only_value(content, RAW_CELLS_SCHEMA)["cells"]
     reparsed = F.transform(
         raw,
         lambda e, i: F.when(
@@ -114,18 +125,3 @@ def cell_lines(cell: Column) -> Column:
     value = cell_text_value(cell)
     return F.when(value.isNull(), F.array().cast("array<string>")).otherwise(variant_lines(value))
 
-
-def parsed_cells_with_lines(content: Column) -> Column:
-    """``array<struct<cell_pos, cell_type, lines>>`` for every object cell of a document."""
-    return F.transform(
-        parse_cells(content),
-        lambda c: F.struct(c["cell_pos"].alias("cell_pos"), c["cell_type"].alias("cell_type"),
-                           cell_lines(c).alias("lines")),
-    )
-
-
-def code_cell_lines(content: Column) -> Column:
-    """``array<array<string>>``: the lines of each code cell, in cell order."""
-    cells = parse_cells(content)
-    code = F.filter(cells, lambda c: c["cell_type"] == F.lit("code"))
-    return F.transform(code, cell_lines)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nblens.operators.components import connected_components
 from nblens.sources.store import shared_root
 
 CHECKPOINT_EVERY = 8
@@ -127,45 +128,22 @@ def pagerank(libraries: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
         cached = ranks = new
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank is not within {rel_tol} of its fixed point after {max_iter} steps")
     return ranks.select("library", "score")
 
 
-def connected_owner_clusters(owner_content: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_owner_clusters(owner_content: DataFrame) -> DataFrame:
     """Owners linked through shared contents, grouped into connected components.
 
-    ``owner_content`` holds ``owner_login, content_key`` ties.  Only contents tied
-    to two or more owners create links.  Labels (the smallest login reachable)
-    spread by alternating minimum aggregations over contents and owners, so no
-    owner pairs are ever listed.  Returns ``owner_login, cluster, cluster_size``
-    for owners with at least one link.
+    ``owner_content`` holds ``owner_login, content_key`` ties.  Owners and contents are the nodes
+    of one graph, so no owner pairs are ever listed.  Returns ``owner_login, cluster,
+    cluster_size`` for owners with at least one link; a cluster goes by its smallest login.
     """
-    _ensure_checkpoint_dir(owner_content)
-    ties = owner_content.select("owner_login", "content_key").distinct()
-    shared = (ties.groupBy("content_key").agg(F.count(F.lit(1)).alias("owners"))
-              .where(F.col("owners") >= 2).select("content_key"))
-    edges = materialize(ties.join(shared, "content_key", "left_semi"))
-    labels = materialize(edges.select("owner_login").distinct().withColumn("label", F.col("owner_login")))
-    for _ in range(max_iter):
-        content_label = (edges.join(labels, "owner_login")
-                         .groupBy("content_key").agg(F.min("label").alias("label")))
-        proposed = (edges.join(content_label, "content_key")
-                    .groupBy("owner_login").agg(F.min("label").alias("proposed")))
-        spread = (labels.join(proposed, "owner_login", "left")
-                  .select("owner_login", "label",
-                          F.least("label", F.coalesce("proposed", "label")).alias("spread")))
-        # Pointer jumping: an owner also takes the label of the owner its label names,
-        # which halves long chains each step instead of moving one hop.
-        jump = spread.select(F.col("owner_login").alias("via"), F.col("spread").alias("jumped"))
-        new = (spread.join(jump, spread["spread"] == jump["via"], "left")
-               .select("owner_login", F.least("spread", F.coalesce("jumped", "spread")).alias("next"),
-                       "label"))
-        # The step reads the labels twice (and the jump joins them with themselves), so
-        # the logical plan would double every step; a checkpoint per step keeps it flat.
-        new = materialize(new.select("owner_login", F.col("next").alias("label"),
-                                     (F.col("next") < F.col("label")).alias("changed")))
-        changed = new.agg(F.count_if(F.col("changed"))).first()[0]
-        labels = new.select("owner_login", "label")
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("owner_login", F.col("label").alias("cluster"), "cluster_size")
+    ties = owner_content.select(F.concat(F.lit("o"), "owner_login").alias("src"),
+                                F.concat(F.lit("c"), "content_key").alias("dst"))
+    owners = (connected_components(ties).where(F.startswith("node", F.lit("o")))
+              .select(F.substr("node", F.lit(2)).alias("owner_login"), "root"))
+    clusters = (owners.groupBy("root").agg(F.min("owner_login").alias("cluster"), F.count(F.lit(1)).alias("cluster_size"))
+                .where(F.col("cluster_size") >= 2))
+    return owners.join(clusters, "root").select("owner_login", "cluster", "cluster_size")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 import io
+import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -41,7 +42,8 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 zf = zipfile.ZipFile(io.BytesIO(data))
                 _verify(zf)
-            except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError) as err:
+            except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError,
+                    RuntimeError) as err:
                 yield pd.DataFrame([(archive, None, None, None, f"{type(err).__name__}: {err}")],
                                    columns=["archive", "member", "size", "content", "error"])
                 continue
