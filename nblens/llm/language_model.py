@@ -63,16 +63,29 @@ class Model(NamedTuple):
     def predict(self, before: np.ndarray) -> np.ndarray:
         return self.context[before[0]] * self.position[0] + self.context[before[1]] * self.position[1]
 
+    def tables(self) -> Tables:
+        target = self.target.T.astype(np.float64)
+        last, before_last = ((self.context * self.position[k]) @ target for k in (0, 1))
+        last += self.bias
+        high, high_before = last.max(axis=1, keepdims=True), before_last.max(axis=1, keepdims=True)
+        total = np.exp(last - high) @ np.exp(before_last - high_before).T
+        return Tables(last, before_last, np.log(total) + high + high_before.T)
+
+
+class Tables(NamedTuple):
+    """A trained model's scores of all classes after each context class, by position, and the
+    logarithm of what they add up to after every pair of context classes.
+
+    A score is a sum over the two positions, so one matrix product gives the totals of all pairs.
+    """
+
+    last: np.ndarray
+    before_last: np.ndarray
+    log_total: np.ndarray
+
     def log_probabilities(self, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Natural logarithms, normalised over all classes."""
-        found = np.empty(len(classes))
-        for at in range(0, len(classes), BATCH):
-            own = slice(at, at + BATCH)
-            scores = self.predict(before[:, own]) @ self.target.T + self.bias
-            scores -= scores.max(axis=1, keepdims=True)
-            right = scores[np.arange(len(scores)), classes[own]]
-            found[own] = right - np.log(np.exp(scores).sum(axis=1))
-        return found
+        return self.last[before[0], classes] + self.before_last[before[1], classes] - self.log_total[before[0], before[1]]
 
 
 def _sum_rows(index: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
@@ -225,10 +238,10 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         cuts = np.cumsum([x.size for x in model])[:-1]
         model = Model(*(v.reshape(x.shape).astype(np.float32)
                         for v, x in zip(np.split(averages, cuts), model, strict=True)))
-    trained = spark.sparkContext.broadcast(model)
+    trained = spark.sparkContext.broadcast(model.tables())
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, model = shared.value[0], trained.value
+        frequent, tables = shared.value[0], trained.value
         for batch in batches:
             raw, bounds = text_bytes(batch["text"])
             found = []
@@ -240,7 +253,7 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
                 logs = np.log10(frequent.counts[at[known]] + 1.0) if known.any() else np.zeros(0)
                 in_class = classes[:-1][known] > END
                 found.append((doc_id, out, len(classes), int(known.sum()), float(logs.sum()), float(
-                    model.log_probabilities(before, classes).sum() / np.log(10) - log_class_size[classes].sum()
+                    tables.log_probabilities(before, classes).sum() / np.log(10) - log_class_size[classes].sum()
                     + logs[in_class].sum()), values[~known]))
             yield pa.record_batch([pa.array(x) if i < 6 else pa.array(x, pa.list_(pa.int64()))
                                    for i, x in enumerate(zip(*found, strict=True))], names=names)
