@@ -61,7 +61,7 @@ class Model(NamedTuple):
                    np.zeros((CLASSES, DIMS), np.float32), np.log(share).astype(np.float32))
 
     def predict(self, before: np.ndarray) -> np.ndarray:
-        return self.context[before[0]] * self.position[0] + self.context[before[1]] * self.position[1]
+        return (self.context * self.position[0])[before[0]] + (self.context * self.position[1])[before[1]]
 
     def tables(self) -> Tables:
         target = self.target.T.astype(np.float64)
@@ -89,7 +89,7 @@ class Tables(NamedTuple):
 
 
 def _sum_rows(index: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    order = np.argsort(index, kind="stable")
+    order = np.argsort(index.astype(np.int16), kind="stable")  # short numbers sort in linear time
     index = index[order]
     first = np.flatnonzero(np.append(True, index[1:] != index[:-1]))
     out = np.zeros((n, rows.shape[1]), dtype=np.float32)
@@ -123,8 +123,9 @@ class Trainer:
         rows = np.concatenate([up[:, None] * q, -(down.T @ q)])
         bias = np.concatenate([up, -down.sum(axis=0)])
         both = _sum_rows(np.concatenate([classes, noise]), np.column_stack([rows, bias]), CLASSES)
-        context = sum(_sum_rows(before[k], dq * m.position[k], CLASSES + 1) for k in (0, 1))
-        position = np.stack([(dq * m.context[before[k]]).sum(axis=0) for k in (0, 1)])
+        slopes = [_sum_rows(before[k], dq, CLASSES + 1) for k in (0, 1)]
+        context = slopes[0] * m.position[0] + slopes[1] * m.position[1]
+        position = np.stack([(x * m.context).sum(axis=0) for x in slopes])
         for value, square, slope in zip(m, self.squares, (context, position, both[:, :-1], both[:, -1]), strict=True):
             slope = slope / len(classes)
             square += slope * slope
@@ -138,23 +139,33 @@ def contexts(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([line[at - 1], line[at - 2]]), line[at]
 
 
+def _look_up(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value would stand in an ascending table, and whether it does."""
+    if not len(table):
+        return np.zeros(len(values), dtype=np.int64), np.zeros(len(values), dtype=bool)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return at, table[at] == values
+
+
 class Frequent(NamedTuple):
-    """Values of the most frequent words in ascending order, their counts, and their classes or -1."""
+    """Values of the most frequent words in ascending order, their counts, and whether each is a
+    class of its own; then the values of these few, in ascending order, and their classes."""
 
     values: np.ndarray
     counts: np.ndarray
+    is_class: np.ndarray
+    class_values: np.ndarray
     classes: np.ndarray
 
-    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.values):
-            return np.zeros(len(values), dtype=np.int64), np.zeros(len(values), dtype=bool)
-        at = np.minimum(np.searchsorted(self.values, values), len(self.values) - 1)
-        return at, self.values[at] == values
+    @classmethod
+    def of(cls, words: np.ndarray, counts: np.ndarray) -> Frequent:
+        """``words`` by falling count: the first ones become classes."""
+        order, own = np.argsort(words), np.argsort(words[:OWN_CLASS])
+        return cls(words[order], counts[order], order < OWN_CLASS, words[own], own)
 
     def classes_of(self, values: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        at, known = self.find(values)
-        own = self.classes[at] if len(self.values) else np.full(len(values), -1)
-        return np.where(known & (own >= 0), own, endings)
+        at, found = _look_up(self.class_values, values)
+        return np.where(found, self.classes[at], endings) if len(self.classes) else endings
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,9 +203,7 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
 
     top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toArrow()
     word, n = top["word"].to_numpy(), top["n"].to_numpy()
-    classes = np.where(np.arange(len(word)) < OWN_CLASS, np.arange(len(word)), -1)
-    order = np.argsort(word)
-    frequent = Frequent(word[order], n[order], classes[order])
+    frequent = Frequent.of(word, n)
     by_ending = {r["ending"]: (r["n"], r["v"]) for r in counts.groupBy("ending").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()}
     total = np.zeros(CLASSES)
@@ -249,12 +258,13 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
                                          bounds[1:], strict=True):
                 values, endings = words_and_endings(raw[a:b])
                 before, classes = contexts([frequent.classes_of(values, endings)])
-                at, known = frequent.find(values)
-                logs = np.log10(frequent.counts[at[known]] + 1.0) if known.any() else np.zeros(0)
-                in_class = classes[:-1][known] > END
+                values = np.sort(values)  # counts only add up, and ascending words are found faster
+                at, known = _look_up(frequent.values, values)
+                at = at[known]
+                logs = np.log10(frequent.counts[at] + 1.0)
                 found.append((doc_id, out, len(classes), int(known.sum()), float(logs.sum()), float(
                     tables.log_probabilities(before, classes).sum() / np.log(10) - log_class_size[classes].sum()
-                    + logs[in_class].sum()), values[~known]))
+                    + logs[~frequent.is_class[at]].sum()), values[~known]))
             yield pa.record_batch([pa.array(x) if i < 6 else pa.array(x, pa.list_(pa.int64()))
                                    for i, x in enumerate(zip(*found, strict=True))], names=names)
 
