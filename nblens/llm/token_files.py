@@ -174,7 +174,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     size = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda total, n: total + n)
     parts = blocks.groupBy("part").agg(F.sum(size).alias("size"))
     first = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    blocks = blocks.join(parts.select("part", first.alias("first")), "part")
+    # One row per task that wrote, so it fits every reader.
+    blocks = blocks.join(F.broadcast(parts.select("part", first.alias("first"))), "part")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
