@@ -63,9 +63,9 @@ def code_of(content: F.Column) -> F.Column:
     return F.transform(code, cell_lines)
 
 
-def notebook_code(files: DataFrame) -> DataFrame:
+def notebook_code(files: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """``nb_id, code``: the lines of each code cell as ``array<array<string>>``; [] without cells."""
-    return files.select("nb_id", code_of(F.col("content")).alias("code"))
+    return files.select("nb_id", *extra, code_of(F.col("content")).alias("code"))
 
 
 def notebook_features(files: DataFrame, rules: str = "default", libraries: bool = True,
@@ -88,9 +88,12 @@ def notebook_features(files: DataFrame, rules: str = "default", libraries: bool
     return computed_once(base, ["nb_id", *extra], cols)
 
 
-def notebook_libraries(files: DataFrame) -> DataFrame:
-    """``nb_id, libraries``: sorted distinct root packages imported by each file's code cells."""
-    return computed_once(notebook_code(files), ["nb_id"],
+def notebook_libraries(files: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """``nb_id, libraries``: sorted distinct root packages imported by each file's code cells.
+
+    ``extra`` passes further columns of ``files`` through.
+    """
+    return computed_once(notebook_code(files, extra), ["nb_id", *extra],
                          [imp.notebook_libraries_from_lines(F.col("code")).alias("libraries")])
 
 

@@ -60,12 +60,15 @@ class Corpus:
 
     # Files -------------------------------------------------------------------
     def notebook_files(self, with_time: bool = False, with_path: bool = False) -> DataFrame:
-        """``nb_id, content`` (and ``modified_at``, ``path``) for files named ``nb_<id>.ipynb``."""
+        """``nb_id, content`` for files named ``nb_<id>.ipynb``.
+
+        On request also ``modified_at``, or ``path`` and ``data_file``, the Parquet file of the row.
+        """
         cols = [notebook_id(F.col("path")).alias("nb_id"), F.col("content")]
         if with_time:
             cols.append(F.col("modified_at"))
         if with_path:
-            cols.append(F.col("path"))
+            cols += [F.col("path"), F.col("_metadata.file_path").alias("data_file")]
         files = self.table("notebook_files").select(*cols).where(F.col("nb_id").isNotNull())
         return spread_coarse_scan(files)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 import truth
-from nblens.jobs import ingest, serving
+from nblens.jobs import ingest, serving, streams
 from nblens.jobs import scores as scj
 from nblens.operators.scores import SCORE_COLUMNS
 from nblens.plans import incremental, upsert
@@ -140,6 +140,37 @@ def test_incremental_runs_survive_a_stop(spark, sf001, scratch):
     assert got == truth.trends(truth.corpus(sf001))
 
 
+def test_incremental_runs_read_new_data_files_and_count_late_index_lines(spark, sf001, scratch):
+    corpus = Corpus(spark, sf001)
+    root = os.path.join(scratch, f"grow-{uuid.uuid4().hex}")
+    table, grown = corpus.table("notebook_files"), Corpus(spark, root)
+    store = TableStore(spark, f"{root}/store")
+    early = F.crc32("path") % 2 == 0
+    index = corpus.notebook_index()
+    table.where(early).write.parquet(f"{root}/notebook_files.parquet")
+    incremental.run_once(store, grown.notebook_files(with_path=True), index.where(F.col("nb_id") % 3 != 0),
+                         corpus.repo_metadata())
+    old = set(grown.table("notebook_files").inputFiles())
+    table.where(~early).write.mode("append").parquet(f"{root}/notebook_files.parquet")
+    files = grown.notebook_files(with_path=True)
+    seen = table.where(early).select("path")
+    new = incremental.not_seen(files, seen)
+    assert {r[0] for r in new.select("data_file").distinct().collect()}.isdisjoint(old)
+    assert new.count() == files.count() - seen.count()
+    final = incremental.run_once(store, files, index, corpus.repo_metadata())
+    assert {(r[0], r[1]): r[2] for r in final.collect()} == truth.trends(truth.corpus(sf001))
+
+
+def test_streaming_jobs_read_the_table_and_resume(spark, sf001, scratch):
+    want = truth.trends(truth.corpus(sf001))
+    folder = os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
+    for _ in range(2):  # the second run finds nothing new
+        got = streams.library_counts_stream(spark, sf001, folder)
+        assert {(r[0], r[1]): r[2] for r in got.collect()} == want
+    files = Corpus(spark, sf001).table("notebook_files").count()
+    assert streams.upload_volume_stream(spark, sf001).agg(F.sum("file_count")).first()[0] == files
+
+
 def test_upsert_is_idempotent(spark, sf001, scratch):
     corpus = Corpus(spark, sf001)
     store = TableStore(spark, os.path.join(scratch, f"ups-{uuid.uuid4().hex}"))
