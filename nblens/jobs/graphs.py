@@ -10,12 +10,14 @@ from nblens.operators import graphs as gr
 from nblens.operators import notebooks as nb
 from nblens.operators import sketches as sk
 from nblens.operators.scores import owned_index
+from nblens.sources.store import stored
 from nblens.sources.tables import Corpus
 
 
 def library_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two libraries are imported by the same notebook file, with their Jaccard index."""
-    return gr.cooccurrence(nb.notebook_libraries(Corpus(spark, data_dir).notebook_files()))
+    libraries = nb.notebook_libraries(Corpus(spark, data_dir).notebook_files())
+    return gr.cooccurrence(stored(libraries.select("libraries"), "library-sets"))
 
 
 def library_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,20 +39,21 @@ def materialize(df: DataFrame) -> DataFrame:
 def library_pair_counts(libraries: DataFrame) -> DataFrame:
     """``lib_a, lib_b, notebook_count`` for libraries imported by the same notebook file.
 
-    Pairs are built inside each file's row from its sorted library array, so
-    ``lib_a < lib_b`` holds and no self-join on notebooks is needed; the only
-    shuffle is the final count per pair.
+    Each file's sorted library array is unfolded twice, so ``lib_a < lib_b`` holds, no self-join
+    on notebooks is needed and a file's pairs never stand in one row.  The only shuffle is the
+    final count per pair.
     """
     libs = F.col("libraries")
-    pairs = F.flatten(F.transform(
-        libs, lambda a, i: F.transform(F.slice(libs, i + 2, F.greatest(F.size(libs) - i - 1, F.lit(0))),
-                                       lambda b: F.struct(a.alias("lib_a"), b.alias("lib_b")))))
-    return (libraries.where(F.size(libs) >= 2).select(F.explode(pairs).alias("p"))
-            .groupBy("p.lib_a", "p.lib_b").agg(F.count(F.lit(1)).alias("notebook_count")))
+    firsts = libraries.where(F.size(libs) >= 2).select("libraries", F.posexplode(libs).alias("at", "lib_a"))
+    pairs = firsts.select("lib_a", F.explode(F.slice(libs, F.col("at") + 2, F.size(libs))).alias("lib_b"))
+    return pairs.groupBy("lib_a", "lib_b").agg(F.count(F.lit(1)).alias("notebook_count"))
 
 
 def cooccurrence(libraries: DataFrame) -> DataFrame:
-    """Pair counts with the number of files using either library and their Jaccard index."""
+    """Pair counts with the number of files using either library and their Jaccard index.
+
+    ``libraries`` is read twice, so it should be stored.
+    """
     singles = (libraries.select(F.explode("libraries").alias("library"))
                .groupBy("library").agg(F.count(F.lit(1)).alias("n")))
     pairs = library_pair_counts(libraries)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
+from nblens.sources.store import stored
+
 # Functions here run in Python workers; ship them by value so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -53,9 +55,8 @@ def heavy_hitters(items: DataFrame, share: float = 0.01, k: int = 1000) -> DataF
     counters whatever the input size; the merge sees ``k`` rows per partition.
     """
     summaries = items.select(F.col(items.columns[0]).alias("item")).mapInPandas(_misra_gries(k), SUMMARY_SCHEMA)
-    merged = (summaries.groupBy("item").agg(F.sum("counter").alias("counter"),
-                                            F.sum("decrement").alias("decrement"), F.sum("seen").alias("seen"))
-              .cache())
+    merged = stored(summaries.groupBy("item").agg(
+        F.sum("counter").alias("counter"), F.sum("decrement").alias("decrement"), F.sum("seen").alias("seen")), "heavy-hitters")
     # Two scalars: the total decrement E and the number of items N.
     totals = merged.where(F.col("item").isNull()).select("decrement", "seen").first()
     total_decrement, n = (int(totals[0] or 0), int(totals[1] or 0)) if totals else (0, 0)

@@ -82,13 +82,11 @@ def _previous_month(month: F.Column) -> F.Column:
 
 def month_growth(counts: DataFrame) -> DataFrame:
     """Change against the calendar month just before (0 when that month has no row)."""
-    prev = counts.select("library", F.col("month").alias("prev_month"),
-                         F.col("notebook_count").alias("previous_count"))
-    cur = counts.withColumn("prev_month", _previous_month(F.col("month")))
-    joined = cur.join(prev, ["library", "prev_month"], "left")
-    previous = F.coalesce(F.col("previous_count"), F.lit(0)).cast("long")
-    return joined.select(*TREND_COLUMNS, previous.alias("previous_count"),
-                         (F.col("notebook_count") - previous).alias("change"))
+    w = Window.partitionBy("library").orderBy("month")
+    rows = counts.withColumns({"last_month": F.lag("month").over(w), "last_count": F.lag("notebook_count").over(w)})
+    previous = F.when(F.col("last_month") == _previous_month(F.col("month")), F.col("last_count")).otherwise(0).cast("long")
+    return rows.select(*TREND_COLUMNS, previous.alias("previous_count"),
+                       (F.col("notebook_count") - previous).alias("change"))
 
 
 def rank_by_month(counts: DataFrame) -> DataFrame:

@@ -42,14 +42,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/nblens/steps/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 # Version of the stored-table layout and of the rules that fill incremental
 # state; a new version starts from empty state instead of merging into tables
 # written under other rules.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def corpus_store_root(spark: SparkSession, data_dir: str, purpose: str = "tables") -> str:
