@@ -114,6 +114,13 @@ def test_refresh_is_repeatable(spark, sf001):
     assert first["notebook_scores"] == sum(truth.scores(c).values())
 
 
+def test_owners_rank_the_same_from_stored_tables(spark, sf001):
+    serving.corpus_refresh(spark, sf001)
+    ranking = serving.stored_owner_ranking(spark, sf001)
+    assert ranking.collect() == scj.top_owners_by_lines(spark, sf001).collect()
+    assert "notebook_files" not in "".join(ranking.inputFiles())
+
+
 def test_incremental_runs_survive_a_stop(spark, sf001, scratch):
     corpus = Corpus(spark, sf001)
     files = corpus.notebook_files(with_time=True, with_path=True)
