@@ -14,17 +14,14 @@ from nblens.sources.tables import Corpus
 
 # SQL statement of index_file_coverage over the raw tables (used by tests).
 INDEX_FILE_COVERAGE_SQL = """
-WITH pairs AS (SELECT DISTINCT nb_id, repo_id FROM notebook_index),
-files AS (SELECT DISTINCT CAST(regexp_extract(path, '(?:^|/)nb_([0-9]+)\\.ipynb$', 1) AS BIGINT) AS nb_id
-          FROM notebook_files WHERE regexp_matches(path, '(?:^|/)nb_([0-9]+)\\.ipynb$')),
-repos AS (SELECT DISTINCT CAST(regexp_extract(path, '(?:^|/)repo_([0-9]+)\\.json$', 1) AS BIGINT) AS repo_id
-          FROM repo_metadata WHERE regexp_matches(path, '(?:^|/)repo_([0-9]+)\\.json$'))
-SELECT p.nb_id, p.repo_id,
-       'nb_' || CAST(p.nb_id AS VARCHAR) || '.ipynb' AS notebook_path,
-       f.nb_id IS NOT NULL AS has_notebook_file,
-       CASE WHEN p.repo_id IS NULL THEN NULL ELSE 'repo_' || CAST(p.repo_id AS VARCHAR) || '.json' END AS repo_path,
-       r.repo_id IS NOT NULL AS has_repo_file
-FROM pairs p LEFT JOIN files f ON p.nb_id = f.nb_id LEFT JOIN repos r ON p.repo_id = r.repo_id
+WITH pairs AS (
+    SELECT DISTINCT nb_id, repo_id, 'nb_' || CAST(nb_id AS VARCHAR) || '.ipynb' AS notebook_path,
+           'repo_' || CAST(repo_id AS VARCHAR) || '.json' AS repo_path
+    FROM notebook_index)
+SELECT nb_id, repo_id, notebook_path,
+       EXISTS (SELECT 1 FROM notebook_files f WHERE f.path = notebook_path) AS has_notebook_file, repo_path,
+       EXISTS (SELECT 1 FROM repo_metadata r WHERE r.path = repo_path) AS has_repo_file
+FROM pairs
 """
 
 
@@ -120,5 +117,4 @@ def clean_notebook_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each indexed (notebook, repository) pair, its object paths and whether each file exists."""
     corpus = Corpus(spark, data_dir)
-    return q.file_coverage(corpus.notebook_index(), corpus.notebook_file_names().where(F.col("nb_id").isNotNull()),
-                           corpus.repo_metadata().select("repo_id"))
+    return q.file_coverage(corpus.notebook_index(), corpus.table("notebook_files"), corpus.table("repo_metadata"))

@@ -67,14 +67,12 @@ def quarantine_reason(content: F.Column) -> F.Column:
         .otherwise(kind)
 
 
-def file_coverage(index: DataFrame, file_ids: DataFrame, metadata_ids: DataFrame) -> DataFrame:
-    """Object paths of each indexed pair and whether the files exist."""
-    pairs = index.select("nb_id", "repo_id").distinct()
-    files = file_ids.select("nb_id").distinct().withColumn("has_notebook_file", F.lit(True))
-    repos = metadata_ids.select("repo_id").distinct().withColumn("has_repo_file", F.lit(True))
-    joined = pairs.join(files, "nb_id", "left").join(repos, "repo_id", "left")
-    return joined.select(
-        "nb_id", "repo_id", notebook_path(F.col("nb_id")).alias("notebook_path"),
-        F.coalesce("has_notebook_file", F.lit(False)).alias("has_notebook_file"),
-        F.when(F.col("repo_id").isNotNull(), repo_path(F.col("repo_id"))).alias("repo_path"),
-        F.coalesce("has_repo_file", F.lit(False)).alias("has_repo_file"))
+def file_coverage(index: DataFrame, notebook_paths: DataFrame, metadata_paths: DataFrame) -> DataFrame:
+    """Object paths of each indexed pair and whether files with just these paths exist."""
+    pairs = index.select("nb_id", "repo_id").distinct().select(
+        "nb_id", "repo_id", notebook_path(F.col("nb_id")).alias("notebook_path"), repo_path(F.col("repo_id")).alias("repo_path"))
+    files = notebook_paths.select(F.col("path").alias("notebook_path"), F.lit(True).alias("has_notebook_file")).distinct()
+    repos = metadata_paths.select(F.col("path").alias("repo_path"), F.lit(True).alias("has_repo_file")).distinct()
+    return pairs.join(files, "notebook_path", "left").join(repos, "repo_path", "left").select(
+        "nb_id", "repo_id", "notebook_path", F.coalesce("has_notebook_file", F.lit(False)).alias("has_notebook_file"),
+        "repo_path", F.coalesce("has_repo_file", F.lit(False)).alias("has_repo_file"))

@@ -194,6 +194,15 @@ def test_index_file_coverage_matches_sql(spark, corpus_dir):
     assert got == want
 
 
+def test_file_coverage_takes_exact_paths_only(spark):
+    from nblens.operators.quality import file_coverage
+    index = spark.createDataFrame([(7, 1), (8, None)], "nb_id long, repo_id long")
+    notebooks = spark.createDataFrame([("nb_007.ipynb",), ("dir/nb_7.ipynb",), ("nb_8.ipynb",)], "path string")
+    repos = spark.createDataFrame([("repo_1.json",), ("repo_1.json",)], "path string")
+    got = {r["nb_id"]: tuple(r)[2:] for r in file_coverage(index, notebooks, repos).collect()}
+    assert got == {7: ("nb_7.ipynb", False, "repo_1.json", True), 8: ("nb_8.ipynb", True, None, False)}
+
+
 def test_more_trend_reports(spark, corpus_dir, c, counts):
     by_lib = defaultdict(dict)
     for (lib, m), n in counts.items():
