@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, with a navigable small-world graph per shard.
 
 Distinct vectors are spread over shards.  In each, a hierarchy of graphs is built, every layer
-over a sixteenth of the nodes below it, and stored as flat arrays of neighbours.  Every shard is
-searched for all queries, block by block, and the shards' results are merged.  Building and
-searching both follow many nodes or queries through the graph at once.
+over a sixteenth of the nodes below it (near the top, a quarter), and stored as flat arrays of
+neighbours.  Every shard is searched for all queries, block by block, and the shards' results are
+merged.  Building and searching both follow many nodes or queries through the graph at once.
 
 A further coordinate gives all vectors the same length, which makes the largest inner product
 the smallest angle and so keeps long vectors from hiding the rest of the graph.
@@ -26,6 +26,7 @@ LINKS = 24
 BEAM = 64
 BLOCK = 512
 LAYER_SHARE = 16
+FIRST_BLOCK_SHARE = 4
 
 
 class Graph(NamedTuple):
@@ -113,8 +114,10 @@ def build(vectors: np.ndarray, seed: int = 7) -> Graph:
     n = len(vectors)
     shuffled = np.random.default_rng(seed).permutation(n)
     sizes = [n]
-    while sizes[-1] > BLOCK:
-        sizes.append(max(sizes[-1] // LAYER_SHARE, 1))
+    # All nodes of the top layer see each other.  Below it, a cluster of more than BEAM nodes in the
+    # first block has no links to others, so enough of that block is in the layer above to lead there.
+    while sizes[-1] > BEAM:
+        sizes.append(max(sizes[-1] // LAYER_SHARE, min(sizes[-1], BLOCK) // FIRST_BLOCK_SHARE))
     layers: list[tuple[np.ndarray, np.ndarray]] = []
     for size in reversed(sizes):
         nodes, links, at = shuffled[:size], np.full((n, 2 * LINKS), -1, dtype=np.int64), 0

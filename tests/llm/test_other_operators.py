@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from nblens.llm import dialogues, languages, neighbours
@@ -65,3 +66,17 @@ def test_nearest_vectors(spark):
         assert len(near) == 20 and all(abs(s - scores[v]) < 1e-9 for v, s in near)
     assert hits >= 0.9 * 20 * len(by_query)
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("n, clusters, draws", [(5000, 3, 1), (400, 3, 5), (462, 7, 40)])
+def test_separate_clusters_are_all_reached(n, clusters, draws):
+    for seed in range(draws):
+        draw = np.random.default_rng(seed)
+        centres = np.linalg.qr(draw.normal(size=(16, 16)))[0][:clusters]
+        vectors = centres[draw.permutation(n) % clusters] + draw.normal(0, 0.01, (n, 16))
+        vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+        queries = vectors[::20]
+        found = neighbours.search(vectors, neighbours.build(vectors), queries, 128)[:, :20]
+        right = np.argsort(-(queries @ vectors.T), axis=1)[:, :20]
+        hits = [len(set(a) & set(b)) for a, b in zip(found.tolist(), right.tolist(), strict=True)]
+        assert min(hits) >= 10 and np.mean(hits) >= 19
