@@ -2,12 +2,16 @@
 
 The model predicts the class of the next word from the two words before it: the most frequent
 words are classes of their own, the end of a text is one, and all other words go by their last
-two bytes.  Within a class a word has its smoothed share of the class's training words, so the
-probabilities of all words, unseen ones included, add up to one.
-
-Vectors are trained by noise-contrastive estimation, each Spark task on all training texts of its
-partition, and averaged by their number of words.  They start out as the unigram model.  Scores
-are normalised exactly, by matrix products over all classes.
+two bytes.  Within such a class the word is predicted from the two words themselves, by a binary
+tree whose leaves are the class's frequent words and one for all its others.  The number of words
+with vectors and leaves grows with the training texts, the work per word only with the tree's
+depth.  The other words share their leaf by smoothed frequency, so the probabilities of all words,
+unseen ones included, add up to one.
+
+Class vectors are trained by noise-contrastive estimation, the tree's by logistic regression at its
+nodes, each Spark task on all training texts of its partition, and averaged by their number of
+words.  They start out as the unigram model.  Scores are normalised exactly: over classes by matrix
+products, and in the tree because the two branches of a node add up to one.
 """
 
 from __future__ import annotations
@@ -35,6 +39,10 @@ RATE = 0.1
 SLICE_WORDS = 500_000
 # Counts of so many frequent words go to every task; those of the others are joined.
 SHARED_WORDS = 1 << 19
+# So many words, times the square root of the training words, have vectors of their own.
+VOCABULARY_GROWTH = 4
+WORD_RATE = 0.3
+BLOCK_ROWS = 128
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -132,8 +140,122 @@ class Trainer:
             value += RATE * slope / np.sqrt(square)
 
 
+class Tree(NamedTuple):
+    """Binary trees of the words in each class, one after the other.
+
+    A unit is a class, the start of a text, or a word with its own vector.  As a leaf, a class
+    stands for all its words without one.
+    """
+
+    class_of: np.ndarray
+    leaf: np.ndarray
+    depth: np.ndarray
+    first_node: np.ndarray
+    bias: np.ndarray
+
+    @classmethod
+    def of(cls, word_classes: np.ndarray, counts: np.ndarray, others: np.ndarray) -> Tree:
+        """For words by falling count, and by class the count of its ``others``; nodes start at the words' shares."""
+        class_of = np.concatenate([np.arange(CLASSES + 1), word_classes])
+        weight = np.concatenate([others, [1.0], counts])
+        order = np.argsort(class_of, kind="stable")
+        size = np.bincount(class_of, minlength=CLASSES + 1)
+        first = np.cumsum(size) - size
+        leaf = np.empty(len(order), dtype=np.int64)
+        leaf[order] = np.arange(len(order)) - np.repeat(first, size)
+        depth = np.ceil(np.log2(size)).astype(np.int64)
+        nodes = (1 << depth) - 1
+        bias = [np.zeros(0)]
+        for c in np.flatnonzero(depth):
+            sums = np.full(1 << depth[c], 1e-9)
+            sums[:size[c]] = weight[order[first[c]:first[c] + size[c]]]
+            levels = []
+            while len(sums) > 1:
+                left, right = sums[::2], sums[1::2]
+                levels.append(np.log(left / right))
+                sums = left + right
+            bias += levels[::-1]
+        return cls(class_of, leaf, depth[class_of], (np.cumsum(nodes) - nodes)[class_of],
+                   np.concatenate(bias).astype(np.float32))
+
+    def paths(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes from the root to each unit's leaf: index into ``units``, node, and whether it goes left."""
+        depth = self.depth[units]
+        at = np.repeat(np.arange(len(units)), depth)
+        level = np.arange(len(at)) - np.repeat(np.cumsum(depth) - depth, depth)
+        below, leaf = depth[at] - level, self.leaf[units][at]
+        return at, self.first_node[units][at] + (1 << level) - 1 + (leaf >> below), (leaf >> below - 1) & 1 == 0
+
+
+class WordModel(NamedTuple):
+    """Vectors of the units one and two places back, one below the other, and of nodes, whose last column is a bias."""
+
+    context: np.ndarray
+    node: np.ndarray
+
+    @classmethod
+    def unigram(cls, tree: Tree) -> WordModel:
+        draw = np.random.default_rng(3)
+        context = draw.normal(0, 0.1, (2 * len(tree.leaf), DIMS + 1)).astype(np.float32)
+        context[:, -1] = 0.5  # with both places, the bias counts once
+        node = np.zeros((len(tree.bias), DIMS + 1), dtype=np.float32)
+        node[:, -1] = tree.bias
+        return cls(context, node)
+
+    def predict(self, before: np.ndarray) -> np.ndarray:
+        return self.context[before[0]] + self.context[before[1] + len(self.context) // 2]
+
+    def log_probability(self, tree: Tree, before: np.ndarray, units: np.ndarray) -> float:
+        """Natural logarithm of all ``units``, each given its class."""
+        total = 0.0
+        inner = np.flatnonzero(tree.depth[units])
+        for a in range(0, len(inner), BATCH):
+            own = inner[a:a + BATCH]
+            at, node, left = tree.paths(units[own])
+            z = np.einsum("nd,nd->n", self.predict(before[:, own])[at], self.node[node])
+            total -= float(np.logaddexp(0, np.where(left, -z, z)).sum(dtype=np.float64))
+        return total
+
+
+class WordTrainer:
+    """Logistic regression at the nodes, with steps scaled by past gradients; only rows in use are touched."""
+
+    def __init__(self, model: WordModel, tree: Tree):
+        self.model, self.tree = WordModel(*(x.copy() for x in model)), tree
+        self.squares = [np.ones_like(x) for x in model]
+        self.uses = [np.zeros(len(x), dtype=np.float32) for x in model]
+        self.draw = np.random.default_rng(4)
+
+    def learn(self, before: np.ndarray, units: np.ndarray) -> None:
+        order = self.draw.permutation(np.flatnonzero(self.tree.depth[units]))
+        for a in range(0, len(order), BATCH):
+            own = order[a:a + BATCH]
+            self._step(before[:, own], units[own])
+
+    def _step(self, before: np.ndarray, units: np.ndarray) -> None:
+        q = self.model.predict(before)
+        at, node, left = self.tree.paths(units)
+        vectors, asked = self.model.node[node], q[at]
+        z = np.einsum("nd,nd->n", asked, vectors)
+        miss = (left - 1 / (1 + np.exp(np.clip(-z, -30, 30)))).astype(np.float32)[:, None]
+        slope = np.add.reduceat(miss * vectors, np.flatnonzero(np.append(True, at[1:] != at[:-1])), axis=0)
+        slope[:, -1] = 0
+        self._move(1, node, miss * asked)
+        self._move(0, np.concatenate([before[0], before[1] + len(self.model.context) // 2]), np.concatenate([slope, slope]))
+
+    def _move(self, part: int, index: np.ndarray, slopes: np.ndarray) -> None:
+        order = np.argsort(index, kind="stable")
+        index = index[order]
+        first = np.flatnonzero(np.append(True, index[1:] != index[:-1]))
+        rows, slope = index[first], np.add.reduceat(slopes[order], first, axis=0)
+        square = self.squares[part][rows] + slope * slope
+        self.squares[part][rows] = square
+        self.model[part][rows] += WORD_RATE * slope / np.sqrt(square)
+        self.uses[part][rows] += np.diff(np.append(first, len(index)))
+
+
 def contexts(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The classes of all tokens, each text with its end, and the two classes before each."""
+    """The units of all tokens, each text with its end, and the two units before each."""
     line = np.concatenate([np.concatenate(([START, START], x, [END])) for x in texts])
     at = np.flatnonzero(line != START)
     return np.stack([line[at - 1], line[at - 2]]), line[at]
@@ -148,24 +270,25 @@ def _look_up(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 class Frequent(NamedTuple):
-    """Values of the most frequent words in ascending order, their counts, and whether each is a
-    class of its own; then the values of these few, in ascending order, and their classes."""
+    """Values of the most frequent words in ascending order, their counts, and whether each has a
+    unit of its own; then the values of these, in ascending order, and their units."""
 
     values: np.ndarray
     counts: np.ndarray
-    is_class: np.ndarray
-    class_values: np.ndarray
-    classes: np.ndarray
+    is_unit: np.ndarray
+    unit_values: np.ndarray
+    units: np.ndarray
 
     @classmethod
-    def of(cls, words: np.ndarray, counts: np.ndarray) -> Frequent:
-        """``words`` by falling count: the first ones become classes."""
-        order, own = np.argsort(words), np.argsort(words[:OWN_CLASS])
-        return cls(words[order], counts[order], order < OWN_CLASS, words[own], own)
+    def of(cls, words: np.ndarray, counts: np.ndarray, n_units: int) -> Frequent:
+        """``words`` by falling count: the first ones become classes, the next ones leaves of their class."""
+        order, own = np.argsort(words), np.argsort(words[:n_units])
+        return cls(words[order], counts[order], order < n_units, words[own],
+                   np.where(own < OWN_CLASS, own, own - OWN_CLASS + CLASSES + 1))
 
-    def classes_of(self, values: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        at, found = _look_up(self.class_values, values)
-        return np.where(found, self.classes[at], endings) if len(self.classes) else endings
+    def units_of(self, values: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        at, found = _look_up(self.unit_values, values)
+        return np.where(found, self.units[at], endings) if len(self.units) else endings
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +326,6 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
 
     top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toArrow()
     word, n = top["word"].to_numpy(), top["n"].to_numpy()
-    frequent = Frequent.of(word, n)
     by_ending = {r["ending"]: (r["n"], r["v"]) for r in counts.groupBy("ending").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()}
     total = np.zeros(CLASSES)
@@ -211,60 +333,95 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     for ending, (words_, distinct) in by_ending.items():
         total[ending], kinds[ending] = words_, distinct
     tokens, vocabulary = total.sum() + texts, kinds.sum() + (texts > 0)
-    own = min(len(word), OWN_CLASS)
-    ending_of = top["ending"].to_numpy()[:own]
-    np.subtract.at(total, ending_of, n[:own])
+    own, units = min(len(word), OWN_CLASS), min(len(word), OWN_CLASS + int(VOCABULARY_GROWTH * total.sum() ** 0.5))
+    ending_of = top["ending"].to_numpy()[:units]
+    np.subtract.at(total, ending_of[:own], n[:own])
     np.subtract.at(kinds, ending_of, 1)
     total[:own], total[END] = n[:own], texts
     share = (total + 1) / (total + 1).sum()
-    # What a word's count is divided by: one unseen word counts once in every class of endings.
-    log_class_size = np.where(np.arange(CLASSES) > END, np.log10(total + kinds + 1), 0.0)
-    shared = spark.sparkContext.broadcast((frequent, share))
+    others = total.copy()
+    np.subtract.at(others, ending_of[own:], n[own:units])
+    # What the count of a word without a unit is divided by: one unseen word counts once in every class of endings.
+    others = np.where(np.arange(CLASSES) > END, others + kinds + 1, 1.0)
+    log_others = np.append(np.log10(others), np.zeros(1 + units - own))
+    frequent, tree = Frequent.of(word, n, units), Tree.of(ending_of[own:], n[own:units], others)
+    shared = spark.sparkContext.broadcast((frequent, share, tree))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, share = shared.value
-        trainer, parts, size, seen = Trainer(Model.unigram(share), share), [], 0, 0
+        frequent, share, tree = shared.value
+        start = WordModel.unigram(tree)
+        trainer, words, parts, size, seen = Trainer(Model.unigram(share), share), WordTrainer(start, tree), [], 0, 0
+
+        def learn() -> None:
+            before, now = contexts(parts)
+            trainer.learn(tree.class_of[before], tree.class_of[now])
+            words.learn(before, now)
+
         for batch in batches:
             raw, bounds = text_bytes(batch["text"])
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                parts.append(frequent.classes_of(*words_and_endings(raw[a:b])))
+                parts.append(frequent.units_of(*words_and_endings(raw[a:b])))
                 size += len(parts[-1]) + 1
                 if size >= SLICE_WORDS:
-                    trainer.learn(*contexts(parts))
+                    learn()
                     parts, size, seen = [], 0, seen + size
         if parts:
-            trainer.learn(*contexts(parts))
+            learn()
             seen += size
         if seen:
-            values = np.concatenate([x.ravel() for x in trainer.model]).astype(np.float64)
-            yield pa.record_batch([pa.array(np.arange(len(values))), pa.array(values * seen),
-                                   pa.array(np.full(len(values), seen))], names=["at", "value", "weight"])
-
-    averages = training.mapInArrow(train, "at long, value double, weight long").groupBy("at").agg(
-        (F.sum("value") / F.sum("weight")).alias("value")).toArrow().sort_by("at")["value"].to_numpy()
-    model = Model.unigram(share)
-    if len(averages):
-        cuts = np.cumsum([x.size for x in model])[:-1]
-        model = Model(*(v.reshape(x.shape).astype(np.float32)
-                        for v, x in zip(np.split(averages, cuts), model, strict=True)))
-    trained = spark.sparkContext.broadcast(model.tables())
+            flat = np.concatenate([x.ravel() for x in trainer.model])[:, None]
+            moved = [(flat, np.full(len(flat), seen, dtype=np.float32))]
+            moved += [(new - old, uses) for new, old, uses in zip(words.model, start, words.uses, strict=True)]
+            for part, (values, uses) in enumerate(moved):
+                rows = BLOCK_ROWS * (DIMS + 1) if part == 0 else BLOCK_ROWS
+                for a in range(0, len(values), rows):
+                    if uses[a:a + rows].any():
+                        yield pa.record_batch([pa.array([part], pa.int32()), pa.array([a], pa.int64()),
+                                               pa.array([values[a:a + rows].tobytes()]),
+                                               pa.array([uses[a:a + rows].tobytes()])], names=["part", "at", "value", "uses"])
+
+    def average(table: pa.Table) -> pa.Table:
+        total = uses = 0.0
+        for value, use in zip(table["value"], table["uses"], strict=True):
+            use = np.frombuffer(use.as_buffer(), np.float32).astype(np.float64)[:, None]
+            total = total + np.frombuffer(value.as_buffer(), np.float32).reshape(len(use), -1) * use
+            uses = uses + use
+        mean = (total / np.maximum(uses, 1)).astype(np.float32)
+        return table.select(["part", "at"]).slice(0, 1).append_column("value", pa.array([mean.tobytes()]))
+
+    averages = training.mapInArrow(train, "part int, at long, value binary, uses binary").groupBy("part", "at").applyInArrow(
+        average, "part int, at long, value binary").toArrow()
+    model, word_model = Model.unigram(share), WordModel.unigram(tree)
+    flat = np.concatenate([x.ravel() for x in model])
+    for part, at, value in zip(*(averages[c].to_pylist() for c in ("part", "at", "value")), strict=True):
+        mean = np.frombuffer(value, np.float32)
+        if part == 0:
+            flat[at:at + len(mean)] = mean
+        else:
+            mean = mean.reshape(-1, DIMS + 1)
+            word_model[part - 1][at:at + len(mean)] += mean
+    cuts = np.cumsum([x.size for x in model])[:-1]
+    model = Model(*(v.reshape(x.shape) for v, x in zip(np.split(flat, cuts), model, strict=True)))
+    trained = spark.sparkContext.broadcast((model.tables(), word_model))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, tables = shared.value[0], trained.value
+        (frequent, _, tree), (tables, word_model) = shared.value, trained.value
         for batch in batches:
             raw, bounds = text_bytes(batch["text"])
             found = []
             for doc_id, out, a, b in zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), bounds[:-1],
                                          bounds[1:], strict=True):
                 values, endings = words_and_endings(raw[a:b])
-                before, classes = contexts([frequent.classes_of(values, endings)])
+                before, units = contexts([frequent.units_of(values, endings)])
+                class_logs = tables.log_probabilities(tree.class_of[before], tree.class_of[units]).sum()
+                word_logs = word_model.log_probability(tree, before, units)
                 values = np.sort(values)  # counts only add up, and ascending words are found faster
                 at, known = _look_up(frequent.values, values)
                 at = at[known]
                 logs = np.log10(frequent.counts[at] + 1.0)
-                found.append((doc_id, out, len(classes), int(known.sum()), float(logs.sum()), float(
-                    tables.log_probabilities(before, classes).sum() / np.log(10) - log_class_size[classes].sum()
-                    + logs[~frequent.is_class[at]].sum()), values[~known]))
+                found.append((doc_id, out, len(units), int(known.sum()), float(logs.sum()), float(
+                    (class_logs + word_logs) / np.log(10) - log_others[units].sum()
+                    + logs[~frequent.is_unit[at]].sum()), values[~known]))
             yield pa.record_batch([pa.array(x) if i < 6 else pa.array(x, pa.list_(pa.int64()))
                                    for i, x in enumerate(zip(*found, strict=True))], names=names)
 

@@ -232,6 +232,32 @@ def test_language_model(documents, rows):
         assert r.score < 0
 
 
+def test_rare_words_depend_on_the_words_before(spark):
+    draw = random.Random(8)
+    # Made-up words with one ending, too many to be classes of their own; each is followed by its partner.
+    first, second = ([f"{kind}{i}ing" for i in range(300)] for kind in "xy")
+    texts = [" ".join(f"{first[i]} {second[i]}" for i in draw.choices(range(300), k=200)) for _ in range(600)]
+    pairs = " ".join(f"{a} {b}" for a, b in zip(first, second, strict=True))
+    mixed = " ".join(f"{a} {b}" for a, b in zip(first, second[7:] + second[:7], strict=True))
+    rows = [*enumerate(texts), (1000, pairs), (1001, mixed)]
+    found = language_model.score(spark.createDataFrame(rows, "doc_id long, text string").repartition(2),
+                                 F.col("doc_id") >= 1000).where("held_out").collect()
+    score = {r.doc_id: r.score for r in found}
+    assert score[1000] > score[1001] + 60
+
+
+def test_leaves_of_a_class_add_up_to_one():
+    counts = np.arange(20, 0, -1)
+    tree = language_model.Tree.of(np.repeat([300, 301], 10), counts, np.full(language_model.CLASSES, 2.0))
+    model = language_model.WordModel.unigram(tree)
+    before = np.array([[language_model.START], [520]])
+    own = np.flatnonzero(tree.class_of == 300)
+    even = [np.exp(model.log_probability(tree, before, own[i:i + 1])) for i in range(len(own))]
+    assert np.allclose(even, np.append(2, counts[:10]) / (2 + counts[:10].sum()), atol=1e-5)
+    model.node[:] += np.random.default_rng(1).normal(size=model.node.shape)
+    assert sum(np.exp(model.log_probability(tree, before, own[i:i + 1])) for i in range(len(own))) == pytest.approx(1, abs=1e-4)
+
+
 def test_empty_tables(spark, nothing, scratch):
     assert mixing.mix_counts(nothing).count() == 0
     assert mixing.mix_documents(nothing).count() == 0
