@@ -7,12 +7,14 @@ which are cut out of the texts.  Windows are judged on the input, not on what re
 Hashes make up most of what is shuffled.  Each task first drops the windows that repeat an
 earlier one among its own documents, so a passage that fills the corpus reaches its bucket
 once per task.  A bucket is chosen by the smallest hash of the five-word runs in a window,
-which neighbouring windows mostly share, so that they travel as stretches of hashes.
+which neighbouring windows mostly share, so that they travel as stretches of hashes.  Windows
+around a frequent run would fill one bucket; they are spread over all by their own hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nblens.llm.words import Powers, mix, text_bytes, word_bounds, word_values
+from nblens.sources.store import stored
 
 WINDOW = 20
 ANCHOR = 5
 SLICE_WORDS = 1_500_000
 BUCKETS_PER_PARTITION = 4
 LAST_ID = (1 << 63) - 1
+# A run is frequent from this part of an even bucket on; runs of fewer windows in a slice aren't counted there.
+FREQUENT_PART = 8
+LEAST_IN_SLICE = 64
 
 _WORDS = Powers(0xD1342543DE82EF95)
 
@@ -64,8 +70,19 @@ def _row(bucket: int, ids: np.ndarray, ties: np.ndarray, doc: np.ndarray, start:
             "hashes": b"" if hashes is None else hashes.tobytes()}
 
 
-def slice_rows(ids: np.ndarray, ties: np.ndarray, values: list[np.ndarray], window: int, buckets: int) -> Iterator[dict]:
-    """The windows of some documents by bucket; those that repeat an earlier one here are known repeats."""
+class Windows(NamedTuple):
+    """The windows of some documents in order, and whether each repeats an earlier one among them."""
+
+    ids: np.ndarray
+    ties: np.ndarray
+    doc: np.ndarray
+    start: np.ndarray
+    hashes: np.ndarray
+    anchors: np.ndarray
+    repeated: np.ndarray
+
+
+def slice_windows(ids: np.ndarray, ties: np.ndarray, values: list[np.ndarray], window: int) -> Windows | None:
     order = np.lexsort((ties, ids))
     ids, ties, values = ids[order], ties[order], [values[i] for i in order]
     lengths = np.array([len(v) for v in values])
@@ -74,7 +91,7 @@ def slice_rows(ids: np.ndarray, ties: np.ndarray, values: list[np.ndarray], wind
     n_windows = np.maximum(lengths - window + 1, 0)
     doc = _lengths_to_index(n_windows)
     if not len(doc):
-        return
+        return None
     start = np.arange(len(doc)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
     at = start + (np.cumsum(lengths) - lengths)[doc]
     sums = _WORDS.prefix(words)
@@ -86,6 +103,12 @@ def slice_rows(ids: np.ndarray, ties: np.ndarray, values: list[np.ndarray], wind
     by_hash = np.argsort(hashes, kind="stable")
     repeated = np.zeros(len(hashes), dtype=bool)
     repeated[by_hash[1:]] = hashes[by_hash[1:]] == hashes[by_hash[:-1]]
+    return Windows(ids, ties, doc, start, hashes, anchors, repeated)
+
+
+def slice_rows(windows: Windows, buckets: int, frequent: np.ndarray) -> Iterator[dict]:
+    """Windows by bucket; those that repeat an earlier one here are known repeats."""
+    ids, ties, doc, start, hashes, anchors, repeated = windows
     if repeated.any():
         d, s = doc[repeated], start[repeated]
         first = _stretches(d, s)
@@ -93,7 +116,8 @@ def slice_rows(ids: np.ndarray, ties: np.ndarray, values: list[np.ndarray], wind
         yield _row(int(ids[0] % buckets), ids, ties, d[first], s[first], count, None)
 
     doc, start, hashes = doc[~repeated], start[~repeated], hashes[~repeated]
-    bucket = (anchors[~repeated] % np.uint64(buckets)).astype(np.int64)
+    anchors = anchors[~repeated]
+    bucket = (np.where(np.isin(anchors, frequent), hashes, anchors) % np.uint64(buckets)).astype(np.int64)
     by_bucket = np.argsort(bucket, kind="stable")
     doc, start, hashes, bucket = doc[by_bucket], start[by_bucket], hashes[by_bucket], bucket[by_bucket]
     first = _stretches(doc, start, bucket)
@@ -104,39 +128,64 @@ def slice_rows(ids: np.ndarray, ties: np.ndarray, values: list[np.ndarray], wind
         yield _row(int(bucket[low]), ids, ties, doc[first[a:b]], start[first[a:b]], count[a:b], hashes[low:high])
 
 
-def _window_rows(window: int, buckets: int):
+def _slices(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Windows]:
+    ids, ties, values, words = [], [], [], 0
+
+    def windows() -> Iterator[Windows]:
+        found = slice_windows(np.array(ids, dtype=np.int64), np.array(ties, dtype=np.int64), values, window)
+        if found:
+            yield found
+
+    for batch in batches:
+        raw, bounds = text_bytes(batch["text"])
+        for i, (key, tie) in enumerate(zip(batch["id"].to_pylist(), batch["tie"].to_pylist(), strict=True)):
+            values.append(word_values(raw[bounds[i]:bounds[i + 1]]))
+            ids.append(key)
+            ties.append(tie)
+            words += len(values[-1])
+            if words >= SLICE_WORDS:
+                yield from windows()
+                ids, ties, values, words = [], [], [], 0
+    if ids:
+        yield from windows()
+
+
+def _window_rows(window: int, buckets: int, frequent: np.ndarray):
     schema = pa.schema([("bucket", pa.int32()), ("known", pa.bool_()), ("ids", pa.list_(pa.int64())),
                         ("ties", pa.list_(pa.int64())), ("doc", pa.list_(pa.int32())), ("start", pa.list_(pa.int32())),
                         ("count", pa.list_(pa.int32())), ("hashes", pa.binary())])
 
-    def emit(ids: list, ties: list, values: list) -> Iterator[pa.RecordBatch]:
-        rows: list[dict] = []
-        for row in slice_rows(np.array(ids, dtype=np.int64), np.array(ties, dtype=np.int64), values, window, buckets):
-            rows.append(row)
-            if len(rows) == 256:
-                yield pa.RecordBatch.from_pylist(rows, schema=schema)
-                rows = []
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema=schema)
-
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, ties, values, words = [], [], [], 0
-        for batch in batches:
-            raw, bounds = text_bytes(batch["text"])
-            for i, (key, tie) in enumerate(zip(batch["id"].to_pylist(), batch["tie"].to_pylist(), strict=True)):
-                values.append(word_values(raw[bounds[i]:bounds[i + 1]]))
-                ids.append(key)
-                ties.append(tie)
-                words += len(values[-1])
-                if words >= SLICE_WORDS:
-                    yield from emit(ids, ties, values)
-                    ids, ties, values, words = [], [], [], 0
-        if ids:
-            yield from emit(ids, ties, values)
+        for windows in _slices(batches, window):
+            rows: list[dict] = []
+            for row in slice_rows(windows, buckets, frequent):
+                rows.append(row)
+                if len(rows) == 256:
+                    yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                    rows = []
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return compute
 
 
+def frequent_anchors(rows: DataFrame, window: int, buckets: int) -> np.ndarray:
+    """Runs of words that would bring a large part of a bucket's windows on their own, at most a few per bucket."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in _slices(batches, window):
+            anchors, n = np.unique(windows.anchors[~windows.repeated], return_counts=True)
+            often = n >= LEAST_IN_SLICE
+            yield pa.record_batch([pa.array([None, *anchors[often].view(np.int64).tolist()], pa.int64()),
+                                   pa.array([int(n.sum()), *n[often].tolist()], pa.int64())], names=["anchor", "n"])
+
+    counts = stored(rows.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")), "anchors")
+    total = counts.where(F.col("anchor").isNull()).first()
+    if total is None:
+        return np.zeros(0, dtype=np.uint64)
+    found = counts.where(F.col("anchor").isNotNull() & (F.col("n") * FREQUENT_PART * buckets > total["n"]))
+    return np.array([r["anchor"] for r in found.collect()], dtype=np.int64).view(np.uint64)
+
+
 def _later_windows(table: pa.Table) -> pa.Table:
     """Stretches of windows in one bucket whose words also start earlier."""
     ids, ties, starts, counts, found = [], [], [], [], []
@@ -185,7 +234,8 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     a smaller (id, tie), or an earlier word of the same document.
     """
     buckets = BUCKETS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = keyed(documents).select("id", "tie", "text").mapInArrow(_window_rows(window, buckets), STRETCHES)
+    texts = keyed(documents).select("id", "tie", "text")
+    rows = texts.mapInArrow(_window_rows(window, buckets, frequent_anchors(texts, window, buckets)), STRETCHES)
     later = rows.groupBy("bucket").applyInArrow(_later_windows, "id long, tie long, start int, count int")
     return later.groupBy("id", "tie").agg(F.collect_list(F.struct("start", "count")).alias("windows"))
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from nblens.llm import language_model, mixing, packing, quality, repeats, simhash, token_files, tokens
+from nblens.llm import language_model, mixing, packing, quality, repeats, simhash, token_files, tokens, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, doc string, tie int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -106,6 +106,28 @@ def test_repeated_passages(documents, rows):
         assert r.n_words - r.n_removed == len(kept[r.doc_id])
 
 
+def test_windows_around_a_frequent_phrase_are_spread(spark):
+    draw = random.Random(4)
+    # Made-up texts: one phrase with other words around it each time, and one text that stands twice.
+    def anchor(phrase: str) -> int:
+        values = words.word_values(np.frombuffer(phrase.encode(), dtype=np.uint8))
+        return int(repeats.slice_windows(np.array([0]), np.array([0]), [values], 5).anchors[0])
+
+    phrase = min((f"see note {i} for more" for i in range(500)), key=anchor)  # the smallest run around it
+    texts = [" ".join([*(str(draw.random()) for _ in range(20)), phrase, *(
+        str(draw.random()) for _ in range(20))]) for _ in range(2000)]
+    table = spark.createDataFrame([*enumerate(texts), (5000, texts[3])], "doc_id long, text string").repartition(2)
+    rows = repeats.keyed(table).select("id", "tie", "text")
+    frequent = repeats.frequent_anchors(rows, 20, 32)
+    assert 1 <= len(frequent) <= 8 * 32
+    sizes = {}
+    for r in rows.mapInArrow(repeats._window_rows(20, 32, frequent), repeats.STRETCHES).collect():
+        sizes[r.bucket] = sizes.get(r.bucket, 0) + len(r.hashes) // 8
+    assert max(sizes.values()) < 1.3 * sum(sizes.values()) / 32
+    removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(table).select("doc.doc_id", "n_removed").collect()}
+    assert removed.pop(5000) == 45 and not any(removed.values())
+
+
 def test_near_duplicates(documents, rows):
     found = simhash.near_duplicates(documents).collect()
     assert len(found) == len(rows)
