@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nblens.llm import dialogues, language_model, languages, mixing, neighbours, packing, quality, repeats, simhash, token_files, tokens
+from nblens.llm import (alignment, dialogues, language_model, languages, minhash, mixing, neighbours, packing, quality,
+                        repeats, simhash, token_files, tokens)
 from nblens.sources.store import shared_root
 
 
@@ -84,3 +85,14 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of each document under a model learnt from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return language_model.score(documents(spark, data_dir), F.coalesce(held_out, F.lit(False)))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document among those that share 85 % of their five-word runs."""
+    return minhash.near_duplicates(documents(spark, data_dir))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a sentencepiece model line up in each document."""
+    return alignment.align(documents(spark, data_dir), tokens.vocabulary_path("byte_bpe_50k.json"),
+                           tokens.vocabulary_path("piece_bpe_32k.model"))
