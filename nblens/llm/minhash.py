@@ -10,9 +10,13 @@ to the similarity of the sets as that of independent MinHash values.
 Texts that agree in a whole band of coordinates are compared by their full sets of shingles.  With
 32 bands of 6, two texts of similarity 0.85 miss each other with a chance of 3 in 10 million.
 
-Only distinct texts are compared, and not all pairs of those that share a band: each bucket first
-compares a few of its texts with all others, and later rounds, with eight times as many, leave out
-pairs that links already join.  A large group of near copies is joined after the first rounds.
+Only distinct texts are compared, and not all pairs of those that share a band:
+
+* Each bucket first compares a few of its texts with all others, and later rounds, with more of
+  them, leave out pairs that links already join.  A large group of near copies is joined after the
+  first rounds.
+* Shingles that stand in no other text of a large bucket can't be common ones.  A text with many of
+  them is too far from every other, however much all of them share, and is compared with none.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ BAND = 6
 SLICE_WORDS = 200_000
 # Texts of a bucket that are compared with all others in the first round, and how their number grows.
 LEADERS = 8
+GROWTH = 16
 
 _EMPTY = np.uint64((1 << 64) - 1)
 _STEP = 0x9E3779B97F4A7C15
@@ -136,37 +141,59 @@ def _alike(common: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * common >= percent * (a + b - common)
 
 
-def links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """``src, dst``: enough pairs of texts in common buckets that are alike to join all that such pairs join.
+def own_shingles(sets: DataFrame, keys: DataFrame) -> DataFrame:
+    """``name, n_own``: how many shingles of each text of ``keys`` no other one of them has.
+
+    ``name`` is what :func:`_name` gives for the text's key.
+    """
+    hashes = sets.join(keys, "key", "left_semi").select(_name().alias("name"), F.explode("hashes").alias("hash"))
+    # Of one row both numbers of the name are its own, and plain numbers are aggregated without sorting.
+    holders = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("holders"), F.min("name.a").alias("a"), F.min("name.b").alias("b"))
+    return holders.where("holders = 1").groupBy(F.struct("a", "b").alias("name")).agg(F.count(F.lit(1)).alias("n_own"))
+
+
+def _name() -> Column:
+    """A text's key as two numbers."""
+    return F.struct(F.xxhash64("key").alias("a"), F.xxhash64("key", F.lit(1)).alias("b"))
+
+
+def groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``key, root``: texts have the same root when pairs that are alike and share a bucket join them.
 
     ``members`` has ``bucket, key, n_shingles, size``, where ``size`` counts the bucket's texts.
-    Texts are compared in the order of a hash; those of turn k are the first 8^(k+1) or so of a bucket.
+    Texts are compared in the order of a hash: the first ``LEADERS`` or so of a bucket, then
+    ``GROWTH`` times as many, and so on.
     """
+    crowded = members.where(F.col("size") > LEADERS).select("key").distinct()
+    own = stored(own_shingles(sets, crowded), "own-shingles")
+    # A shingle of no other text in large buckets may still stand in a text of a small one.
+    n_common = F.col("n_shingles") - F.when(F.col("size") > LEADERS, F.coalesce("n_own", F.lit(0))).otherwise(0)
     order = F.shiftrightunsigned(F.xxhash64("key"), 11) / F.lit(float(1 << 53))
-    turn = F.floor(F.log(float(LEADERS), F.greatest(order * F.col("size"), F.lit(1.0)))).cast("int")
-    members = stored(members.withColumns({"order": order, "turn": turn}), "bucket-members")
+    turn = F.ceil(F.log(float(GROWTH), F.greatest(order * F.col("size") / LEADERS, F.lit(1.0)))).cast("int")
+    members = (members.withColumn("name", _name()).join(own, "name", "left")
+               .withColumns({"n_common": n_common, "order": order, "turn": turn}).drop("name", "n_own"))
+    members = stored(members.where(_alike(F.col("n_common"), F.col("n_shingles"), F.col("n_common"), percent)), "bucket-members")
+    roots = members.select("key", F.col("key").alias("root")).distinct()
     last = members.agg(F.max("turn")).first()[0]
-    found: DataFrame | None = None
     for k in range(0 if last is None else last + 1):
-        rows = members.where(F.col("size") > (LEADERS**k if k else 1))
-        if found is None:
-            rows = rows.withColumn("root", F.col("key"))
-        else:
-            roots = connected_components(found).withColumnRenamed("node", "key")
-            rows = stored(rows.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")), "joined-members")
+        rows = members.where(F.col("size") > (LEADERS * GROWTH**(k - 1) if k else 1)).join(roots, "key")
         first = rows.where(F.col("turn") == k).select(
-            "bucket", *(F.col(c).alias(f"{c}_a") for c in ("key", "n_shingles", "order", "root")))
-        least, most = F.least("n_shingles_a", "n_shingles"), F.greatest("n_shingles_a", "n_shingles")
+            "bucket", *(F.col(c).alias(f"{c}_a") for c in ("key", "n_shingles", "n_common", "order", "root")))
         pairs = first.join(rows, "bucket").where(
             (F.struct("order_a", "key_a") < F.struct("order", "key")) & (F.col("root_a") != F.col("root"))
-            & (100 * least >= percent * most)).select("key_a", "key").distinct()
+            & _alike(F.least("n_common_a", "n_common"), F.col("n_shingles_a"), F.col("n_shingles"), percent)
+        ).select("key_a", "root_a", "key", "root").distinct()
+        # Few bytes, but much to compute: keep adaptive execution from putting all pairs into one task.
+        pairs = pairs.repartition(4 * pairs.sparkSession.sparkContext.defaultParallelism)
         compared = (pairs.join(sets.withColumnsRenamed({"key": "key_a", "hashes": "hashes_a"}), "key_a")
                     .join(sets, "key"))
         common = F.size(F.array_intersect("hashes_a", "hashes"))
-        new = stored(compared.where(_alike(common, F.size("hashes_a"), F.size("hashes"), percent))
-                     .select(F.col("key_a").alias("src"), F.col("key").alias("dst")), "similar-texts")
-        found = new if found is None else found.union(new)
-    return found
+        joined = connected_components(
+            compared.where(_alike(common, F.size("hashes_a"), F.size("hashes"), percent))
+            .select(F.col("root_a").alias("src"), F.col("root").alias("dst")))
+        joined = joined.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        roots = stored(roots.join(joined, "root", "left").select("key", F.coalesce("next", "root").alias("root")), "roots")
+    return roots
 
 
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -191,15 +218,10 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     on = (documents["key"] == wanted["key"]) & documents["doc_id"].eqNullSafe(wanted["first_id"])
     sets = stored(full_sets(documents.join(wanted, on, "left_semi").dropDuplicates(["key"]), shingle), "shingle-sets")
 
-    found = links(members, sets, percent)
-    labelled = texts.select("key", "first_id")
-    if found is None:
-        labelled = labelled.withColumnRenamed("first_id", "component_id")
-    else:
-        labelled = labelled.join(connected_components(found).withColumnRenamed("node", "key"), "key", "left")
-        labelled = stored(labelled.withColumn("root", F.coalesce("root", "key")), "labelled-texts")
-        smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        labelled = labelled.join(smallest, "root").select("key", "component_id")
+    labelled = texts.select("key", "first_id").join(groups(members, sets, percent), "key", "left")
+    labelled = stored(labelled.withColumn("root", F.coalesce("root", "key")), "labelled-texts")
+    smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    labelled = labelled.join(smallest, "root").select("key", "component_id")
     linked = F.col("n_shingles") > 0
     component = F.when(linked, F.col("component_id")).otherwise(F.col("doc_id"))
     return (rows.select("doc_id", "key", "n_shingles").join(stored(labelled, "components"), "key", "left")

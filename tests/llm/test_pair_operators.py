@@ -52,6 +52,9 @@ def near_copies() -> list[str | None]:
     crowd = draw.choices(vocabulary, k=150)
     for i in range(300):
         texts.append(" ".join([*crowd[:i % 149], f"x{i}", *crowd[i % 149 + 1:]]))
+    for i in range(200):  # most of these share nine tenths of their words, yet are too far apart
+        own = {draw.randrange(150): f"y{i}-{n}" for n in range(i % 9)}
+        texts.append(" ".join(own.get(n, w) for n, w in enumerate(reversed(crowd))))
     long = " ".join(draw.choices(vocabulary, k=150_000))
     return [*texts, long, long + " end", texts[20]]
 
