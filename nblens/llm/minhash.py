@@ -15,13 +15,16 @@ Only distinct texts are compared, and not all pairs of those that share a band:
 * Each bucket first compares a few of its texts with all others, and later rounds, with more of
   them, leave out pairs that links already join.  A large group of near copies is joined after the
   first rounds.
-* Shingles that stand in no other text of a large bucket can't be common ones.  A text with many of
-  them is too far from every other, however much all of them share, and is compared with none.
+* Each set has a row of bits, each of which tells whether an odd number of its shingles fall there.
+  Sets differ in at least as many shingles as their bits do, so most pairs that are too far apart
+  are left out by their bits, however many such texts share a passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,8 @@ SLICE_WORDS = 200_000
 # Texts of a bucket that are compared with all others in the first round, and how their number grows.
 LEADERS = 8
 GROWTH = 16
+# Bits that tell sets apart, in 64-bit numbers.
+PARITIES = 8
 
 _EMPTY = np.uint64((1 << 64) - 1)
 _STEP = 0x9E3779B97F4A7C15
@@ -126,35 +131,24 @@ def sketched(documents: DataFrame, shingle: int) -> DataFrame:
         compute, f"doc_id {kind}, key binary, n_shingles long, bands array<long>")
 
 
+def parity_bits(text: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
+    """For each text ``PARITIES`` numbers; two sets differ in at least as many hashes as these do in bits."""
+    width = 64 * PARITIES
+    place = text * width + (hashes % np.uint64(width)).astype(np.int64)
+    odd = (np.bincount(place, minlength=texts * width) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.uint64)
+
+
 def full_sets(texts: DataFrame, shingle: int) -> DataFrame:
-    """``key, hashes``: all distinct shingles of each text."""
+    """``key, hashes, bits``: all distinct shingles of each text, and their parity bits."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, values in _slices(batches):
             text, hashes = shingle_sets(values, shingle)
-            yield pa.record_batch([rows["key"], _lists(hashes, np.bincount(text, minlength=len(values)))],
-                                  names=["key", "hashes"])
-
-    return texts.select("key", "text").mapInArrow(compute, "key binary, hashes array<long>")
-
-
-def _alike(common: Column, a: Column, b: Column, percent: int) -> Column:
-    return 100 * common >= percent * (a + b - common)
-
-
-def own_shingles(sets: DataFrame, keys: DataFrame) -> DataFrame:
-    """``name, n_own``: how many shingles of each text of ``keys`` no other one of them has.
-
-    ``name`` is what :func:`_name` gives for the text's key.
-    """
-    hashes = sets.join(keys, "key", "left_semi").select(_name().alias("name"), F.explode("hashes").alias("hash"))
-    # Of one row both numbers of the name are its own, and plain numbers are aggregated without sorting.
-    holders = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("holders"), F.min("name.a").alias("a"), F.min("name.b").alias("b"))
-    return holders.where("holders = 1").groupBy(F.struct("a", "b").alias("name")).agg(F.count(F.lit(1)).alias("n_own"))
-
+            bits = parity_bits(text, hashes, len(values))
+            yield pa.record_batch([rows["key"], _lists(hashes, np.bincount(text, minlength=len(values))),
+                                   _lists(bits, np.full(len(values), PARITIES))], names=["key", "hashes", "bits"])
 
-def _name() -> Column:
-    """A text's key as two numbers."""
-    return F.struct(F.xxhash64("key").alias("a"), F.xxhash64("key", F.lit(1)).alias("b"))
+    return texts.select("key", "text").mapInArrow(compute, "key binary, hashes array<long>, bits array<long>")
 
 
 def groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,36 +158,34 @@ def groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     Texts are compared in the order of a hash: the first ``LEADERS`` or so of a bucket, then
     ``GROWTH`` times as many, and so on.
     """
-    crowded = members.where(F.col("size") > LEADERS).select("key").distinct()
-    own = stored(own_shingles(sets, crowded), "own-shingles")
-    # A shingle of no other text in large buckets may still stand in a text of a small one.
-    n_common = F.col("n_shingles") - F.when(F.col("size") > LEADERS, F.coalesce("n_own", F.lit(0))).otherwise(0)
     order = F.shiftrightunsigned(F.xxhash64("key"), 11) / F.lit(float(1 << 53))
     turn = F.ceil(F.log(float(GROWTH), F.greatest(order * F.col("size") / LEADERS, F.lit(1.0)))).cast("int")
-    members = (members.withColumn("name", _name()).join(own, "name", "left")
-               .withColumns({"n_common": n_common, "order": order, "turn": turn}).drop("name", "n_own"))
-    members = stored(members.where(_alike(F.col("n_common"), F.col("n_shingles"), F.col("n_common"), percent)), "bucket-members")
-    roots = members.select("key", F.col("key").alias("root")).distinct()
+    members = stored(members.withColumns({"order": order, "turn": turn}), "bucket-members")
+    roots = sets.select("key", F.col("key").alias("root"), "bits")
+    hashes = sets.select("key", "hashes")
+    bits = reduce(add, (F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits")[i])) for i in range(PARITIES)))
+    sizes = F.col("n_shingles_a") + F.col("n_shingles")
+    tasks = 4 * members.sparkSession.sparkContext.defaultParallelism
     last = members.agg(F.max("turn")).first()[0]
     for k in range(0 if last is None else last + 1):
         rows = members.where(F.col("size") > (LEADERS * GROWTH**(k - 1) if k else 1)).join(roots, "key")
+        rows = rows.repartition(tasks)  # few bytes, but much to compute, which adaptive execution would put into one task
         first = rows.where(F.col("turn") == k).select(
-            "bucket", *(F.col(c).alias(f"{c}_a") for c in ("key", "n_shingles", "n_common", "order", "root")))
+            "bucket", *(F.col(c).alias(f"{c}_a") for c in ("key", "n_shingles", "order", "root", "bits")))
         pairs = first.join(rows, "bucket").where(
-            (F.struct("order_a", "key_a") < F.struct("order", "key")) & (F.col("root_a") != F.col("root"))
-            & _alike(F.least("n_common_a", "n_common"), F.col("n_shingles_a"), F.col("n_shingles"), percent)
-        ).select("key_a", "root_a", "key", "root").distinct()
-        # Few bytes, but much to compute: keep adaptive execution from putting all pairs into one task.
-        pairs = pairs.repartition(4 * pairs.sparkSession.sparkContext.defaultParallelism)
-        compared = (pairs.join(sets.withColumnsRenamed({"key": "key_a", "hashes": "hashes_a"}), "key_a")
-                    .join(sets, "key"))
+            (F.col("order_a") <= F.col("order")) & (F.col("key_a") != F.col("key")) & (F.col("root_a") != F.col("root"))
+            & (100 * F.least("n_shingles_a", "n_shingles") >= percent * F.greatest("n_shingles_a", "n_shingles"))
+            & ((100 + percent) * bits <= (100 - percent) * sizes)
+        ).select("key_a", "root_a", "key", "root").distinct().repartition(tasks)
+        compared = (pairs.join(hashes.withColumnsRenamed({"key": "key_a", "hashes": "hashes_a"}), "key_a")
+                    .join(hashes, "key"))
         common = F.size(F.array_intersect("hashes_a", "hashes"))
+        alike = 100 * common >= percent * (F.size("hashes_a") + F.size("hashes") - common)
         joined = connected_components(
-            compared.where(_alike(common, F.size("hashes_a"), F.size("hashes"), percent))
-            .select(F.col("root_a").alias("src"), F.col("root").alias("dst")))
+            compared.where(alike).select(F.col("root_a").alias("src"), F.col("root").alias("dst")))
         joined = joined.select(F.col("node").alias("root"), F.col("root").alias("next"))
-        roots = stored(roots.join(joined, "root", "left").select("key", F.coalesce("next", "root").alias("root")), "roots")
-    return roots
+        roots = stored(roots.join(joined, "root", "left").select("key", F.coalesce("next", "root").alias("root"), "bits"), "roots")
+    return roots.select("key", "root")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
