@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nblens.operators import notebooks as nb
 from nblens.operators import owners as own
 from nblens.operators import scores as sc
+from nblens.operators import similarity
 from nblens.operators.joins import broadcast_if_small
 from nblens.sources.store import TableStore, corpus_store_root
 from nblens.sources.tables import Corpus
@@ -91,6 +92,11 @@ def owner_library_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return own.owner_library_profile(scored_corpus(Corpus(spark, data_dir)))
 
 
+def similar_owners(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each owner the ``k`` others whose library use is most alike, to widen recommendations."""
+    return similarity.similar_owners(own.owner_library_profile(scored_corpus(Corpus(spark, data_dir))), k)
+
+
 def owner_modularity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner totals and averages of the metrics over their distinct score rows."""
     corpus = Corpus(spark, data_dir)

@@ -28,25 +28,29 @@ SERVING_TABLES = ("library_month_counts", "notebook_libraries", "notebook_scores
 
 
 def refresh(corpus: Corpus, store: TableStore, k: int = 5) -> DataFrame:
-    """Rebuild the serving tables and return ``table_name, row_count``.
+    """Rebuild the serving tables and return ``table_name, row_count``."""
+    features = store.replace("notebook_features", nb.notebook_features(corpus.notebook_files()))
+    tables = replace_serving_tables(corpus.notebook_index(), corpus.repository_index(), corpus, features, store, k)
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()])
+
 
-    After the features table is written, the four serving tables depend only
-    on it and the small index tables, so their jobs are submitted together and
-    share the cluster.
+def replace_serving_tables(index: DataFrame, repos: DataFrame, corpus: Corpus, features: DataFrame,
+                           store: TableStore, k: int) -> dict[str, DataFrame]:
+    """Write the four serving tables from the index tables and the stored features of each file.
+
+    They depend on nothing else but small tables, so their jobs are submitted together and share
+    the cluster.
     """
-    features = store.replace("notebook_features", nb.notebook_features(corpus.notebook_files()))
-    scored = sc.scored_notebooks(corpus.notebook_index(), corpus.repository_index(), features)
+    scored = sc.scored_notebooks(index, repos, features)
     catalog = broadcast_if_small(corpus.library_catalog().select("library").distinct())
     plans = {
         "notebook_libraries": features.select("nb_id", "libraries"),
-        "library_month_counts": tr.library_month_counts(
-            corpus.notebook_index(), tr.dated_repositories(corpus.repo_metadata()), features),
+        "library_month_counts": tr.library_month_counts(index, tr.dated_repositories(corpus.repo_metadata()), features),
         "notebook_scores": scored.select(*sc.SCORE_COLUMNS),
         "owner_recommendations": own.recommendations(scored, catalog, k),
     }
     with ThreadPoolExecutor(max_workers=len(plans)) as pool:
         futures = {name: pool.submit(store.replace, name, df) for name, df in plans.items()}
-        tables = {name: futures[name].result() for name in SERVING_TABLES}
-    return reduce(DataFrame.unionByName, [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name, df in tables.items()])
+        return {name: futures[name].result() for name in SERVING_TABLES}

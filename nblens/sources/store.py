@@ -5,7 +5,7 @@ when the cluster names one, else a folder in the session's warehouse directory.
 A replaced table is written as a new version folder and becomes visible only
 when a one-row commit record is added, so readers never see a half-written
 table and a job that stops midway leaves the previous version in place.
-Old versions are kept; nothing under the store is deleted by these helpers.
+Old versions are kept until they are dropped, and only by the run that wrote them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +64,7 @@ class TableStore:
 
     spark: SparkSession
     root: str
+    _written: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def _commits(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
@@ -72,6 +73,7 @@ class TableStore:
         """Write ``df`` as the new contents of ``name`` and return the committed table."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         path = f"{self.root}/{name}/v={version}"
+        self._written.append(path)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -115,6 +117,17 @@ class TableStore:
         row = commits.orderBy(F.desc("version")).select("path").first()
         return row["path"] if row else None
 
+    def drop_older(self, name: str) -> list[str]:
+        """Delete the versions of ``name`` before the newest that this object wrote; return the paths of the others."""
+        log = self.commit_log(name)
+        older = [r["path"] for r in log.orderBy(F.desc("version")).select("path").collect()[1:]] if log is not None else []
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self._written:
+            if path in older:
+                folder = jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(conf).delete(folder, True)
+        return [path for path in older if path not in self._written]
+
     def read(self, name: str) -> DataFrame:
         path = self.latest_path(name)
         if path is None:
