@@ -27,6 +27,9 @@ ALIASED_PART = f"^\\s*({IDENT})(?:\\.{IDENT})*\\s+as\\s+({IDENT})\\s*$"
 FROM_NAMES = f"^\\s*from\\s+{IDENT}[A-Za-z0-9_.]*\\s+import(?![\\p{{L}}\\p{{N}}_])(?d)(.*)"
 FROM_NAME_PART = f"^\\s*({IDENT}|\\*)"
 
+# A name, not itself a member or the end of a longer word, with its member.
+MEMBER_USE = f"(?<![\\p{{L}}\\p{{N}}_.]){IDENT}\\.{IDENT}"
+
 # Import styles, tested in this order; the first that matches wins.
 IMPORT_STYLES = [
     ("relative", "^\\s*from\\s+\\."),
@@ -105,3 +108,19 @@ def piece_style(piece: Column) -> Column:
         expr = (F.when(piece.rlike(pattern), F.lit(style)) if expr is None
                 else expr.when(piece.rlike(pattern), F.lit(style)))
     return expr
+
+
+def piece_bindings(piece: Column) -> Column:
+    """``array<struct<name, library>>``: the names that an 'import' piece gives to libraries."""
+    def binding(part: Column) -> Column:
+        root = F.regexp_extract(part, LEADING_IDENT, 1)
+        aliased = part.rlike(ALIASED_PART)
+        return F.struct(F.when(aliased, F.regexp_extract(part, ALIASED_PART, 2)).otherwise(root).alias("name"), root.alias("library"))
+
+    parts = F.split(F.regexp_extract(piece, IMPORT_FORM, 1), ",", -1)
+    return F.filter(F.transform(parts, binding), lambda b: b["library"] != F.lit(""))
+
+
+def member_uses(piece: Column) -> Column:
+    """Every 'name.member' on a statement piece, in order; strings count too."""
+    return F.regexp_extract_all(piece, F.lit(MEMBER_USE), F.lit(0))

@@ -139,3 +139,14 @@ def notebook_features(spark: SparkSession, data_dir: str) -> DataFrame:
     instead of parsing the files again.
     """
     return nb.notebook_features(_files(spark, data_dir))
+
+
+def r_notebook_libraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packages that each R notebook loads, over the files of both crawls."""
+    corpus = Corpus(spark, data_dir)
+    return nb.r_notebook_libraries(corpus.notebook_files().unionByName(corpus.notebook_files(table="r_notebook_files")))
+
+
+def library_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which functions and other members of each imported library notebooks use, and how often."""
+    return nb.member_usage(Corpus(spark, data_dir).notebook_files(with_path=True).select("path", "content"))

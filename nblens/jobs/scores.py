@@ -87,6 +87,15 @@ def owner_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     return TableStore(spark, corpus_store_root(spark, data_dir)).replace("owner_recommendations", recs)
 
 
+def example_notebooks(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The most modular notebooks using each catalog library, as examples for new coders."""
+    corpus = Corpus(spark, data_dir)
+    files = corpus.notebook_files().withColumn("content_sha256", F.sha2(F.col("content"), 256))
+    catalog = broadcast_if_small(corpus.library_catalog().select("library").distinct())
+    return own.example_notebooks(corpus.table("notebook_index"), corpus.table("repository_index"),
+                                 nb.notebook_features(files, extra=("content_sha256",)), catalog, k)
+
+
 def owner_library_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner, the libraries their scored notebooks use and in how many notebooks."""
     return own.owner_library_profile(scored_corpus(Corpus(spark, data_dir)))

@@ -116,6 +116,13 @@ def library_first_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.first_month(trend_counts(Corpus(spark, data_dir)))
 
 
+def library_new_owners_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many owners use each library for the first time in each month."""
+    corpus = Corpus(spark, data_dir)
+    return tr.new_owners_by_month(corpus.notebook_index(), corpus.repository_index(), tr.dated_repositories(corpus.repo_metadata()),
+                                  nb.notebook_libraries(corpus.notebook_files()))
+
+
 def library_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts rolled up by (library, year, month), (library, year), library and overall."""
     return tr.rollup(trend_counts(Corpus(spark, data_dir)))

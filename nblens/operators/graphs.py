@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nblens.operators.components import connected_components
+from nblens.sources.store import stored
 from nblens.sources.store import shared_root
 
 CHECKPOINT_EVERY = 8
@@ -137,14 +138,15 @@ def pagerank(libraries: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
 def connected_owner_clusters(owner_content: DataFrame) -> DataFrame:
     """Owners linked through shared contents, grouped into connected components.
 
-    ``owner_content`` holds ``owner_login, content_key`` ties.  Owners and contents are the nodes
-    of one graph, so no owner pairs are ever listed.  Returns ``owner_login, cluster,
-    cluster_size`` for owners with at least one link; a cluster goes by its smallest login.
+    ``owner_content`` holds ``owner_login, content_key`` ties.  Each owner of a content is linked with
+    its smallest login, so no owner pairs are listed, and contents of one owner link nobody.
+    Returns ``owner_login, cluster, cluster_size`` for owners with at least one link; a cluster goes
+    by its smallest login.
     """
-    ties = owner_content.select(F.concat(F.lit("o"), "owner_login").alias("src"),
-                                F.concat(F.lit("c"), "content_key").alias("dst"))
-    owners = (connected_components(ties).where(F.startswith("node", F.lit("o")))
-              .select(F.substr("node", F.lit(2)).alias("owner_login"), "root"))
-    clusters = (owners.groupBy("root").agg(F.min("owner_login").alias("cluster"), F.count(F.lit(1)).alias("cluster_size"))
-                .where(F.col("cluster_size") >= 2))
+    ties = stored(owner_content.select("owner_login", "content_key").distinct(), "owner-contents")
+    shared = ties.groupBy("content_key").agg(F.min("owner_login").alias("first"), F.max("owner_login").alias("last"))
+    links = ties.join(shared.where(F.col("first") != F.col("last")), "content_key").select(
+        F.col("owner_login").alias("src"), F.col("first").alias("dst"))
+    owners = connected_components(links).withColumnRenamed("node", "owner_login")
+    clusters = owners.groupBy("root").agg(F.min("owner_login").alias("cluster"), F.count(F.lit(1)).alias("cluster_size"))
     return owners.join(clusters, "root").select("owner_login", "cluster", "cluster_size")

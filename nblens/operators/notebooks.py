@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nblens.functions import imports as imp
 from nblens.functions import modularity as mod
+from nblens.functions import r_packages as rp
 from nblens.functions.notebook_json import cell_lines, parse_cells
 from nblens.functions.tokens import cell_head_tokens
 
@@ -180,3 +181,31 @@ def cell_type_counts(files: DataFrame) -> DataFrame:
         count(lambda t: t == "raw").alias("raw_cells"),
         count(lambda t: t.isNull() | ~t.isin("code", "markdown", "raw")).alias("other_cells"),
     )
+
+
+def r_notebook_libraries(files: DataFrame) -> DataFrame:
+    """``nb_id, libraries``: sorted distinct packages that each R notebook loads; other files give no row."""
+    return computed_once(notebook_code(files.where(rp.is_r_notebook(F.col("content")))), ["nb_id"],
+                         [rp.packages_from_lines(F.col("code")).alias("libraries")])
+
+
+def member_usage(files: DataFrame) -> DataFrame:
+    """``library, member, notebook_count, use_count``: what notebooks use of the libraries that they import.
+
+    ``files`` has ``path`` and ``content``.  Names bound by 'import' hold in the whole file, whatever
+    the order of its cells, and a name bound to several libraries counts for each.
+    """
+    empty = F.array().cast("array<string>")
+    pieces = F.flatten(F.transform(F.flatten(code_of(F.col("content"))), imp.statement_pieces))
+    read = computed_once(files, ["path"], [pieces.alias("pieces")])
+    bindings = F.flatten(F.transform(F.filter("pieces", lambda p: p.rlike(imp.IMPORT_FORM)), imp.piece_bindings))
+    plain = F.filter("pieces", lambda p: F.contains(p, F.lit(".")) & ~p.rlike(imp.IMPORT_FORM) & ~p.rlike(imp.FROM_FORM))
+    uses = F.coalesce(F.flatten(F.transform(plain, imp.member_uses)), empty)
+    found = computed_once(read, ["path"], [F.array_distinct(bindings).alias("bindings"), uses.alias("uses")])
+    used = found.where(F.size("bindings") > 0).select("path", "bindings", F.explode("uses").alias("use"))
+    # Uses of a file are counted in the task that reads it, before any shuffle.
+    counted = used.select("path", F.substring_index("use", ".", -1).alias("member"), F.explode(F.filter(
+        "bindings", lambda b: b["name"] == F.substring_index("use", ".", 1))["library"]).alias("library"))
+    per_file = counted.groupBy("path", "library", "member").agg(F.count(F.lit(1)).alias("uses"))
+    return per_file.groupBy("library", "member").agg(F.count(F.lit(1)).alias("notebook_count"),
+                                                     F.sum("uses").cast("long").alias("use_count"))

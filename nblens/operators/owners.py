@@ -61,6 +61,43 @@ def recommendations(scored: DataFrame, catalog: DataFrame, k: int = 5) -> DataFr
                          owner_link(F.col("owner_login")).alias("link"))
 
 
+def stored_rankings(scores: DataFrame, libraries: DataFrame, library: str, k: int = 5) -> DataFrame:
+    """``metric, rank, owner_login, value, link``: the four rankings for one library from stored tables.
+
+    ``scores`` holds notebook scores and ``libraries`` the library set of each notebook; rows that
+    were appended twice change nothing.
+    """
+    users = libraries.where(F.array_contains("libraries", F.lit(library))).select("nb_id").distinct()
+    best = (scores.where(F.col("owner_login").isNotNull()).join(users, "nb_id", "left_semi").groupBy("owner_login")
+            .agg(*[F.max(column).cast("long").alias(name) for name, column in RANKED_METRICS.items()]))
+    w = Window.partitionBy("metric").orderBy(F.desc("value"), "owner_login")
+    ranked = best.unpivot("owner_login", list(RANKED_METRICS), "metric", "value").withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= k).select(
+        "metric", F.col("rank").cast("int").alias("rank"), "owner_login", "value", owner_link(F.col("owner_login")).alias("link"))
+
+
+def example_notebooks(index: DataFrame, repos: DataFrame, features: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most modular notebooks of each catalog library, with where to find them.
+
+    ``index`` has ``nb_id, repo_id, nb_path``, ``repos`` has ``repo_id, owner_login, repo_name`` and
+    ``features`` the library set, metrics and ``content_sha256`` of each file.  Copies of a notebook
+    are one example, the first by id, repository, owner, name and path; so copies are dropped before
+    libraries are looked at.
+    """
+    place = ["nb_id", "repo_id", "owner_login", "repo_name", "nb_path"]
+    found = (index.select("nb_id", "repo_id", "nb_path").join(repos.where(F.col("owner_login").isNotNull()), "repo_id")
+             .join(features.where(F.size("libraries") > 0), "nb_id"))
+    nulls_last = [x for c in place for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    facts = F.struct("libraries", (F.col("func_count") + F.col("class_count")).cast("long").alias("definitions"),
+                     F.col("comment_count").cast("long").alias("comment_count"))
+    examples = (found.groupBy("content_sha256").agg(F.min(F.struct(*nulls_last)).alias("place"), F.first(facts).alias("facts"))
+                .select("place.*", "facts.*").select(*place, "definitions", "comment_count", F.explode("libraries").alias("library"))
+                .join(catalog.select("library").distinct(), "library", "left_semi"))
+    w = Window.partitionBy("library").orderBy(F.desc("definitions"), F.desc("comment_count"), "nb_id")
+    return (examples.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("library", "rank", "nb_id", "owner_login", "repo_name", "nb_path", "definitions", "comment_count"))
+
+
 def owner_library_profile(scored: DataFrame) -> DataFrame:
     """``owner_login, library, notebook_count`` over score rows with an owner."""
     pairs = owned_library_scores(scored)

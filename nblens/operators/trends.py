@@ -55,6 +55,21 @@ def library_month_counts(index: DataFrame, months: DataFrame, libraries: DataFra
             .agg(F.sum("n").cast("long").alias("notebook_count")))
 
 
+def new_owners_by_month(index: DataFrame, repos: DataFrame, months: DataFrame, libraries: DataFrame) -> DataFrame:
+    """``library, month, new_owners``: owners by the first month in which they use each library.
+
+    Tables are those of :func:`library_month_counts` and ``repo_id, owner_login`` lines.  Notebooks
+    collapse to the libraries of each repository before owners and months are attached.
+    """
+    lines = index.where(F.col("repo_id").isNotNull()).select("nb_id", "repo_id")
+    used = (libraries.select("nb_id", F.explode("libraries").alias("library")).join(lines, "nb_id")
+            .select("repo_id", "library").distinct())
+    owners = repos.where(F.col("owner_login").isNotNull()).select("repo_id", "owner_login").distinct()
+    first = (used.join(months.select("repo_id", "month"), "repo_id").join(owners, "repo_id")
+             .groupBy("library", "owner_login").agg(F.min("month").alias("month")))
+    return first.groupBy("library", "month").agg(F.count(F.lit(1)).alias("new_owners"))
+
+
 def library_trend(counts: DataFrame, library: str) -> DataFrame:
     """``month, notebook_count`` of one library in month order; stored batches add up."""
     return (counts.where(F.col("library") == F.lit(library))

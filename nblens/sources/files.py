@@ -73,21 +73,27 @@ def scan_metadata_folder(spark: SparkSession, root: str) -> DataFrame:
     return files.select(repo_id(F.col("path")).alias("repo_id"), "content").where(F.col("repo_id").isNotNull())
 
 
-def _csv(spark: SparkSession, path: str) -> DataFrame:
-    # Quoted fields may hold doubled quotes and line breaks; every column is read as text.
-    return (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+def _csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    # Quoted fields may hold doubled quotes; every column is read as text.
+    return (spark.read.option("header", "true").option("escape", '"').option("multiLine", line_breaks)
             .option("inferSchema", "false").csv(path))
 
 
-def scan_notebook_index(spark: SparkSession, path: str) -> DataFrame:
-    """``nb_id, repo_id`` from a notebook index CSV (header ``nb_id,repo_id``)."""
-    df = _csv(spark, path)
+def scan_notebook_index(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """``nb_id, repo_id`` from a notebook index CSV (header ``nb_id,repo_id``).
+
+    With ``line_breaks`` quoted fields may hold some; one task then reads each file.
+    """
+    df = _csv(spark, path, line_breaks)
     return df.select(F.col("nb_id").try_cast("bigint").alias("nb_id"), F.col("repo_id").try_cast("bigint").alias("repo_id"))
 
 
-def scan_repository_index(spark: SparkSession, path: str) -> DataFrame:
-    """``repo_id, owner_login`` from a repository index CSV."""
-    df = _csv(spark, path)
+def scan_repository_index(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """``repo_id, owner_login`` from a repository index CSV.
+
+    With ``line_breaks`` quoted fields may hold some; one task then reads each file.
+    """
+    df = _csv(spark, path, line_breaks)
     return df.select(F.col("repo_id").try_cast("bigint").alias("repo_id"), F.col("owner_login"))
 
 

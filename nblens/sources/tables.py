@@ -16,7 +16,7 @@ from nblens.functions.paths import notebook_id, repo_id
 
 TABLES = (
     "notebook_index", "repository_index", "repo_metadata", "notebook_files",
-    "library_catalog", "collection_pages", "dataset_archives",
+    "library_catalog", "collection_pages", "dataset_archives", "r_notebook_files",
 )
 
 
@@ -59,17 +59,18 @@ class Corpus:
         return self.table("library_catalog").select(F.col("libraries").alias("library"), "category")
 
     # Files -------------------------------------------------------------------
-    def notebook_files(self, with_time: bool = False, with_path: bool = False) -> DataFrame:
+    def notebook_files(self, with_time: bool = False, with_path: bool = False, table: str = "notebook_files") -> DataFrame:
         """``nb_id, content`` for files named ``nb_<id>.ipynb``.
 
         On request also ``modified_at``, or ``path`` and ``data_file``, the Parquet file of the row.
+        ``table`` may name the files of another crawl.
         """
         cols = [notebook_id(F.col("path")).alias("nb_id"), F.col("content")]
         if with_time:
             cols.append(F.col("modified_at"))
         if with_path:
             cols += [F.col("path"), F.col("_metadata.file_path").alias("data_file")]
-        files = self.table("notebook_files").select(*cols).where(F.col("nb_id").isNotNull())
+        files = self.table(table).select(*cols).where(F.col("nb_id").isNotNull())
         return spread_coarse_scan(files)
 
     def notebook_file_names(self) -> DataFrame:

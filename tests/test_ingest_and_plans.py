@@ -249,7 +249,7 @@ def test_csv_indexes(spark, scratch):
         fh.write("Libraries\nnumpy\npandas\ntorch\n")
     index = [tuple(r) for r in fs.scan_notebook_index(spark, os.path.join(folder, "notebooks.csv")).collect()]
     assert sorted(index, key=str) == sorted([(1, 10), (2, None), (3, 11), (1, 10)], key=str)
-    repos = {r[0]: r[1] for r in fs.scan_repository_index(spark, os.path.join(folder, "repositories.csv")).collect()}
+    repos = {r[0]: r[1] for r in fs.scan_repository_index(spark, os.path.join(folder, "repositories.csv"), line_breaks=True).collect()}
     assert repos == {10: "ann", 11: 'b,"ob"\nsecond line', 12: None}
     catalog = [r[0] for r in fs.scan_library_catalog(spark, os.path.join(folder, "LibraryCategory.csv")).collect()]
     assert sorted(catalog) == ["numpy", "pandas", "torch"]
