@@ -36,11 +36,12 @@ class Vocabulary:
         self.entries = entries
         self.lengths = np.array([len(x) for x in entries], dtype=np.int64)
 
-    def ids(self, text: str) -> np.ndarray:
+    def ids(self, text: str) -> np.ndarray | None:
+        """Ids of a text with a space in front; None if they don't spell it again."""
         raise NotImplementedError
 
-    def spells(self, ids: np.ndarray, expected: bytes) -> bool:
-        return b"".join(map(self.entries.__getitem__, ids.tolist())) == expected
+    def spells(self, ids: list[int], expected: str) -> bool:
+        return b"".join(map(self.entries.__getitem__, ids)) == expected.encode()
 
 
 class ByteLevel(Vocabulary):
@@ -57,9 +58,12 @@ class ByteLevel(Vocabulary):
         for entry, number in vocabulary.items():
             entries[number] = bytes(byte_of[c] for c in entry)
         super().__init__(entries)
+        # With an entry for every byte and texts taken as they are, nothing can be spelled otherwise.
+        self.exact = self.encoder.tokenizer.normalizer is None and {bytes([b]) for b in range(256)} <= set(entries)
 
-    def ids(self, text: str) -> np.ndarray:
-        return np.frombuffer(self.encoder.encode(" " + text), dtype="<u4").astype(np.int64)
+    def ids(self, text: str) -> np.ndarray | None:
+        ids = np.frombuffer(self.encoder.encode(" " + text), dtype="<u4").astype(np.int64)
+        return ids if self.exact or self.spells(ids.tolist(), " " + text) else None
 
 
 class Pieces(Vocabulary):
@@ -72,8 +76,9 @@ class Pieces(Vocabulary):
         super().__init__([bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
                           for i, piece in enumerate(map(self.model.id_to_piece, range(self.model.get_piece_size())))])
 
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.model.encode(text), dtype=np.int64)
+    def ids(self, text: str) -> np.ndarray | None:
+        ids = self.model.encode(text)
+        return np.array(ids, dtype=np.int64) if self.spells(ids, " " + text) else None
 
 
 class Groups(NamedTuple):
@@ -169,8 +174,8 @@ class Aligner:
     def encoded(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids on both sides; none where either side doesn't spell the text."""
         if text:
-            a, b, expected = self.a.ids(text), self.b.ids(text), b" " + text.encode()
-            if self.a.spells(a, expected) and self.b.spells(b, expected):
+            a, b = self.a.ids(text), self.b.ids(text)
+            if a is not None and b is not None:
                 return a, b
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
 

@@ -10,6 +10,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from nblens.llm import alignment, minhash, negatives, tokens
 
@@ -136,19 +137,22 @@ def test_token_alignment(spark):
     draw = random.Random(8)
     # Made-up texts: "▁" is read as a space by one side, so its text has no tokens.
     texts = [None, "", " ", "Hello world", "naïve café 中文字 🙂🙂", "a▁b", "<|endoftext|> <s> </s> <0x0A>", "\x00\x01\r\n\t \t",
-             " " * 5000, "ab" * 3000, "é ﬁ \xa0 　x", "I'll they're  it 's"]
+             " " * 5000, "ab" * 3000, "é ﬁ \xa0 　x", "I'll they're  it 's", "  two  spaces  ", "end ", "   "]
     texts += ["".join(draw.choices("abc déΩ中\n'1. ", k=draw.randrange(400))) for _ in range(60)] + [texts[3]]
     rows = [(i, t, "clash", 1, "clash", 2, None) for i, t in enumerate(texts)]
     path_a, path_b = (tokens.vocabulary_path(n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     found = {r.doc_id: r for r in alignment.align(spark.createDataFrame(rows, SCHEMA).repartition(3), path_a, path_b).collect()}
 
     side_a, side_b = alignment.ByteLevel(path_a), alignment.Pieces(path_b)
+    library_a = Tokenizer.from_file(path_a)
+    library_a.encode_special_tokens = True
     groups, docs = {}, Counter()
     for i, text in enumerate(texts):
         groups[i] = []
         if not text or "▁" in text:
             continue
         sides = [v.ids(text).tolist() for v in (side_a, side_b)]
+        assert sides == [library_a.encode(" " + text, add_special_tokens=False).ids, side_b.model.encode(text)]
         ends = [np.cumsum([len(v.entries[t]) for t in ids]).tolist() for v, ids in zip((side_a, side_b), sides, strict=True)]
         assert all(b"".join(v.entries[t] for t in ids) == b" " + text.encode()
                    for v, ids in zip((side_a, side_b), sides, strict=True))
