@@ -27,12 +27,17 @@ BINS = 1 << 15
 TEXT_WEIGHT = 60.0
 HOST_STRENGTH = 5.0
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|nav)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
+# Each of these runs to the end of the page if it isn't closed, so no part of a page is searched twice.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_TAG = re.compile(r"<[^>]*(?:>|\Z)")
+_MENU, _MENU_END = re.compile(r"<nav\b.*?</nav\s*>", re.S | re.I), re.compile(r"</nav\s*>", re.I)
 
 
 def page_text(markup: str | None) -> str:
-    """What a page shows: no tags, scripts, styles, comments or menus."""
-    return html.unescape(_HIDDEN.sub(" ", markup or ""))
+    """What a page shows: no tags, scripts, styles, comments or menus; a menu that isn't closed is text."""
+    shown = _HIDDEN.sub(" ", markup or "")
+    closed = max((end.end() for end in _MENU_END.finditer(shown)), default=0)
+    return html.unescape(_TAG.sub(" ", _MENU.sub(" ", shown[:closed]) + shown[closed:]))
 
 
 def trigram_counts(text: str) -> np.ndarray:
@@ -97,7 +102,7 @@ def identify(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     languages, model = train(labelled)
     n = len(languages)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1))
-    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([a-z]+)""", 1))
+    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?([a-z]+)""", 1))
     rows = pages.select("page_id", host.alias("host"), declared.alias("declared"), "html")
     if not n:
         return rows.select("page_id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"),

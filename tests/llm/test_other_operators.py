@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +82,17 @@ def test_separate_clusters_are_all_reached(n, clusters, draws):
         right = np.argsort(-(queries @ vectors.T), axis=1)[:, :20]
         hits = [len(set(a) & set(b)) for a, b in zip(found.tolist(), right.tolist(), strict=True)]
         assert min(hits) >= 10 and np.mean(hits) >= 19
+
+
+@pytest.mark.parametrize("part", ["<script>", "<!--", "<", "<nav>", "</nav ", "<style a", "&", "<html lang "])
+def test_unclosed_markup_takes_linear_time(part):
+    start = time.process_time()
+    text = languages.page_text("seen " + part * ((1 << 20) // len(part)))
+    assert text.startswith("seen") and time.process_time() - start < 10  # minutes if each part were searched to the end
+
+
+def test_page_text():
+    page = ("<p>one</p><!-- no --><script>no</script ><NAV><a>no</a></nav>two &amp; <style>no</style>"
+            "<nav>three <b>four</b> <script> no")
+    assert languages.page_text(page).split() == ["one", "two", "&", "three", "four"]
+    assert languages.page_text(None) == ""
