@@ -4,11 +4,15 @@ In a participant's view their own turns are those of the assistant, which the mo
 other participants' turns come from users who go by their names, and system turns stay as they
 are.  A view is a row per turn in turn order, never one long text, so a conversation may be of
 any length; joining the ``text`` of its rows gives the rendered dialogue.
+
+Turns begin with ``<|role|>`` and end with ``<|end|>``.  So that nobody can write a turn for someone
+else, ``<|`` and ``|>`` in texts and names get a backslash in between (as does a backslash after
+``<`` or ``|``, so that the original can be read back).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nblens.sources.store import stored
@@ -16,6 +20,11 @@ from nblens.sources.store import stored
 SYSTEM = "system"
 
 
+def escaped(text: Column) -> Column:
+    """A text in which no turn can begin or end."""
+    return F.regexp_replace(text, F.lit(r"<(?=[\\|])|\|(?=[\\>])"), F.lit(r"$0\\"))
+
+
 def perspectives(turns: DataFrame) -> DataFrame:
     """Every dialogue of ``turns`` (``conv_id, turn, role, text``) as each participant sees it.
 
@@ -28,12 +37,12 @@ def perspectives(turns: DataFrame) -> DataFrame:
     speaks = F.col("role").isNotNull() & (F.lower("role") != SYSTEM)
     people = stored(turns.where(speaks).select(F.col("conv_id").alias("of"), F.col("role").alias("perspective"))
                     .distinct(), "participants")
-    rows = (turns.select("conv_id", "turn", F.col("role").alias("speaker"), F.coalesce("text", F.lit("")).alias("said"))
+    rows = (turns.select("conv_id", "turn", F.col("role").alias("speaker"), escaped(F.coalesce("text", F.lit(""))).alias("said"))
             .join(people, F.col("conv_id").eqNullSafe(F.col("of"))))
     own = F.coalesce(F.col("speaker") == F.col("perspective"), F.lit(False))
     role = (F.when(own, "assistant").when(F.lower("speaker") == SYSTEM, SYSTEM).otherwise("user"))
     name = F.when(role == "user", F.col("speaker"))
-    head = F.concat(F.lit("<|"), role, F.coalesce(F.concat(F.lit(" name="), name), F.lit("")), F.lit("|>\n"))
+    head = F.concat(F.lit("<|"), role, F.coalesce(F.concat(F.lit(" name="), escaped(name)), F.lit("")), F.lit("|>\n"))
     end = F.lit("<|end|>\n")
     rows = rows.withColumns({"role": role, "name": name, "head": head, "own": own})
     learn_from = F.length("head")
