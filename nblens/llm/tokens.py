@@ -2,7 +2,7 @@
 
 A text is encoded in pieces that begin at white space after something else.  The split patterns
 of byte-level and word-end BPE vocabularies never join the two, so the pieces' ids put together
-are those of the whole text, and each distinct piece is encoded once per Python worker.
+are those of the whole text, and a piece that a Python worker remembers is not encoded again.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -25,26 +26,49 @@ _WORD = f" ?[{LETTERS}]+(?=[{WHITE_SPACE}.,;:!?#*$%&|<>()]|\\Z)"
 _PIECE = re.compile(f"{_WORD}|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 _IS_WORD = re.compile(f" ?[{LETTERS}]+").fullmatch
 
-# A worker remembers the ids of so many recent pieces at least, and twice as many at most.
-REMEMBERED = 100_000
+# About what a worker's recent pieces may take in memory, and those before them once more.
+REMEMBERED_BYTES = 64 << 20
+# A remembered piece takes so much beside its characters and ids.
+ENTRY_BYTES = 160
+LONGEST_REMEMBERED = 64
 
 
-class Encoder(dict):
-    """Ids of pieces under one vocabulary file of the tokenizers library, remembered while in use."""
+class Memory(dict):
+    """Values of ``find`` by string; short strings are remembered while they are in use."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find, self.older, self.room = find, {}, REMEMBERED_BYTES
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.find(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            self.room -= ENTRY_BYTES + 2 * len(key) + len(found)
+            if self.room < 0:
+                self.older, self.room = dict(self), REMEMBERED_BYTES
+                self.clear()
+            self[key] = found
+        return found
+
+
+class Encoder:
+    """Ids of texts under one vocabulary file of the tokenizers library."""
 
     _open: dict[str, Encoder] = {}
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.lower = self.tokenizer.model, self.tokenizer.normalizer is not None
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {n: spell(chr(n))[0][0] for n in range(256) if n == 32 or _IS_WORD(chr(n))}
-        self.older: dict[str, bytes] = {}
+        self.pieces = Memory(self.piece_ids)
 
     @classmethod
     def of(cls, path: str) -> Encoder:
@@ -52,28 +76,27 @@ class Encoder(dict):
             cls._open[path] = cls(path)
         return cls._open[path]
 
-    def __missing__(self, piece: str) -> bytes:
-        found = self.older.get(piece)
-        if found is None:
-            ids = self.word_ids(piece) if _IS_WORD(piece) else self.whole_ids(piece)
-            found = struct.pack(f"<{len(ids)}I", *ids)
-        self[piece] = found
-        return found
-
-    def whole_ids(self, piece: str) -> list[int]:
-        return self.tokenizer.encode(piece, add_special_tokens=False).ids
-
-    def word_ids(self, piece: str) -> list[int]:
-        """A word of plain letters needs no normalising or splitting, only the merges."""
-        if self.lower:
-            piece = piece.lstrip(" ").lower()
-        return [x.id for x in self.model.tokenize(piece.translate(self.spelling))]
+    def piece_ids(self, piece: str) -> bytes:
+        if _IS_WORD(piece):  # needs no normalising or splitting, only the merges
+            word = piece.lstrip(" ").lower() if self.lower else piece
+            ids = [x.id for x in self.model.tokenize(word.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
-        if len(self) > REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        return b"".join(map(self.__getitem__, _PIECE.findall(text)))
+        """Ids of a text in which names of special tokens are ordinary text."""
+        return b"".join(map(self.pieces.__getitem__, _PIECE.findall(text)))
+
+    def encode_special(self, text: str) -> bytes:
+        """Ids of a text in which names of special tokens stand for those tokens."""
+        if not any(name in text for name in self.special):
+            return self.encode(text)
+        self.tokenizer.encode_special_tokens = False
+        try:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        finally:
+            self.tokenizer.encode_special_tokens = True
 
 
 def vocabulary_path(name: str) -> str:
@@ -84,14 +107,15 @@ def vocabulary_path(name: str) -> str:
 def token_ids(text: Column, vocabulary: str, end_id: int | None = None) -> Column:
     """The ids of a text, null counting as empty, with ``end_id`` after them.
 
-    ``vocabulary`` is the path of a tokenizers file that executors can open.
+    ``vocabulary`` is the path of a tokenizers file that executors can open.  Where a text holds the
+    name of a special token, it gets that token's id, as from the library's own call.
     """
     end = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = Encoder.of(vocabulary)
-        return pa.array([encoder.encode(x.as_py() or "") + end for x in texts], pa.binary())
+        return pa.array([encoder.encode_special(x.as_py() or "") + end for x in texts], pa.binary())
 
     # Declared nondeterministic, or filters that Catalyst moves below it would encode all texts again.
     return encode.asNondeterministic()(text)

@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -23,7 +24,7 @@ def made_up_documents() -> list[tuple]:
     draw = random.Random(5)
     words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("", "n", "st", "é", ",")] + ["the", "of", "and"]
     shared = " ".join(draw.choices(words, k=45))
-    texts: list[str | None] = [None, "", " \n\t ", "one", "The  end", "|" * 400, "spam spam\n" * 60, shared, shared]
+    texts: list[str | None] = [None, "", " \n\t ", "one", "The  end", "one<|endoftext|> two", "|" * 400, "spam spam\n" * 60, shared, shared]
     for i in range(60):
         body = " ".join(draw.choices(words, k=draw.randrange(5, 300)))
         texts.append(body + ("\n" + shared + "\x0b tail" if i % 7 == 0 else ""))
@@ -175,20 +176,40 @@ def test_quality_counts(documents, rows):
     assert quality.keep_good(documents).columns == documents.columns
 
 
-def whole_ids(name: str, text: str | None) -> bytes:
+@lru_cache
+def library_tokenizer(name: str):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokens.vocabulary_path(name))
-    tokenizer.encode_special_tokens = True
+    return Tokenizer.from_file(tokens.vocabulary_path(name))
+
+
+def whole_ids(name: str, text: str | None, plain: bool = False) -> bytes:
+    tokenizer = library_tokenizer(name)
+    tokenizer.encode_special_tokens = plain
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4").tobytes()
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @pytest.mark.parametrize("text", [
     "it's I'm x'll 'll", "a  b   c\n\n d", "  x  y　\n z", "café café É e ́", "a\x1cb \x1c c", "½ 12 ab12",
-    "<|endoftext|> foo<|endoftext|>", "", "  ", "  tail  ", "the!!the a_b", "ΣΑΣ ǅ İ"])
+    "<|endoftext|> foo<|endoftext|>", "", "  ", "  tail  ", "the!!the a_b", "ΣΑΣ ǅ İ", " one", "\none", " \none", "\n one",
+    "one\ntwo", "one \ntwo", "one\n two", "one\n\ntwo", "one \ttwo", "one\t two", "one\ttwo three\t", "one\n", "\n", " ",
+    "a word, another; \"third\"\nword, it's", "\r\none\r\ntwo\r\n", "字" * 5000 + " 字"])
 def test_pieces_encode_like_whole_texts(name, text):
-    assert tokens.Encoder.of(tokens.vocabulary_path(name)).encode(text) == whole_ids(name, text)[:-4]
+    encoder = tokens.Encoder.of(tokens.vocabulary_path(name))
+    for _ in range(2):  # the second time from memory
+        assert encoder.encode(text) == whole_ids(name, text, plain=True)[:-4]
+        assert encoder.encode_special(text) == whole_ids(name, text)[:-4]
+
+
+def test_encoder_memory_is_bounded_by_bytes(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 10_000)
+    encoder = tokens.Encoder(tokens.vocabulary_path("byte_bpe_50k.json"))
+    text = " ".join(f"word{i} wörd" for i in range(500)) + " " + "x" * 1000
+    assert encoder.encode(text) == whole_ids("byte_bpe_50k.json", text)[:-4]
+    memory = encoder.pieces
+    assert max(len(memory), len(memory.older)) < 10_000 / tokens.ENTRY_BYTES
+    assert max(map(len, memory)) <= tokens.LONGEST_REMEMBERED
 
 
 def test_packing(documents, rows):
