@@ -5,8 +5,9 @@ over a sixteenth of the nodes below it (near the top, a quarter), and stored as
 neighbours.  Every shard is searched for all queries, block by block, and the shards' results are
 merged.  Building and searching both follow many nodes or queries through the graph at once.
 
-A further coordinate gives all vectors the same length, which makes the largest inner product
-the smallest angle and so keeps long vectors from hiding the rest of the graph.
+A further coordinate gives all vectors of a shard the same length, which makes the largest inner
+product the smallest angle and so keeps long vectors from hiding the rest of the graph.  Shards hold
+vectors of similar magnitude, each on its own scale, so that this coordinate never drowns the others.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ SHARD_ROWS = 16_384
 LINKS = 24
 BEAM = 64
 BLOCK = 512
+# So many queries travel together with one copy of a shard's graph.
+QUERY_ROWS = 8192
+# The largest components within a shard differ by a factor below two to this power.
+BAND_BITS = 6
 LAYER_SHARE = 16
 FIRST_BLOCK_SHARE = 4
 
@@ -158,12 +163,24 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.stack([x.values.to_numpy(zero_copy_only=False) for x in column]).astype(np.float64)
 
 
+def _lifted(vectors: np.ndarray, band: int) -> np.ndarray:
+    """A shard's vectors scaled to about one, with the coordinate that makes their lengths equal."""
+    scaled = np.ldexp(vectors, -BAND_BITS * (band + 1))
+    norm2 = np.einsum("nd,nd->n", scaled, scaled)
+    return np.column_stack([scaled, np.sqrt(norm2.max() - norm2)]).astype(np.float32)
+
+
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id, vector, dims, norm2`` of vectors that are not null or zero and have finite numbers only."""
+    """``vec_id, vector, dims, band`` of vectors that are not null or zero and have finite numbers only.
+
+    Vectors of one ``band`` have largest components of similar magnitude.
+    """
     vector = F.col("embedding").cast("array<double>")
-    norm2 = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)  # null or not finite if any number is
-    rows = vectors.select("vec_id", vector.alias("vector"), F.size("embedding").alias("dims"), norm2.alias("norm2"))
-    return rows.where((F.col("norm2") > 0) & (F.col("norm2") < float("inf")) & F.col("vec_id").isNotNull())
+    largest = F.array_max(F.transform(vector, F.abs))
+    finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))  # null if any number is; NaN is above infinity
+    rows = vectors.where(F.col("vec_id").isNotNull() & finite & (largest > 0))
+    return rows.select("vec_id", vector.alias("vector"), F.size("embedding").alias("dims"),
+                       F.floor(F.log2(largest) / BAND_BITS).cast("int").alias("band"))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -176,53 +193,51 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     rows = stored(usable(vectors), "vectors")
     of_equal = F.row_number().over(Window.partitionBy("dims", "vector").orderBy("vec_id"))
     nodes = (rows.withColumn("n", of_equal).where(F.col("n") <= k + 1)
-             .groupBy("dims", "vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"),
-                                            F.first("norm2").alias("norm2")))
+             .groupBy("dims", "band", "vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")))
     nodes = stored(nodes, "distinct-vectors")
-    sizes = {r["dims"]: (-(-r["n"] // SHARD_ROWS), r["most"])  # one row per vector length
-             for r in nodes.groupBy("dims").agg(F.count(F.lit(1)).alias("n"), F.max("norm2").alias("most")).collect()}
-    if not sizes:
-        return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.col("norm2").alias("score"))
-    shards = F.create_map(*(F.lit(x) for d, (n, _) in sizes.items() for x in (d, n)))
-    shard = F.pmod(F.xxhash64("vector"), shards[F.col("dims")]).cast("int")
+    # One row per vector length and band, of which there are at most 2,100 / BAND_BITS.
+    shards = F.broadcast(nodes.groupBy("dims", "band").agg(F.ceil(F.count(F.lit(1)) / SHARD_ROWS).alias("shards")))
+    nodes = nodes.join(shards, ["dims", "band"]).withColumn("shard", F.pmod(F.xxhash64("vector"), "shards").cast("int"))
 
     def index(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        dims = table["dims"][0].as_py()
+        dims, band, shard = (table[c][0].as_py() for c in ("dims", "band", "shard"))
         own = _matrix(table["vector"].chunk(0))
-        lift = np.sqrt(np.maximum(sizes[dims][1] - np.einsum("nd,nd->n", own, own), 0))
-        graph = build(np.column_stack([own, lift]).astype(np.float32))
-        row = {"dims": dims, "shard": table["shard"][0].as_py(), "vectors": own.tobytes(),
+        graph = build(_lifted(own, band))
+        row = {"dims": dims, "band": band, "shard": shard, "vectors": own.tobytes(),
                "ids": table["ids"].to_pylist(), "nodes": [x.astype("i4").tobytes() for x, _ in graph.layers],
                "links": [x.astype("i4").tobytes() for _, x in graph.layers]}
         return pa.Table.from_pylist([row], schema=schema)
 
-    schema = pa.schema([("dims", pa.int32()), ("shard", pa.int32()), ("vectors", pa.binary()),
+    schema = pa.schema([("dims", pa.int32()), ("band", pa.int32()), ("shard", pa.int32()), ("vectors", pa.binary()),
                         ("ids", pa.list_(pa.list_(pa.int64()))), ("nodes", pa.list_(pa.binary())),
                         ("links", pa.list_(pa.binary()))])
-    graphs = stored(nodes.withColumn("shard", shard).groupBy("dims", "shard").applyInArrow(
-        index, "dims int, shard int, vectors binary, ids array<array<long>>, nodes array<binary>, links array<binary>"),
-        "graphs")
+    graphs = stored(nodes.groupBy("dims", "band", "shard").applyInArrow(
+        index, "dims int, band int, shard int, vectors binary, ids array<array<long>>, nodes array<binary>, "
+               "links array<binary>"), "graphs")
 
     queries = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "vector", "dims")
-    # Queries travel to every shard in blocks.
-    blocks = queries.groupBy("dims", F.floor(F.col("query_id") / (BLOCK * 20)).alias("block")).agg(
-        F.collect_list(F.struct("query_id", "vector")).alias("queries"))
-    blocks = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), (shards[F.col("dims")] - 1).cast("int"))))
+    # Queries travel to every shard in blocks of even size.
+    n_blocks = F.broadcast(queries.groupBy("dims").agg(F.ceil(F.count(F.lit(1)) / QUERY_ROWS).alias("n_blocks")))
+    blocks = (queries.join(n_blocks, "dims").groupBy("dims", F.pmod(F.xxhash64("query_id"), "n_blocks").alias("block"))
+              .agg(F.collect_list(F.struct("query_id", "vector")).alias("queries")))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards").cast("int") - 1))
+    blocks = blocks.join(shards, "dims").withColumn("shard", every_shard)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 own = np.frombuffer(batch["vectors"][i].as_buffer()).reshape(-1, batch["dims"][i].as_py())
-                lift = np.sqrt(np.maximum(sizes[own.shape[1]][1] - np.einsum("nd,nd->n", own, own), 0))
-                lifted = np.column_stack([own, lift]).astype(np.float32)
+                lifted = _lifted(own, batch["band"][i].as_py())
                 graph = Graph([(np.frombuffer(a.as_buffer(), "i4"),
                                 np.frombuffer(b.as_buffer(), "i4").reshape(len(own), -1))
                                for a, b in zip(batch["nodes"][i], batch["links"][i], strict=True)])
                 ids = batch["ids"][i].as_py()
                 asked = batch["queries"][i].values
                 vectors_, query_ids = _matrix(asked.field("vector")), asked.field("query_id").to_pylist()
-                flat = np.column_stack([vectors_, np.zeros(len(vectors_))]).astype(np.float32)
+                # A query's own length doesn't change the order of its neighbours.
+                flat = vectors_ / np.abs(vectors_).max(axis=1, keepdims=True)
+                flat = np.column_stack([flat, np.zeros(len(flat))]).astype(np.float32)
                 for at in range(0, len(flat), BLOCK):
                     found = search(lifted, graph, flat[at:at + BLOCK], max(2 * BEAM, 2 * k))
                     out: list[tuple[int, int, float]] = []
@@ -237,7 +252,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                         columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
                         names=["query_id", "vec_id", "score"])
 
-    found = blocks.join(graphs, ["dims", "shard"]).select("dims", "vectors", "ids", "nodes", "links", "queries"
-                                                          ).mapInArrow(look_up, "query_id long, vec_id long, score double")
+    found = (blocks.join(graphs, ["dims", "band", "shard"])
+             .select("dims", "band", "vectors", "ids", "nodes", "links", "queries")
+             .mapInArrow(look_up, "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -71,6 +71,25 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_of_very_uneven_lengths(spark):
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(3000, 16)) * draw.uniform(0.5, 2, size=(3000, 1))
+    vectors[11] *= 10_000
+    vectors[20] *= 1e-30
+    vectors[40] *= 1e-200
+    rows = [(i, v.tolist(), "clash", 1) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, band string, shards int")
+    found: dict[int, set[int]] = {}
+    for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0, 20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = []
+    for query in range(0, 3000, 20):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits.append(len(found[query] & set(np.argsort(-scores)[:20].tolist())))
+    assert np.mean(hits) >= 18 and min(hits) >= 10
+
+
 @pytest.mark.parametrize("n, clusters, draws", [(5000, 3, 1), (400, 3, 5), (462, 7, 40)])
 def test_separate_clusters_are_all_reached(n, clusters, draws):
     for seed in range(draws):
