@@ -15,17 +15,20 @@ from pyspark.sql import functions as F
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 
-# Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that", "for", "with", "was",
-    "de", "la", "le", "les", "des", "et", "en", "un", "une", "que",
-    "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "nicht",
-    "el", "los", "las", "del", "por", "con", "para", "una", "y", "no",
-)
+# Frequent function words of the languages that the stop-word rule can judge.
+STOP_WORDS = {
+    "en": ("the", "of", "and", "to", "in", "is", "that", "for", "with", "was"),
+    "fr": ("de", "la", "le", "les", "des", "et", "en", "un", "une", "que"),
+    "de": ("der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "nicht"),
+    "es": ("el", "los", "las", "del", "por", "con", "para", "una", "y", "no"),
+}
 
 
 class Rule(NamedTuple):
-    """A document fails when ``measure`` lies outside ``low`` to ``high``; None leaves a side open."""
+    """A document fails when ``measure`` lies outside ``low`` to ``high``; None leaves a side open.
+
+    A measure that is null, since it says nothing about the text, fails no document.
+    """
 
     measure: str
     low: float | None
@@ -33,7 +36,7 @@ class Rule(NamedTuple):
 
 
 # Texts of fewer than 50 words or with most words in repeated passages carry little to learn
-# from; the other bounds are far outside what prose reaches in the four languages.
+# from; the other bounds are far outside what prose reaches.
 BASE_RULES = (Rule("n_words", 50, None), Rule("repeated_share", None, 0.5))
 TEXT_RULES = (
     Rule("mean_word_length", 2.5, 15),
@@ -86,7 +89,7 @@ def repeated_words(words: Column, window: int = 3) -> Column:
 def text_counts(text: Column) -> Column:
     """Counts of one text as a struct of longs; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    stop_words = [*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS)]
+    stop_words = sorted({form for own in STOP_WORDS.values() for w in own for form in (w, w.capitalize())})
 
     def count(words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
@@ -109,9 +112,9 @@ def _fails(rules: tuple[Rule, ...], measures: dict[str, Column]) -> Column:
     for rule in rules:
         value = measures[rule.measure]
         if rule.low is not None:
-            outside = outside | (value < rule.low)
+            outside = outside | F.coalesce(value < rule.low, F.lit(False))
         if rule.high is not None:
-            outside = outside | (value > rule.high)
+            outside = outside | F.coalesce(value > rule.high, F.lit(False))
     return outside
 
 
@@ -119,18 +122,21 @@ def judge(documents: DataFrame, base: tuple[Rule, ...] = BASE_RULES,
           rules: tuple[Rule, ...] = TEXT_RULES) -> DataFrame:
     """Counts and verdict per document: the input row as ``doc``, the counts, ``base_failed`` and ``kept``.
 
-    Every row gets a verdict; null and empty texts have no words and fail.
+    ``documents`` has ``text`` and ``lang``, a language code such as ``en`` or ``en-GB``.  Stop words count
+    only against texts of a language in ``STOP_WORDS``; texts of other or unknown languages go by the
+    other rules.  Every row gets a verdict; null and empty texts have no words and fail.
     """
     # Emitted by a generator, so that the counts are computed once and not again in each rule.
     rows = documents.select(F.struct("*").alias("doc"), F.explode(F.array(text_counts(F.col("text")))).alias("n"))
     rows = rows.select("doc", "n.*")
     words, lines = (F.greatest(F.col(c), F.lit(1)) for c in ("n_words", "n_lines"))
+    language = F.lower(F.substring_index(F.col("doc.lang"), "-", 1))
     measures = {
         "n_words": F.col("n_words"),
         "repeated_share": F.col("n_repeat_words") / words,
         "mean_word_length": F.col("word_chars") / words,
         "symbols_per_word": F.col("n_symbols") / words,
-        "stop_word_share": F.col("n_stop_words") / words,
+        "stop_word_share": F.when(language.isin(*STOP_WORDS), F.col("n_stop_words") / words),
         "duplicate_line_share": F.col("n_dup_lines") / lines,
     }
     return (rows.withColumn("base_failed", _fails(base, measures))

@@ -176,6 +176,14 @@ def test_quality_counts(documents, rows):
     assert quality.keep_good(documents).columns == documents.columns
 
 
+def test_stop_words_count_only_in_languages_with_a_list(spark):
+    # Made-up prose without any listed stop word.
+    russian = " ".join(f"слово{i} дерево{i * 7} река{i * 3}" for i in range(70))
+    rows = [(1, russian, "ru"), (2, russian, None), (3, russian, "en"), (4, russian, "EN-gb"), (5, "one " * 80, "ru")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good(table).collect()} == {1, 2}
+
+
 @lru_cache
 def library_tokenizer(name: str):
     from tokenizers import Tokenizer
