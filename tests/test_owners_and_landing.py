@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nblens.jobs import ingest, serving
+from nblens.operators import similarity
 from nblens.operators.similarity import similar_owners
 from nblens.plans import landing, refresh
 from nblens.plans.removal import remove_owner
@@ -50,6 +51,22 @@ def test_similar_owners_of_nobody(spark):
     assert similar_owners(spark.createDataFrame([], "owner_login string, library string")).count() == 0
 
 
+def test_similar_owners_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "ASKED_SETS", 64)
+    monkeypatch.setattr(similarity, "OTHER_SETS", 150)
+    monkeypatch.setattr(similarity, "SLICE_SETS", 20)
+    draw = random.Random(3)
+    common, rare = [f"lib{i}" for i in range(25)], [f"rare{i}" for i in range(400)]
+    libraries = {f"owner{i}": set(draw.sample(common, draw.randint(5, 20)) + draw.sample(rare, draw.randint(0, 3)))
+                 for i in range(500)}
+    owners = spark.createDataFrame([(o, o, sorted(x)) for o, x in libraries.items()],
+                                   "owner_login string, set_id string, libraries array<string>")
+    pairs = similarity.similar_sets(similarity.distinct_sets(owners, 3), 4)
+    assert pairs.count() <= 500 * 4 * 4  # nearly all 250,000 pairs have a library in common
+    profile = spark.createDataFrame([(o, x) for o, mine in libraries.items() for x in mine], "owner_login string, library string")
+    assert {tuple(r) for r in similar_owners(profile, 3).collect()} == nearest(libraries, 3)
+
+
 def _tables(store: TableStore) -> dict[str, Counter]:
     return {name: Counter(str(r) for r in store.read(name).collect()) for name in refresh.SERVING_TABLES}
 
