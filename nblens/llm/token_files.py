@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nblens.llm.tokens import with_token_ids
+from nblens.llm.tokens import ids_by_byte, with_token_ids
 from nblens.sources.store import stored
 
 LANE = 64
@@ -112,7 +112,7 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, dtype=np.int64)
     for batch in batches:
         for ids in batch["ids"]:
-            own = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"), minlength=len(total))
+            own = np.bincount(ids_by_byte(ids), minlength=len(total))
             own[: len(total)] += total
             total = own
     ids = np.flatnonzero(total)
@@ -122,7 +122,8 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def write_tokens(tokens: DataFrame, path: str) -> None:
     """Write the documents of ``tokens`` (``doc_id, ids``) to the new folder ``path``, by ascending id.
 
-    ``tokens`` is read three times, so it should be stored.  Documents without an id come first.
+    ``ids`` are in order of their bytes, as ``with_token_ids`` gives them on request.  ``tokens`` is read
+    three times, so it should be stored.  Documents without an id come first.
     """
     spark = tokens.sparkSession
     counts = tokens.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
@@ -152,7 +153,7 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
         size = 0
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
-                own = np.frombuffer(ids.as_buffer(), dtype="<u4")
+                own = ids_by_byte(ids)
                 if arrays and size + len(own) > BLOCK_TOKENS:
                     yield emit()
                     block, before, size, doc_ids, arrays = block + 1, before + size, 0, [], []
@@ -195,4 +196,4 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 def write_documents(documents: DataFrame, path: str, vocabulary: str, end_id: int) -> None:
     """Encode whole texts (null counts as empty), end each with ``end_id``, and write them to ``path``."""
-    write_tokens(stored(with_token_ids(documents, vocabulary, end_id), "token-ids"), path)
+    write_tokens(stored(with_token_ids(documents, vocabulary, end_id, by_byte=True), "token-ids"), path)

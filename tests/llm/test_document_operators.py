@@ -10,6 +10,7 @@ from collections import Counter
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,6 +211,21 @@ def test_pieces_encode_like_whole_texts(name, text):
         assert encoder.encode_special(text) == whole_ids(name, text)[:-4]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_token_ids_of_a_column(name, monkeypatch):
+    # Made-up texts of spaces, marks, combining characters and names of special tokens.
+    draw = random.Random(7)
+    parts = [*" \n\t\x1c\x85\xa0\u2003\u3000\u201c'.,(<=09aAbsSéÀ×ñΣς漢\u0301\u0338\u0307İI", " the", "'s", "😀", ". ", " a"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(3000)]
+    texts += [None, "", "one <|endoftext|> two", "the end " * 2000, None]
+    monkeypatch.setattr(tokens, "CUT_BYTES", 5000)
+    encoder = tokens.Encoder(tokens.vocabulary_path(name))
+    looked_up = []
+    monkeypatch.setattr(encoder.pieces, "find", lambda x: looked_up.append(x) or encoder.piece_ids(x))
+    assert encoder.encode_column(pa.array(texts)[1:], 2).to_pylist() == [whole_ids(name, x) for x in texts[1:]]
+    assert len(looked_up) == len(set(looked_up))
+
+
 def test_encoder_memory_is_bounded_by_bytes(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 10_000)
     encoder = tokens.Encoder(tokens.vocabulary_path("byte_bpe_50k.json"))
