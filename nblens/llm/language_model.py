@@ -2,11 +2,11 @@
 
 The model predicts the class of the next word from the two words before it: the most frequent
 words are classes of their own, the end of a text is one, and all other words go by their last
-two bytes.  Within such a class the word is predicted from the two words themselves, by a binary
+two bytes.  Within such a class the word is predicted from the two words themselves, by a Huffman
 tree whose leaves are the class's frequent words and one for all its others.  The number of words
-with vectors and leaves grows with the training texts, the work per word only with the tree's
-depth.  The other words share their leaf by smoothed frequency, so the probabilities of all words,
-unseen ones included, add up to one.
+with vectors and leaves grows with the training texts, the work per word only with the depth of its
+leaf, which is small for frequent words.  The other words share their leaf by smoothed frequency, so
+the probabilities of all words, unseen ones included, add up to one.
 
 Class vectors are trained by noise-contrastive estimation, the tree's by logistic regression at its
 nodes, each Spark task on all training texts of its partition, and averaged by their number of
@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nblens.llm.token_files import code_lengths
 from nblens.llm.words import text_bytes, word_values_and_ends
 from nblens.sources.store import stored
 
@@ -33,6 +34,7 @@ CLASSES = OWN_CLASS + 1 + ENDING_CLASSES
 END = OWN_CLASS
 START = CLASSES  # only ever a context
 DIMS = 32
+WIDTH = DIMS + 2
 NOISE = 64
 BATCH = 2048
 RATE = 0.1
@@ -43,6 +45,9 @@ SHARED_WORDS = 1 << 19
 VOCABULARY_GROWTH = 4
 WORD_RATE = 0.3
 BLOCK_ROWS = 128
+MAX_DEPTH = 24
+# Texts are cut into words together, about so many bytes at once.
+RUN_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -54,6 +59,27 @@ def words_and_endings(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values.view(np.int64), (ends.astype(np.int64) * 40503 >> 7) % ENDING_CLASSES + OWN_CLASS + 1
 
 
+# Stands after each text as a word of its own: a byte that UTF-8 never holds.
+_END_MARK = np.array([32, 255, 32], dtype=np.uint8)
+_END_VALUE = words_and_endings(_END_MARK)[0][0]
+
+
+def token_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The tokens of successive texts: how many texts, the words' values and their ending classes.
+
+    Each text closes with a token of class ``END``.
+    """
+    raw, bounds = text_bytes(texts)
+    a = 0
+    while a < len(texts):
+        b = max(a + 1, int(np.searchsorted(bounds, bounds[a] + RUN_BYTES, side="right")) - 1)
+        ends = np.repeat(bounds[a + 1:b + 1] - bounds[a], len(_END_MARK))
+        values, endings = words_and_endings(np.insert(raw[bounds[a]:bounds[b]], ends, np.tile(_END_MARK, b - a)))
+        endings[values == _END_VALUE] = END
+        yield b - a, values, endings
+        a = b
+
+
 class Model(NamedTuple):
     """Vectors of context classes, weights of the two context positions, vectors and biases of predicted classes."""
 
@@ -69,7 +95,8 @@ class Model(NamedTuple):
                    np.zeros((CLASSES, DIMS), np.float32), np.log(share).astype(np.float32))
 
     def predict(self, before: np.ndarray) -> np.ndarray:
-        return (self.context * self.position[0])[before[0]] + (self.context * self.position[1])[before[1]]
+        last, before_last = ((self.context * self.position[k]).take(before[k], axis=0) for k in (0, 1))
+        return last + before_last
 
     def tables(self) -> Tables:
         target = self.target.T.astype(np.float64)
@@ -96,12 +123,30 @@ class Tables(NamedTuple):
         return self.last[before[0], classes] + self.before_last[before[1], classes] - self.log_total[before[0], before[1]]
 
 
+def _logistic(x: np.ndarray) -> np.ndarray:
+    """The logistic function, which takes the place of ``x``."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
+
+
+def _ordered_sums(index: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different values of an ``index`` whose equal values stand together, the sum of the rows of
+    each, and their number.  Rows have an even number of columns."""
+    last = np.flatnonzero(np.append(index[1:] != index[:-1], True))
+    # Running sums are faster than separate ones, and two floats are added at once as a complex number.
+    sums = np.cumsum(rows.view(np.complex64), axis=0).take(last, axis=0).view(np.float32)
+    sums[1:] -= sums[:-1].copy()
+    return index[last], sums, np.diff(last, prepend=-1)
+
+
 def _sum_rows(index: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     order = np.argsort(index.astype(np.int16), kind="stable")  # short numbers sort in linear time
-    index = index[order]
-    first = np.flatnonzero(np.append(True, index[1:] != index[:-1]))
+    found, sums, _ = _ordered_sums(index[order], rows.take(order, axis=0))
     out = np.zeros((n, rows.shape[1]), dtype=np.float32)
-    out[index[first]] = np.add.reduceat(rows[order], first, axis=0)
+    out[found] = sums
     return out
 
 
@@ -123,72 +168,91 @@ class Trainer:
     def _step(self, before: np.ndarray, classes: np.ndarray) -> None:
         m = self.model
         q, noise = m.predict(before), self.draw.choice(CLASSES, NOISE, p=self.share)
-        right = np.einsum("nd,nd->n", q, m.target[classes]) + m.bias[classes] - self.log_noise[classes]
-        wrong = q @ m.target[noise].T + m.bias[noise] - self.log_noise[noise]
-        up = 1 / (1 + np.exp(np.clip(right, -30, 30)))  # how far each true class is from being told from noise
-        down = 1 / (1 + np.exp(np.clip(-wrong, -30, 30)))
-        dq = up[:, None] * m.target[classes] - down @ m.target[noise]
-        rows = np.concatenate([up[:, None] * q, -(down.T @ q)])
-        bias = np.concatenate([up, -down.sum(axis=0)])
-        both = _sum_rows(np.concatenate([classes, noise]), np.column_stack([rows, bias]), CLASSES)
+        true, false, odds = m.target.take(classes, axis=0), m.target[noise], m.bias - self.log_noise
+        # How far each true class is from being told from noise, and noise from a true class.
+        up = _logistic(-np.einsum("nd,nd->n", q, true) - odds[classes])
+        down = q @ false.T
+        down += odds[noise]
+        down = _logistic(down)
+        dq = up[:, None] * true - down @ false
+        rows = np.zeros((len(classes) + NOISE, DIMS + 2), dtype=np.float32)
+        rows[:len(classes), :DIMS], rows[len(classes):, :DIMS] = up[:, None] * q, -(down.T @ q)
+        rows[:len(classes), DIMS], rows[len(classes):, DIMS] = up, -down.sum(axis=0)
+        both = _sum_rows(np.concatenate([classes, noise]), rows, CLASSES)
         slopes = [_sum_rows(before[k], dq, CLASSES + 1) for k in (0, 1)]
         context = slopes[0] * m.position[0] + slopes[1] * m.position[1]
         position = np.stack([(x * m.context).sum(axis=0) for x in slopes])
-        for value, square, slope in zip(m, self.squares, (context, position, both[:, :-1], both[:, -1]), strict=True):
+        for value, square, slope in zip(m, self.squares, (context, position, both[:, :DIMS], both[:, DIMS]), strict=True):
             slope = slope / len(classes)
             square += slope * slope
             value += RATE * slope / np.sqrt(square)
 
 
 class Tree(NamedTuple):
-    """Binary trees of the words in each class, one after the other.
+    """Huffman trees of the words in each class, one after the other.
 
     A unit is a class, the start of a text, or a word with its own vector.  As a leaf, a class
-    stands for all its words without one.
+    stands for all its words without one.  ``code`` holds the way to a unit's leaf, a bit for each
+    node.  Codes are canonical: on every level the leaves come before the nodes, so a node's number
+    is the code so far plus what ``shift`` holds for its level and class.
     """
 
     class_of: np.ndarray
-    leaf: np.ndarray
+    code: np.ndarray
     depth: np.ndarray
-    first_node: np.ndarray
+    shift: np.ndarray
     bias: np.ndarray
 
     @classmethod
     def of(cls, word_classes: np.ndarray, counts: np.ndarray, others: np.ndarray) -> Tree:
-        """For words by falling count, and by class the count of its ``others``; nodes start at the words' shares."""
+        """For words with their counts, and by class the count of its ``others``; nodes start at the words' shares."""
         class_of = np.concatenate([np.arange(CLASSES + 1), word_classes])
         weight = np.concatenate([others, [1.0], counts])
-        order = np.argsort(class_of, kind="stable")
-        size = np.bincount(class_of, minlength=CLASSES + 1)
+        code, depth = np.zeros((2, len(class_of)), dtype=np.int64)
+        shift, nodes = np.zeros((MAX_DEPTH, CLASSES + 1), dtype=np.int64), 0
+        order, size = np.argsort(class_of, kind="stable"), np.bincount(class_of, minlength=CLASSES + 1)
         first = np.cumsum(size) - size
-        leaf = np.empty(len(order), dtype=np.int64)
-        leaf[order] = np.arange(len(order)) - np.repeat(first, size)
-        depth = np.ceil(np.log2(size)).astype(np.int64)
-        nodes = (1 << depth) - 1
-        bias = [np.zeros(0)]
-        for c in np.flatnonzero(depth):
-            sums = np.full(1 << depth[c], 1e-9)
-            sums[:size[c]] = weight[order[first[c]:first[c] + size[c]]]
-            levels = []
-            while len(sums) > 1:
-                left, right = sums[::2], sums[1::2]
-                levels.append(np.log(left / right))
-                sums = left + right
-            bias += levels[::-1]
-        return cls(class_of, leaf, depth[class_of], (np.cumsum(nodes) - nodes)[class_of],
-                   np.concatenate(bias).astype(np.float32))
-
-    def paths(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The nodes from the root to each unit's leaf: index into ``units``, node, and whether it goes left."""
-        depth = self.depth[units]
-        at = np.repeat(np.arange(len(units)), depth)
-        level = np.arange(len(at)) - np.repeat(np.cumsum(depth) - depth, depth)
-        below, leaf = depth[at] - level, self.leaf[units][at]
-        return at, self.first_node[units][at] + (1 << level) - 1 + (leaf >> below), (leaf >> below - 1) & 1 == 0
+        for c in np.flatnonzero(size > 1):
+            own = order[first[c]:first[c] + size[c]]
+            bits = code_lengths(weight[own], MAX_DEPTH)
+            by_length = np.argsort(bits, kind="stable")
+            own, bits = own[by_length], bits[by_length]
+            span = 1 << bits[-1] - bits
+            code[own], depth[own] = np.cumsum(span) - span >> bits[-1] - bits, bits
+            leaves, lowest = np.bincount(bits), 0
+            for level in range(bits[-1]):
+                shift[level, c] = nodes - lowest
+                nodes += (1 << level) - lowest
+                lowest = 2 * lowest + leaves[level + 1]
+        tree = cls(class_of, code, depth, shift, np.zeros(nodes, dtype=np.float32))
+        left_weight, all_weight = np.zeros((2, nodes))
+        for own, node, left in tree.levels(np.arange(len(class_of))):
+            left_weight += np.bincount(node, weight[own] * left, nodes)
+            all_weight += np.bincount(node, weight[own], nodes)
+        tree.bias[:] = np.log(left_weight / (all_weight - left_weight))
+        return tree
+
+    def places(self) -> np.ndarray:
+        """The place of each unit in an order in which, on every level, those below one node stand together."""
+        place = np.empty(len(self.code), dtype=np.int64)
+        place[np.lexsort((self.code << MAX_DEPTH - self.depth, self.class_of))] = np.arange(len(place))
+        return place
+
+    def levels(self, units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """From the roots down: which ``units`` have a node there, the node, and whether the way goes left."""
+        own, code, below, classes = np.arange(len(units)), self.code[units], self.depth[units], self.class_of[units]
+        for level in range(int(below.max(initial=0))):
+            deeper = np.flatnonzero(below)
+            own, code, below, classes = (x.take(deeper) for x in (own, code, below - 1, classes))
+            way = code >> below
+            yield own, self.shift[level].take(classes) + (way >> 1), way & 1 == 0
 
 
 class WordModel(NamedTuple):
-    """Vectors of the units one and two places back, one below the other, and of nodes, whose last column is a bias."""
+    """Vectors of the units one and two places back, one below the other, and of nodes.
+
+    After the dimensions comes a bias, then a zero that makes the number of columns even.
+    """
 
     context: np.ndarray
     node: np.ndarray
@@ -196,32 +260,39 @@ class WordModel(NamedTuple):
     @classmethod
     def unigram(cls, tree: Tree) -> WordModel:
         draw = np.random.default_rng(3)
-        context = draw.normal(0, 0.1, (2 * len(tree.leaf), DIMS + 1)).astype(np.float32)
-        context[:, -1] = 0.5  # with both places, the bias counts once
-        node = np.zeros((len(tree.bias), DIMS + 1), dtype=np.float32)
-        node[:, -1] = tree.bias
+        context = np.zeros((2 * len(tree.code), WIDTH), dtype=np.float32)
+        context[:, :DIMS + 1] = draw.normal(0, 0.1, (len(context), DIMS + 1))
+        context[:, DIMS] = 0.5  # with both places, the bias counts once
+        node = np.zeros((len(tree.bias), WIDTH), dtype=np.float32)
+        node[:, DIMS] = tree.bias
         return cls(context, node)
 
     def predict(self, before: np.ndarray) -> np.ndarray:
-        return self.context[before[0]] + self.context[before[1] + len(self.context) // 2]
+        return self.context.take(before[0], axis=0) + self.context.take(before[1] + len(self.context) // 2, axis=0)
 
-    def log_probability(self, tree: Tree, before: np.ndarray, units: np.ndarray) -> float:
-        """Natural logarithm of all ``units``, each given its class."""
-        total = 0.0
+    def log_probabilities(self, tree: Tree, before: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """Natural logarithms of ``units``, each given its class."""
+        logs = np.zeros(len(units))
         inner = np.flatnonzero(tree.depth[units])
+        inner = inner[np.argsort(units[inner])]  # vectors that are used together are read together
         for a in range(0, len(inner), BATCH):
             own = inner[a:a + BATCH]
-            at, node, left = tree.paths(units[own])
-            z = np.einsum("nd,nd->n", self.predict(before[:, own])[at], self.node[node])
-            total -= float(np.logaddexp(0, np.where(left, -z, z)).sum(dtype=np.float64))
-        return total
+            q = self.predict(before[:, own])
+            for at, node, left in tree.levels(units[own]):
+                z = np.einsum("nd,nd->n", q.take(at, axis=0), self.node.take(node, axis=0))
+                logs[own[at]] -= np.logaddexp(0, np.where(left, -z, z))
+        return logs
+
+    def log_probability(self, tree: Tree, before: np.ndarray, units: np.ndarray) -> float:
+        """Natural logarithm of all ``units``, each given its class."""
+        return float(self.log_probabilities(tree, before, units).sum())
 
 
 class WordTrainer:
     """Logistic regression at the nodes, with steps scaled by past gradients; only rows in use are touched."""
 
     def __init__(self, model: WordModel, tree: Tree):
-        self.model, self.tree = WordModel(*(x.copy() for x in model)), tree
+        self.model, self.tree, self.place = WordModel(*(x.copy() for x in model)), tree, tree.places()
         self.squares = [np.ones_like(x) for x in model]
         self.uses = [np.zeros(len(x), dtype=np.float32) for x in model]
         self.draw = np.random.default_rng(4)
@@ -230,35 +301,43 @@ class WordTrainer:
         order = self.draw.permutation(np.flatnonzero(self.tree.depth[units]))
         for a in range(0, len(order), BATCH):
             own = order[a:a + BATCH]
+            own = own[np.argsort(self.place[units[own]])]
             self._step(before[:, own], units[own])
 
     def _step(self, before: np.ndarray, units: np.ndarray) -> None:
         q = self.model.predict(before)
-        at, node, left = self.tree.paths(units)
-        vectors, asked = self.model.node[node], q[at]
-        z = np.einsum("nd,nd->n", asked, vectors)
-        miss = (left - 1 / (1 + np.exp(np.clip(-z, -30, 30)))).astype(np.float32)[:, None]
-        slope = np.add.reduceat(miss * vectors, np.flatnonzero(np.append(True, at[1:] != at[:-1])), axis=0)
-        slope[:, -1] = 0
-        self._move(1, node, miss * asked)
-        self._move(0, np.concatenate([before[0], before[1] + len(self.model.context) // 2]), np.concatenate([slope, slope]))
+        slope = np.zeros_like(q)
+        for at, node, left in self.tree.levels(units):
+            asked, vectors = q.take(at, axis=0), self.model.node.take(node, axis=0)
+            miss = (left - _logistic(np.einsum("nd,nd->n", asked, vectors)))[:, None]
+            asked *= miss
+            vectors *= miss
+            self._move(1, node, asked)
+            vectors += slope.take(at, axis=0)
+            slope[at] = vectors
+        slope[:, DIMS:] = 0
+        for index in (before[0], before[1] + len(self.model.context) // 2):
+            order = np.argsort(index)
+            self._move(0, index[order], slope.take(order, axis=0))
 
     def _move(self, part: int, index: np.ndarray, slopes: np.ndarray) -> None:
-        order = np.argsort(index, kind="stable")
-        index = index[order]
-        first = np.flatnonzero(np.append(True, index[1:] != index[:-1]))
-        rows, slope = index[first], np.add.reduceat(slopes[order], first, axis=0)
-        square = self.squares[part][rows] + slope * slope
+        rows, slope, uses = _ordered_sums(index, slopes)
+        square = self.squares[part].take(rows, axis=0)
+        square += slope * slope
         self.squares[part][rows] = square
-        self.model[part][rows] += WORD_RATE * slope / np.sqrt(square)
-        self.uses[part][rows] += np.diff(np.append(first, len(index)))
+        slope *= WORD_RATE
+        slope /= np.sqrt(square, out=square)
+        slope += self.model[part].take(rows, axis=0)
+        self.model[part][rows] = slope
+        self.uses[part][rows] += uses
 
 
-def contexts(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The units of all tokens, each text with its end, and the two units before each."""
-    line = np.concatenate([np.concatenate(([START, START], x, [END])) for x in texts])
-    at = np.flatnonzero(line != START)
-    return np.stack([line[at - 1], line[at - 2]]), line[at]
+def contexts(units: np.ndarray) -> np.ndarray:
+    """The two units before each of the ``units`` of whole texts."""
+    line = np.concatenate([[START, START], np.where(units == END, START, units)])
+    before = np.stack([line[1:-1], line[:-2]])
+    before[1, before[0] == START] = START
+    return before
 
 
 def _look_up(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -299,9 +378,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     parts, size = [], 0
     for batch in batches:
-        raw, bounds = text_bytes(batch["text"])
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            parts.append(words_and_endings(raw[a:b]))
+        for _, values, endings in token_runs(batch["text"]):
+            words = endings != END
+            parts.append((values[words], endings[words]))
             size += len(parts[-1][0])
             if size >= 3 * SLICE_WORDS:
                 yield emit(parts)
@@ -353,15 +432,15 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         trainer, words, parts, size, seen = Trainer(Model.unigram(share), share), WordTrainer(start, tree), [], 0, 0
 
         def learn() -> None:
-            before, now = contexts(parts)
+            now = np.concatenate(parts)
+            before = contexts(now)
             trainer.learn(tree.class_of[before], tree.class_of[now])
             words.learn(before, now)
 
         for batch in batches:
-            raw, bounds = text_bytes(batch["text"])
-            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                parts.append(frequent.units_of(*words_and_endings(raw[a:b])))
-                size += len(parts[-1]) + 1
+            for _, values, endings in token_runs(batch["text"]):
+                parts.append(frequent.units_of(values, endings))
+                size += len(parts[-1])
                 if size >= SLICE_WORDS:
                     learn()
                     parts, size, seen = [], 0, seen + size
@@ -373,7 +452,7 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
             moved = [(flat, np.full(len(flat), seen, dtype=np.float32))]
             moved += [(new - old, uses) for new, old, uses in zip(words.model, start, words.uses, strict=True)]
             for part, (values, uses) in enumerate(moved):
-                rows = BLOCK_ROWS * (DIMS + 1) if part == 0 else BLOCK_ROWS
+                rows = BLOCK_ROWS * WIDTH if part == 0 else BLOCK_ROWS
                 for a in range(0, len(values), rows):
                     if uses[a:a + rows].any():
                         yield pa.record_batch([pa.array([part], pa.int32()), pa.array([a], pa.int64()),
@@ -398,7 +477,7 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         if part == 0:
             flat[at:at + len(mean)] = mean
         else:
-            mean = mean.reshape(-1, DIMS + 1)
+            mean = mean.reshape(-1, WIDTH)
             word_model[part - 1][at:at + len(mean)] += mean
     cuts = np.cumsum([x.size for x in model])[:-1]
     model = Model(*(v.reshape(x.shape) for v, x in zip(np.split(flat, cuts), model, strict=True)))
@@ -407,23 +486,26 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (frequent, _, tree), (tables, word_model) = shared.value, trained.value
         for batch in batches:
-            raw, bounds = text_bytes(batch["text"])
-            found = []
-            for doc_id, out, a, b in zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), bounds[:-1],
-                                         bounds[1:], strict=True):
-                values, endings = words_and_endings(raw[a:b])
-                before, units = contexts([frequent.units_of(values, endings)])
-                class_logs = tables.log_probabilities(tree.class_of[before], tree.class_of[units]).sum()
-                word_logs = word_model.log_probability(tree, before, units)
-                values = np.sort(values)  # counts only add up, and ascending words are found faster
-                at, known = _look_up(frequent.values, values)
-                at = at[known]
-                logs = np.log10(frequent.counts[at] + 1.0)
-                found.append((doc_id, out, len(units), int(known.sum()), float(logs.sum()), float(
-                    (class_logs + word_logs) / np.log(10) - log_others[units].sum()
-                    + logs[~frequent.is_unit[at]].sum()), values[~known]))
-            yield pa.record_batch([pa.array(x) if i < 6 else pa.array(x, pa.list_(pa.int64()))
-                                   for i, x in enumerate(zip(*found, strict=True))], names=names)
+            done = 0
+            for texts, values, endings in token_runs(batch["text"]):
+                units = frequent.units_of(values, endings)
+                before, ends = contexts(units), np.flatnonzero(units == END)
+                n_tokens = np.diff(ends, prepend=-1)
+                class_logs = tables.log_probabilities(tree.class_of[before], tree.class_of[units])
+                model_logs = (class_logs + word_model.log_probabilities(tree, before, units)) / np.log(10)
+                distinct, word = np.unique(values, return_inverse=True)
+                at, known = _look_up(frequent.values, distinct)
+                logs, unit_logs = np.zeros((2, len(distinct)))
+                logs[known] = np.log10(frequent.counts[at[known]] + 1.0)
+                unit_logs[known] = logs[known] * frequent.is_unit[at[known]]
+                known, rare = known[word], ~known[word] & (units != END)
+                sums = [np.add.reduceat(x, ends - n_tokens + 1) for x in (
+                    known.astype(np.int64), logs[word], model_logs - log_others[units] + (logs - unit_logs)[word],
+                    rare.astype(np.int64))]
+                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(sums.pop())).astype(np.int32), values[rare])
+                yield pa.record_batch([batch["doc_id"].slice(done, texts), batch["held_out"].slice(done, texts),
+                                       *(pa.array(x) for x in (n_tokens, *sums)), lists], names=names)
+                done += texts
 
     names = ["doc_id", "held_out", "n_tokens", "n_frequent", "logs", "class_score", "rare"]
     judged = docs.mapInArrow(judge, "doc_id long, held_out boolean, n_tokens long, n_frequent long, logs double, "

@@ -325,6 +325,24 @@ def test_leaves_of_a_class_add_up_to_one():
     assert sum(np.exp(model.log_probability(tree, before, own[i:i + 1])) for i in range(len(own))) == pytest.approx(1, abs=1e-4)
 
 
+def test_frequent_words_have_short_ways():
+    counts = np.array([1 << i for i in range(16, 0, -1)])
+    tree = language_model.Tree.of(np.full(16, 300), counts, np.ones(language_model.CLASSES))
+    depth = tree.depth[language_model.CLASSES + 1:]
+    assert (np.diff(depth) >= 0).all() and (depth * counts).sum() < 2.1 * counts.sum()
+
+
+def test_texts_are_cut_into_words_together(monkeypatch):
+    texts = ["One two", None, "", "three " * 9, " four\n", "\u00e9 two"]
+    monkeypatch.setattr(language_model, "RUN_BYTES", 12)
+    runs = list(language_model.token_runs(pa.array(["left out", *texts]).slice(1)))
+    assert len(runs) > 2 and sum(n for n, _, _ in runs) == len(texts)
+    values, endings = (np.concatenate(x) for x in list(zip(*runs, strict=True))[1:])
+    ends = np.flatnonzero(endings == language_model.END)
+    found = [x[:-1].tolist() for x in np.split(values, ends + 1)[:-1]]
+    assert found == [language_model.words_and_endings(np.frombuffer((t or "").encode(), np.uint8))[0].tolist() for t in texts]
+
+
 def test_empty_tables(spark, nothing, scratch):
     assert mixing.mix_counts(nothing).count() == 0
     assert mixing.mix_documents(nothing).count() == 0
